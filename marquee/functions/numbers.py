@@ -23,9 +23,10 @@ def _col(c: Column | str) -> Column:
 
 
 def decimal_text(c: Column | str) -> Column:
-    """Trimmed text read as a DOUBLE; null when it is not a decimal number (NaN included)."""
+    """Trimmed text read as a DOUBLE; null when it is not a finite decimal number."""
     text = strip_ws(_col(c))
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def clean_duration(c: Column | str) -> Column:

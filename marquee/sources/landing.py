@@ -121,9 +121,10 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows: list[dict] = []
         for path, content in zip(batch["path"], batch["content"]):
             rows.extend(parse_export(path, content))
-        out = pd.DataFrame(rows, columns=names)
-        out["record_no"] = out["record_no"].astype("Int32")
-        yield out
+        # Columns are built one by one so a column with no value stays text, not float.
+        columns = {name: pd.Series([r.get(name) for r in rows], dtype=object) for name in names}
+        columns["record_no"] = pd.Series([r.get("record_no") for r in rows], dtype="Int32")
+        yield pd.DataFrame(columns)
 
 
 def parse_csv_exports(files: DataFrame) -> DataFrame:
