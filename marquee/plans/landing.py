@@ -17,6 +17,7 @@ from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.files import copy_objects
 from marquee.sinks.tables import commit_table, read_versioned, replace_table
 from marquee.sources.landing import (
+    csv_exports,
     landed_page_users,
     parse_csv_exports,
     quarantined_exports,
@@ -104,6 +105,27 @@ def landing_csv_ingest(
     return bronze.filter(F.col("ingest_run") == run_id).select("source_path", *MOVIE_COLUMNS)
 
 
+def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed CSV export: records parsed, ragged records quarantined, and whether the
+    whole file was rejected as undecodable. One row per visible CSV file, empty ones too,
+    so an operator sees which exports need a resend."""
+    files = _files(spark, tables_dir, ["path", "content"])
+    exports = csv_exports(files).select(F.col("path").alias("source_path"))
+    parsed = parse_csv_exports(files)
+    per_file = parsed.groupBy("source_path").agg(
+        F.count_if(F.col("status") == "ok").alias("n_rows"),
+        F.count_if(F.col("status") == "ragged").alias("n_ragged"),
+        (F.count_if(F.col("status") == "undecodable") > 0).alias("undecodable"),
+    )
+    report = exports.join(per_file, "source_path", "left")
+    return report.select(
+        "source_path",
+        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
+        F.coalesce("n_ragged", F.lit(0)).alias("n_ragged"),
+        F.coalesce("undecodable", F.lit(False)).alias("undecodable"),
+    )
+
+
 def landing_json_pages_ingest(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None
 ) -> DataFrame:

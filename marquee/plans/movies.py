@@ -28,7 +28,7 @@ from marquee.operators.ranking import number_within_groups, top_n_per_group
 from marquee.session import new_run_dir
 from marquee.sinks.files import read_csv_folder, write_csv
 from marquee.sinks.tables import replace_table
-from marquee.sources.tables import read_table
+from marquee.sources.tables import read_movie_export, read_table
 
 log = logging.getLogger(__name__)
 
@@ -74,6 +74,14 @@ WHERE rn = 1
 """
 
 
+def _write_longest(spark: SparkSession, movies: DataFrame, output: str, label: str) -> DataFrame:
+    observed = Observation(label)
+    counted = movies.observe(observed, F.count(F.lit(1)).alias("rows_read"))
+    write_csv(longest_per_year(counted), output)
+    log.info("%s: %s rows read, result written to %s", label, observed.get["rows_read"], output)
+    return read_csv_folder(spark, output, "year INT, title STRING, duration INT")
+
+
 def longest_movie_per_year(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -84,13 +92,19 @@ def longest_movie_per_year(
     returned DataFrame reads it back.
     """
     output = output or new_run_dir(spark, "longest_movie_per_year")
-    observed = Observation("movie_export")
-    movies = _movies(spark, tables_dir, ["year", "title", "title_id", "duration"]).observe(
-        observed, F.count(F.lit(1)).alias("rows_read")
-    )
-    write_csv(longest_per_year(movies), output)
-    log.info("longest_movie_per_year: %s rows read, written to %s", observed.get["rows_read"], output)
-    return read_csv_folder(spark, output, "year INT, title STRING, duration INT")
+    movies = _movies(spark, tables_dir, ["year", "title", "title_id", "duration"])
+    return _write_longest(spark, movies, output, "longest_movie_per_year")
+
+
+def longest_movie_per_year_from_export(
+    spark: SparkSession, export_path: str, output: str, fmt: str = "csv"
+) -> DataFrame:
+    """The same job over an export file or folder, for example on an object store
+    (``s3a://bucket/exports/``), read with a header and the declared schema (no inference
+    pass). Store endpoint and keys come from the session's ``spark.hadoop.fs.s3a.*``
+    settings. A failed read or write raises."""
+    movies = read_movie_export(spark, export_path, fmt).select("year", "title", "title_id", "duration")
+    return _write_longest(spark, movies, output, "longest_movie_per_year")
 
 
 # --- filters and projections ------------------------------------------------------------

@@ -18,7 +18,7 @@ from marquee.operators.latest import latest_per_key
 from marquee.session import new_run_dir
 from marquee.sinks.files import write_text
 from marquee.sinks.tables import commit_table, read_versioned, replace_table
-from marquee.sources.api_pages import rejected_pages, user_records
+from marquee.sources.api_pages import rejected_pages, user_records, with_rejection_reason
 from marquee.sources.tables import read_table
 
 # The logical date a load is stamped with when the caller names none. A fixed default keeps a
@@ -95,6 +95,39 @@ WHERE NOT (status IS NOT NULL AND status = 200 AND body IS NOT NULL
 """
 
 
+def api_status_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Health of the users API per UTC fetch day: calls, accepted pages, rejections by reason
+    and user records delivered, to spot rate limiting or outages."""
+    pages = with_rejection_reason(_pages(spark, tables_dir))
+    # The UTC day from epoch seconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int")).alias("fetch_day")
+    n_users = F.when(F.col("reason").isNull(), F.json_array_length("body")).otherwise(F.lit(0))
+    return pages.groupBy(day).agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.count_if(F.col("reason").isNull()).alias("n_accepted"),
+        F.count_if(F.col("reason") == "no_response").alias("n_no_response"),
+        F.count_if(F.col("reason") == "http_error").alias("n_http_error"),
+        F.count_if(F.col("reason") == "bad_body").alias("n_bad_body"),
+        F.sum(n_users).cast("bigint").alias("n_user_records"),
+    )
+
+
+API_STATUS_BY_DAY_SQL = f"""
+WITH p AS (
+  SELECT CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS fetch_day, body,
+         CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'http_error'
+              WHEN NOT ({_SQL_PAGE_ACCEPTED}) THEN 'bad_body' END AS reason
+  FROM user_api_pages)
+SELECT fetch_day, count(*) AS n_calls, count(*) FILTER (WHERE reason IS NULL) AS n_accepted,
+       count(*) FILTER (WHERE reason = 'no_response') AS n_no_response,
+       count(*) FILTER (WHERE reason = 'http_error') AS n_http_error,
+       count(*) FILTER (WHERE reason = 'bad_body') AS n_bad_body,
+       CAST(coalesce(sum(CASE WHEN reason IS NULL THEN json_array_length(body) ELSE 0 END), 0) AS BIGINT)
+         AS n_user_records
+FROM p GROUP BY fetch_day
+"""
+
+
 def loaded_users(pages: DataFrame, run_date: dt.date) -> DataFrame:
     """The rows a load writes: one per user object, stamped with ``run_date``."""
     return user_records(pages).select(
@@ -143,6 +176,28 @@ def user_api_load_atomic(
 USER_API_LOAD_ATOMIC_SQL = USER_API_LOAD_SQL
 
 
+def load_users_from_api(
+    spark: SparkSession,
+    url_template: str,
+    pages: int,
+    warehouse: str,
+    run_date: str | dt.date | None = None,
+) -> DataFrame:
+    """Fetch ``pages`` pages of a users API in the tasks, keep the raw responses in
+    ``api_pages_raw``, then load them like :func:`user_api_load` into a versioned
+    ``api_users`` table. The responses are written before parsing, so the load and the
+    rejection report see the same fetch."""
+    from marquee.sources.rest import fetch_pages, page_urls
+
+    day = resolve_run_date(spark, run_date)
+    raw = f"{warehouse}/api_pages_raw"
+    replace_table(fetch_pages(page_urls(spark, url_template, pages)), raw)
+    responses = spark.read.parquet(raw)
+    replace_table(rejected_pages(responses), f"{warehouse}/api_page_rejects")
+    commit_table(loaded_users(responses, day), f"{warehouse}/api_users")
+    return read_versioned(spark, f"{warehouse}/api_users")
+
+
 def latest_user_state(pages: DataFrame) -> DataFrame:
     """Per id, the record of the latest fetch (ties: greater page_id, then later position)."""
     records = user_records(pages)

@@ -13,8 +13,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with CSV part files, each with a header.
 
-    Fields with commas, quotes or line breaks are quoted with doubled quotes (RFC 4180), and
-    leading or trailing spaces are kept, so text reads back exactly.
+    Fields with commas, quotes or line breaks are quoted with doubled quotes (RFC 4180),
+    leading or trailing spaces are kept and timestamps keep microseconds and their offset, so
+    values read back exactly.
     """
     (
         df.write.mode("overwrite")
@@ -22,6 +23,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
 

@@ -101,7 +101,7 @@ def read_movie_export(
         .option("escape", '"')
         .option("multiLine", multi_line)
         .option("nullValue", null_value)
-        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]")
+        .option("timestampFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS][XXX]")
         .option("mode", "FAILFAST")
         .csv(path)
     )

@@ -140,3 +140,20 @@ def test_copy_failure_is_reported_per_file(spark, scratch):
     entries = [("landing/x/a.txt", now, bytearray(b"a")), ("other/b.txt", now, bytearray(b"b"))]
     statuses = {r["object_key"]: r["status"] for r in copy_objects(_files(spark, entries), scratch).collect()}
     assert statuses == {"raw_data/landing/x/a.txt": "failed", "raw_data/other/b.txt": "copied"}
+
+
+def test_quarantine_report_matches_a_direct_parse(spark, sf01):
+    import pyarrow.parquet as pq
+
+    from marquee.plans.landing import landing_quarantine_report
+
+    table = pq.read_table(os.path.join(sf01, "landing_files.parquet")).to_pylist()
+    expected = {}
+    for f in table:
+        name = f["path"].rsplit("/", 1)[-1]
+        if not f["path"].endswith(".csv") or name[0] in "_.":
+            continue
+        statuses = [r["status"] for r in parse_export(f["path"], f["content"])]
+        expected[f["path"]] = (statuses.count("ok"), statuses.count("ragged"), "undecodable" in statuses)
+    got = {r.source_path: (r.n_rows, r.n_ragged, r.undecodable) for r in landing_quarantine_report(spark, sf01).collect()}
+    assert got == expected
