@@ -14,9 +14,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# The characters treated as white space at either end of a value.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(c: Column | str) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def split_list(c: Column | str) -> Column:
