@@ -465,6 +465,45 @@ FROM movies QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY updated_at
 MOVIES_LATEST_VERSION_SQL = LATEST_VERSION_SQL
 
 
+def title_export_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title: how often it was re-exported and how its vote drifted between the first
+    and the latest export (exact repeats collapse first).
+
+    Columns: title_id, n_versions, first_export, last_export, first_vote, last_vote,
+    vote_change (latest minus first, null when either vote is missing).
+    """
+    movies = _movies(spark, tables_dir, ["title_id", "updated_at", "avg_vote"])
+    versions = movies.groupBy("title_id", "updated_at").agg(F.max(vote_value("avg_vote")).alias("vote"))
+    history = versions.groupBy("title_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.min(F.struct("updated_at", "vote")).alias("first"),
+        F.max(F.struct("updated_at", "vote")).alias("last"),
+    )
+    return history.select(
+        "title_id",
+        "n_versions",
+        F.col("first.updated_at").alias("first_export"),
+        F.col("last.updated_at").alias("last_export"),
+        F.col("first.vote").alias("first_vote"),
+        F.col("last.vote").alias("last_vote"),
+        (F.col("last.vote") - F.col("first.vote")).alias("vote_change"),
+    )
+
+
+TITLE_EXPORT_HISTORY_SQL = f"""
+WITH v AS (SELECT title_id, updated_at, max({SQL_VOTE}) AS vote FROM movies GROUP BY title_id, updated_at),
+w AS (SELECT title_id, updated_at, vote,
+             count(*) OVER t AS n_versions,
+             first_value(updated_at) OVER t AS first_export, last_value(updated_at) OVER t AS last_export,
+             first_value(vote) OVER t AS first_vote, last_value(vote) OVER t AS last_vote
+      FROM v WINDOW t AS (PARTITION BY title_id ORDER BY updated_at
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT DISTINCT title_id, n_versions, first_export, last_export, first_vote, last_vote,
+       last_vote - first_vote AS vote_change
+FROM w
+"""
+
+
 def top_rated_per_year(
     spark: SparkSession, tables_dir: str, n: int = 3, min_votes: int = 1000
 ) -> DataFrame:
