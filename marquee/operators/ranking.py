@@ -40,7 +40,8 @@ def top_n_per_group(
     return kept if keep_rank else kept.drop(rank_col)
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
+def _null_safe_match(cols: list[str]) -> Column:
+    """Null-safe equality of ``cols`` between the frames aliased ``l`` and ``r``."""
     return F.expr(" AND ".join(f"l.`{c}` <=> r.`{c}`" for c in cols))
 
 
@@ -81,7 +82,7 @@ def number_within_groups(
         offsets = F.broadcast(offsets)
     joined = sorted_rows.alias("l").join(
         offsets.alias("r"),
-        (F.col("l._part") == F.col("r._part")) & _null_safe_join(sorted_rows, offsets, group_cols),
+        (F.col("l._part") == F.col("r._part")) & _null_safe_match(group_cols),
     )
     numbered = joined.select(
         "l.*", (F.col("l._seq") - F.col("r._first") + F.col("r._offset") + 1).alias(out_col)

@@ -1,0 +1 @@
+"""Readers: raw tables, CSV exports, landed files, API responses, HTTP fetches and JDBC."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs: checkpointed progress and replay-safe sinks."""
