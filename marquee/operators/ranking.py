@@ -77,7 +77,9 @@ def number_within_groups(
         Window.unboundedPreceding, -1
     )
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    offsets = offsets.select("_part", *group_cols, "_first", "_offset")
+    # Small (at most partitions + groups rows): materialized once, so sizing it and joining
+    # it do not scan the sorted rows twice.
+    offsets = offsets.select("_part", *group_cols, "_first", "_offset").checkpoint(eager=True)
     if offsets.count() <= OFFSETS_BROADCAST_ROWS:
         offsets = F.broadcast(offsets)
     joined = sorted_rows.alias("l").join(
