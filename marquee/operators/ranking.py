@@ -7,7 +7,8 @@
   group would put a whole hot group (say one year with a third of the rows) into one task, so
   this numbers rows with a range-partitioned global sort instead: the hot group is spread over
   many partitions, each partition numbers its rows locally, and a small table of per-partition
-  counts supplies each partition's offset within the group.
+  counts supplies each partition's offset within the group. A row id as the last sort key
+  lets even a run of identical rows be cut between partitions.
 """
 
 from __future__ import annotations
@@ -62,9 +63,12 @@ def number_within_groups(
     ensure_checkpoint_dir(spark)
     if num_partitions is None:
         num_partitions = max(df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sort_keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order)
+    # The last sort key is a row id taken at the scan, so a run of rows tied on every key
+    # (say one row copied a third of all times) can still be cut between partitions.
+    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
+    sort_keys = [F.col(g).asc_nulls_last() for g in group_cols] + list(order) + [F.col("_tie")]
     sorted_rows = (
-        df.repartitionByRange(num_partitions, *sort_keys)
+        tagged.repartitionByRange(num_partitions, *sort_keys)
         .sortWithinPartitions(*sort_keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_seq", F.monotonically_increasing_id())
@@ -89,4 +93,4 @@ def number_within_groups(
     numbered = joined.select(
         "l.*", (F.col("l._seq") - F.col("r._first") + F.col("r._offset") + 1).alias(out_col)
     )
-    return numbered.drop("_part", "_seq")
+    return numbered.drop("_part", "_seq", "_tie")

@@ -252,9 +252,16 @@ SELECT year, avg({SQL_VOTE}) AS mean_vote FROM movies WHERE year IS NOT NULL GRO
 
 
 def movies_sorted_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All rows by year descending (nulls last), then title_id, then updated_at."""
+    """All rows by year descending (nulls last), then title_id, then updated_at.
+
+    The global sort range-partitions on its keys. Exact repeats tie on every key, and a
+    range partitioner cannot cut a run of equal keys, so a row id taken at the scan is the
+    last key: a heavily repeated row is spread over several tasks.
+    """
     movies = _movies(spark, tables_dir, ["title_id", "year", "updated_at"])
-    return movies.orderBy(F.col("year").desc_nulls_last(), "title_id", "updated_at")
+    tagged = movies.withColumn("_tie", F.monotonically_increasing_id())
+    ordered = tagged.orderBy(F.col("year").desc_nulls_last(), "title_id", "updated_at", "_tie")
+    return ordered.drop("_tie")
 
 
 MOVIES_SORTED_BY_YEAR_SQL = """

@@ -142,3 +142,15 @@ def test_profiles(spark):
     assert tuple(table_shape(df).first()) == (6, 3)
     one = numeric_summary(df.limit(1), ["n"]).first()
     assert one["n"] == 1 and one["std"] is None
+
+
+def test_number_within_groups_splits_a_run_of_identical_rows(spark):
+    # One row repeated many times: every partition of the range sort gets a share of it.
+    rows = [(2019, 100, "hot")] * 4000 + [(2019, 90, f"t{i}") for i in range(50)] + [(None, 1, "n")]
+    df = spark.createDataFrame(rows, "g int, score int, name string").repartition(6)
+    numbered = number_within_groups(df, ["g"], [F.col("score").desc()], "rn", num_partitions=8)
+    hot = numbered.filter(F.col("name") == "hot")
+    assert sorted(r.rn for r in hot.collect()) == list(range(1, 4001))
+    per_partition = hot.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert max(r["count"] for r in per_partition) < 4000
+    assert sorted(r.rn for r in numbered.filter(F.col("g") == 2019).collect()) == list(range(1, 4051))
