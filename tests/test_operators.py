@@ -83,10 +83,29 @@ def test_chain_tops_matches_a_walk(spark):
     assert got == _brute_chain(parents)
 
 
-def test_subtree_sizes_match_brute_force(spark):
-    parents = _forest()
+def _random_forest(seed: int, n: int):
+    rng = random.Random(seed)
+    parents = {}
+    for i in range(1, n + 1):
+        roll = rng.random()
+        if i == 1 or roll < 0.03:
+            parents[i] = None
+        elif roll < 0.05:
+            parents[i] = 10_000 + i  # points at no node
+        elif roll < 0.35:
+            parents[i] = i - 1  # long chains
+        else:
+            parents[i] = rng.randint(1, max(1, i // 50))  # a few managers with many reports
+    return parents
+
+
+@pytest.mark.parametrize("max_level_rounds", [64, 0])
+@pytest.mark.parametrize("forest", ["fixed", "random"])
+def test_subtree_sizes_match_brute_force(spark, forest, max_level_rounds):
+    parents = _forest() if forest == "fixed" else _random_forest(3, 400)
     df = spark.createDataFrame(list(parents.items()), "id long, parent long")
-    got = {r["id"]: (r["n_direct"], r["n_total"]) for r in subtree_sizes(df).collect()}
+    result = subtree_sizes(df, max_level_rounds=max_level_rounds)
+    got = {r["id"]: (r["n_direct"], r["n_total"]) for r in result.collect()}
     for node in parents:
         direct = sum(1 for c, p in parents.items() if p == node)
         below = 0
@@ -100,6 +119,7 @@ def test_subtree_sizes_match_brute_force(spark):
         assert got[node] == (direct, below), node
     tree_of_1 = [n for n, (top, _, _) in _brute_chain(parents).items() if top == 1]
     assert got[1][1] == len(tree_of_1) - 1
+    assert len(got) == len(parents)
 
 
 def test_change_history(spark):
