@@ -1,0 +1,96 @@
+"""Keyed tables kept up to date by streams: an upsert log merged on read, with compaction.
+
+Each micro-batch appends only its winning rows (one per key) to ``<path>/log/epoch=<n>``,
+so a batch costs in proportion to its own size, never to the table's. A replayed epoch
+overwrites its own folder with the same rows. The current content is the latest row per key
+over a compacted base snapshot plus the log epochs written after it; the merge is a partial
+aggregation, so a key updated in many epochs is merged map-side. :func:`compact` folds the
+log into a new base snapshot (a versioned table committed atomically, tagged with the last
+epoch it covers), which keeps reads short; run it as often as reads need.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.operators.latest import latest_per_key
+from marquee.sinks.tables import commit_table, current_version, read_versioned
+
+
+def _log_path(path: str) -> str:
+    return f"{path.rstrip('/')}/log"
+
+
+def _base_path(path: str) -> str:
+    return f"{path.rstrip('/')}/base"
+
+
+def _log_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(_log_path(path))
+    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def append_winners(
+    batch: DataFrame,
+    path: str,
+    epoch_id: int,
+    keys: list[str],
+    order: list[Column | str],
+    values: list[str],
+) -> None:
+    """Write the latest row per key of ``batch`` as log epoch ``epoch_id`` (replacing any
+    earlier attempt of the same epoch)."""
+    winners = latest_per_key(batch, keys, order, values)
+    winners.write.mode("overwrite").parquet(f"{_log_path(path)}/epoch={epoch_id}")
+
+
+def _covered_epoch(spark: SparkSession, path: str) -> int:
+    version = current_version(spark, _base_path(path))
+    if version is None:
+        return -1
+    return int(version.rsplit("-upto", 1)[1])
+
+
+def read_current(
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    order: list[Column | str],
+    values: list[str],
+) -> DataFrame | None:
+    """The latest row per key over the base snapshot and the newer log epochs; None when the
+    table has no rows yet. Columns: keys, then values; ``values`` must hold the columns that
+    ``order`` uses, so that merged rows can be merged again."""
+    parts = []
+    base = read_versioned(spark, _base_path(path))
+    if base is not None:
+        parts.append(base.select(*keys, *values))
+    if _log_exists(spark, path):
+        covered = _covered_epoch(spark, path)
+        log = spark.read.parquet(_log_path(path)).filter(F.col("epoch") > covered)
+        parts.append(log.select(*keys, *values))
+    if not parts:
+        return None
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return latest_per_key(rows, keys, order, values)
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    order: list[Column | str],
+    values: list[str],
+) -> None:
+    """Fold every log epoch written so far into a new base snapshot, committed atomically."""
+    if not _log_exists(spark, path):
+        return
+    last = spark.read.parquet(_log_path(path)).agg(F.max("epoch")).first()[0]
+    if last is None or last <= _covered_epoch(spark, path):
+        return
+    current = read_current(spark, path, keys, order, values)
+    commit_table(current, _base_path(path), tag=f"upto{last}")

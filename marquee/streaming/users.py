@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marquee.operators.latest import latest_per_key
-from marquee.sinks.tables import commit_table, has_commit, read_versioned
+from marquee.sinks.upserts import append_winners, compact, read_current
 from marquee.sources.api_pages import rejected_pages, user_records
 from marquee.sources.tables import USER_API_PAGE_SCHEMA
 
@@ -19,37 +18,29 @@ def run_users_latest(
     table_path: str,
     quarantine_dir: str,
     files_per_batch: int | None = None,
+    compact_every: int = 100,
 ) -> DataFrame:
-    """Maintain the latest profile per user in a versioned table while pages arrive.
+    """Maintain the latest profile per user in a keyed table while pages arrive.
 
     Per id the record with the greatest (fetched_at, page_id, position) wins over everything
-    seen so far, so a late page with an older fetch never overwrites newer data. Rejected
-    pages of each micro-batch go to ``quarantine_dir/epoch=<n>``, replaced on a replay.
+    seen so far, so a late page with an older fetch never overwrites newer data; each
+    micro-batch appends only its own winners to the table's upsert log. Rejected pages of
+    each micro-batch go to ``quarantine_dir/epoch=<n>``, replaced on a replay. Every
+    ``compact_every`` epochs the log is folded into a new base snapshot.
     """
     reader = spark.readStream.schema(USER_API_PAGE_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     pages = reader.parquet(source_dir)
 
+    order = ["fetched_at", "page_id", "pos"]
+    values = ["name", "username", "email", "city", "fetched_at", "page_id", "pos"]
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        session = batch.sparkSession
-        tag = f"epoch{epoch_id:012d}"
         rejected_pages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch_id}")
-        if has_commit(session, table_path, tag):
-            return
-        records = user_records(batch).select(
-            *USER_STATE_COLUMNS, "page_id", "pos"
-        )
-        current = read_versioned(session, table_path)
-        if current is not None:
-            # Stored rows keep their own page_id and position, so ties resolve as if the
-            # whole history were processed at once.
-            records = current.unionByName(records)
-        latest = latest_per_key(
-            records, ["id"], ["fetched_at", "page_id", "pos"],
-            ["name", "username", "email", "city", "fetched_at", "page_id", "pos"],
-        )
-        commit_table(latest, table_path, tag=tag)
+        append_winners(user_records(batch), table_path, epoch_id, ["id"], order, values)
+        if (epoch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, table_path, ["id"], order, values)
 
     query = (
         pages.writeStream.foreachBatch(merge)
@@ -58,4 +49,6 @@ def run_users_latest(
         .start()
     )
     query.awaitTermination()
-    return read_versioned(spark, table_path).select(*USER_STATE_COLUMNS)
+    if query.exception() is not None:
+        raise query.exception()
+    return read_current(spark, table_path, ["id"], order, values).select(*USER_STATE_COLUMNS)

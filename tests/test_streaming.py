@@ -35,7 +35,7 @@ def test_per_year_counts_survive_a_restart(spark, scratch):
     first = [_movie("a", 2019, 1), _movie("a", 2019, 1), _movie("b", None, 2)]
     second = [_movie("c", 2019, 3), _movie("d", 2001, 4), _movie("e", None, 5)]
     _land(spark, first, source)
-    counts = run_movies_per_year(spark, source, f"{work}/ckpt", f"{work}/out")
+    counts = run_movies_per_year(spark, source, f"{work}/ckpt", f"{work}/out", compact_every=1)
     assert sorted(map(tuple, counts.collect()), key=repr) == sorted([(2019, 2), (None, 1)], key=repr)
     _land(spark, second, source)
     counts = run_movies_per_year(spark, source, f"{work}/ckpt", f"{work}/out")
@@ -50,8 +50,11 @@ def test_catalog_upsert_ignores_late_older_rows(spark, scratch):
     _land(spark, [_movie("a", 2019, 10, "new title")], source)
     run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog")
     _land(spark, [_movie("a", 2019, 5, "late old title"), _movie("b", 2020, 1, "b")], source)
-    catalog = run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog")
+    catalog = run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog", compact_every=2)
     assert sorted((r.title_id, r.title) for r in catalog.collect()) == [("a", "new title"), ("b", "b")]
+    _land(spark, [_movie("b", 2020, 30, "b again")], source)
+    catalog = run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog", compact_every=2)
+    assert sorted((r.title_id, r.title) for r in catalog.collect()) == [("a", "new title"), ("b", "b again")]
 
 
 def test_latest_users_prefer_newest_fetch(spark, scratch):
