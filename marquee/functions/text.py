@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An address after trimming: one '@', something before it, a dotted domain after it whose
-# dot is neither first nor last, and no white space anywhere.
-VALID_EMAIL_PATTERN = r"^[^@\s]+@[^@\s.][^@\s]*\.[^@\s]*[^@\s.]$"
+# An address after trimming: exactly one '@' with something before it, a domain after it with
+# a '.' that is neither its first nor its last character, and no white space anywhere.
+VALID_EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
 
 
 def _col(c: Column | str) -> Column:

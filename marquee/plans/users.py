@@ -276,7 +276,7 @@ SELECT page_id, pos, id, email,
 FROM ({USER_RECORDS_SQL})
 WHERE email IS NULL
    OR NOT regexp_full_match(regexp_replace(email, '^\\s+|\\s+$', '', 'g'),
-                            '[^@\\s]+@[^@\\s.][^@\\s]*\\.[^@\\s]*[^@\\s.]')
+                            '[^@\\s]+@[^@\\s]+\\.[^@\\s]+')
 """
 
 
