@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from marquee.sources.landing import (
@@ -157,3 +159,35 @@ def test_quarantine_report_matches_a_direct_parse(spark, sf01):
         expected[f["path"]] = (statuses.count("ok"), statuses.count("ragged"), "undecodable" in statuses)
     got = {r.source_path: (r.n_rows, r.n_ragged, r.undecodable) for r in landing_quarantine_report(spark, sf01).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_ingest_matches_a_whole_file_parse(spark, request, tables, scratch):
+    """Brute force: Python's csv module over each whole file gives the same accepted rows."""
+    import csv
+    import io
+
+    import pyarrow.parquet as pq
+
+    from marquee.plans.landing import landing_csv_ingest
+
+    tables_dir = request.getfixturevalue(tables)
+    expected = []
+    for f in pq.read_table(os.path.join(tables_dir, "landing_files.parquet")).to_pylist():
+        name = f["path"].rsplit("/", 1)[-1]
+        if not f["path"].endswith(".csv") or name[0] in "_." or not f["content"]:
+            continue
+        try:
+            text = f["content"].decode("utf-8")
+        except UnicodeDecodeError:
+            continue
+        rows = [r for r in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if r]
+        header = rows[0]
+        for r in rows[1:]:
+            if len(r) == len(header):
+                values = {h: (None if v in ("", "NA") else v) for h, v in zip(header, r)}
+                expected.append((f["path"], values["title_id"], values["title"], values["description"]))
+    got = landing_csv_ingest(spark, tables_dir, scratch).select(
+        "source_path", "title_id", "title", "description"
+    )
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
