@@ -22,7 +22,7 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import clean_duration, split_list, vote_value
@@ -58,7 +58,7 @@ def vote_features(movies: DataFrame) -> DataFrame:
     )
 
 
-def vote_prediction(spark: SparkSession, tables_dir: str, max_iter: int = 30) -> DataFrame:
+def vote_prediction(spark: SparkSession, tables_dir: str, max_iter: int = 20) -> DataFrame:
     """Train a gradient-boosted tree regressor of the vote and score every title.
 
     Columns: title_id, split ('train', 'holdout', or 'unlabeled' when the title has no

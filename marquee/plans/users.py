@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import email_problem, normalize_email, strip_ws
+from marquee.functions import email_problem, strip_ws
 from marquee.operators.history import classify_changes, version_periods
 from marquee.operators.latest import latest_per_key
 from marquee.session import new_run_dir

@@ -14,7 +14,6 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.session import ensure_checkpoint_dir
 from marquee.sources.landing import parse_csv_exports, quarantined_exports, typed_export_rows
 from marquee.sources.tables import MOVIE_COLUMNS
 
@@ -38,7 +37,6 @@ def run_landing_ingest(
 
     ``source_path`` is the file's path relative to ``landing_root``.
     """
-    ensure_checkpoint_dir(spark)
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -52,13 +50,18 @@ def run_landing_ingest(
     )
 
     def ingest(batch: DataFrame, epoch_id: int) -> None:
-        parsed = parse_csv_exports(batch).checkpoint(eager=True)
-        typed_export_rows(parsed).write.mode("overwrite").parquet(
-            f"{warehouse}/bronze_movies/epoch={epoch_id}"
-        )
-        quarantined_exports(parsed).write.mode("overwrite").parquet(
-            f"{warehouse}/bronze_movies_quarantine/epoch={epoch_id}"
-        )
+        # Parsed once for both writes; a failed epoch is replayed from its files, so a
+        # persisted (not checkpointed) parse is enough here.
+        parsed = parse_csv_exports(batch).persist()
+        try:
+            typed_export_rows(parsed).write.mode("overwrite").parquet(
+                f"{warehouse}/bronze_movies/epoch={epoch_id}"
+            )
+            quarantined_exports(parsed).write.mode("overwrite").parquet(
+                f"{warehouse}/bronze_movies_quarantine/epoch={epoch_id}"
+            )
+        finally:
+            parsed.unpersist()
 
     query = (
         files.writeStream.foreachBatch(ingest)
