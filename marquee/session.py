@@ -81,3 +81,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure ``DataFrame.checkpoint`` has a reliable location before it is used."""
     shared_dir(spark)
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority Spark would resolve it to (for example
+    ``hdfs://namenode/...`` or ``file:/...``), for code outside Spark that must write to the
+    same place."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString()

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from marquee.session import qualified_path
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Replace the folder ``path`` with CSV part files, each with a header.
@@ -60,8 +62,11 @@ COPY_RESULT_SCHEMA = StructType(
 
 
 def _normalize_root(root: str) -> str:
+    # Hadoop writes local URIs as file:/x; pyarrow expects file:///x.
     if root.startswith("file:") and not root.startswith("file://"):
         return "file://" + root[len("file:"):]
+    if root.startswith("s3a://"):
+        return "s3://" + root[len("s3a://"):]
     return root
 
 
@@ -99,10 +104,12 @@ def copy_objects(files: DataFrame, dest_root: str, prefix: str = "raw_data/") ->
     """Copy every file of ``files`` (``path, content``) unchanged to ``dest_root/prefix/path``.
 
     The copy runs inside the tasks (``pyarrow.fs`` handles local, HDFS and S3 roots); bytes
-    never travel through the driver. Returns a lazy manifest: object_key, n_bytes, the
+    never travel through the driver. A root without a scheme is resolved the way Spark
+    resolves it (the cluster's default file system). Returns a lazy manifest: object_key, n_bytes, the
     lower-case hex SHA-256 of the content (computed in the JVM) and status, ``copied`` or
     ``failed``; one failed copy does not stop the others. Materialize the manifest once.
     """
+    dest_root = qualified_path(files.sparkSession, dest_root)
     prepared = files.select(
         F.concat(F.lit(prefix), F.col("path")).alias("object_key"),
         F.col("content"),
