@@ -65,7 +65,9 @@ def employees_parallel_extract(
 
     With ``jdbc_url`` the table is read from that database in ``num_slices`` id ranges at
     once (see :func:`marquee.sources.jdbc.read_in_id_ranges`); otherwise the table in
-    ``tables_dir`` is read, which Spark already splits by file blocks.
+    ``tables_dir`` is read, which Spark already splits by file blocks. The stored table is
+    laid out in id ranges, sorted by id inside each file, so later reads of an id range skip
+    the other files and row groups.
     """
     warehouse = warehouse or new_run_dir(spark, "warehouse")
     if jdbc_url:
@@ -74,7 +76,8 @@ def employees_parallel_extract(
         source = read_in_id_ranges(spark, jdbc_url, "employees", "id", num_slices)
     else:
         source = _employees(spark, tables_dir)
-    replace_table(source.select(*EMPLOYEE_COLUMNS), f"{warehouse}/employees")
+    laid_out = source.select(*EMPLOYEE_COLUMNS).repartitionByRange("id").sortWithinPartitions("id")
+    replace_table(laid_out, f"{warehouse}/employees")
     return spark.read.parquet(f"{warehouse}/employees")
 
 
