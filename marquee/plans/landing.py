@@ -138,6 +138,26 @@ def landing_json_pages_ingest(
     return spark.read.parquet(f"{warehouse}/landed_users")
 
 
+LANDING_JSON_PAGES_INGEST_SQL = """
+WITH files AS (
+  SELECT path AS source_path, decode(content) AS body FROM landing_files
+  WHERE ends_with(path, '.json') AND NOT regexp_matches(regexp_extract(path, '[^/]*$'), '^[_.]')),
+pages AS (
+  SELECT source_path, body FROM files
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END),
+elements AS (
+  SELECT source_path, json_extract(body, '$[' || (i - 1) || ']') AS u
+  FROM pages, range(1, CAST(json_array_length(body) AS BIGINT) + 1) r(i))
+SELECT source_path,
+       TRY_CAST(json_extract_string(u, '$.id') AS BIGINT) AS id,
+       json_extract_string(u, '$.name') AS name,
+       json_extract_string(u, '$.username') AS username,
+       json_extract_string(u, '$.email') AS email,
+       json_extract_string(u, '$.address.city') AS city
+FROM elements
+"""
+
+
 CATALOG_COLUMNS = [
     "title_id", "title", "year", "duration", "avg_vote", "votes", "reviews_from_users", "updated_at",
 ]
