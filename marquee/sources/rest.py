@@ -15,6 +15,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from marquee.sources.tables import USER_API_PAGE_SCHEMA
 
@@ -83,3 +84,55 @@ def fetch_pages(
             )
 
     return urls.select("page_id", "url").mapInPandas(fetch, USER_API_PAGE_SCHEMA)
+
+
+# The same fetch as a Spark data source, for ``spark.read.format("paged_json_api")``. Each
+# input partition is a range of page numbers: the driver plans only the ranges, and every
+# page is fetched inside a task.
+
+
+class PagedJsonApiSource(DataSource):
+    """Options: ``url_template`` (with one ``%d`` for the page number), ``pages``,
+    ``pages_per_partition`` (default 50), ``first_page_id`` (default 0), ``timeout``
+    (seconds, default 30), ``retries`` (default 2)."""
+
+    @classmethod
+    def name(cls) -> str:
+        return "paged_json_api"
+
+    def schema(self) -> str:
+        return "page_id BIGINT, url STRING, fetched_at TIMESTAMP, status INT, body STRING"
+
+    def reader(self, schema) -> DataSourceReader:
+        return _PagedJsonApiReader(self.options)
+
+
+class _PagedJsonApiReader(DataSourceReader):
+    def __init__(self, options) -> None:
+        self.template = options["url_template"]
+        self.pages = int(options["pages"])
+        self.per_partition = int(options.get("pages_per_partition", 50))
+        self.first_page_id = int(options.get("first_page_id", 0))
+        self.timeout = float(options.get("timeout", 30))
+        self.retries = int(options.get("retries", 2))
+
+    def partitions(self):
+        return [
+            InputPartition((start, min(start + self.per_partition - 1, self.pages)))
+            for start in range(1, self.pages + 1, self.per_partition)
+        ]
+
+    def read(self, partition):
+        import datetime as dt
+
+        first, last = partition.value
+        for page in range(first, last + 1):
+            url = self.template % page
+            fetched_at = dt.datetime.now(dt.timezone.utc)
+            status, body = _fetch_one(url, self.timeout, self.retries, 1.0)
+            yield (self.first_page_id + page - 1, url, fetched_at, status, body)
+
+
+def register_sources(spark: SparkSession) -> None:
+    """Make ``spark.read.format("paged_json_api")`` available in this session."""
+    spark.dataSource.register(PagedJsonApiSource)

@@ -48,3 +48,25 @@ def test_flagship_reads_a_csv_export(spark, odd, scratch):
 
     expected = longest_movie_per_year(spark, odd, os.path.join(scratch, "out2"))
     assert sorted(map(tuple, out.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_paged_api_data_source(spark, scratch):
+    from marquee.sources.rest import register_sources
+
+    # Page bodies made up for the test.
+    for page in range(1, 6):
+        with open(os.path.join(scratch, f"p{page}.json"), "w") as f:
+            f.write(f'[{{"id": {page}, "name": "user {page}"}}]')
+    register_sources(spark)
+    pages = (
+        spark.read.format("paged_json_api")
+        .option("url_template", "file://" + scratch + "/p%d.json")
+        .option("pages", 6)
+        .option("pages_per_partition", 2)
+        .load()
+    )
+    rows = sorted((r.page_id, r.status) for r in pages.collect())
+    assert rows == [(0, 200), (1, 200), (2, 200), (3, 200), (4, 200), (5, None)]
+    from marquee.sources.api_pages import user_records
+
+    assert sorted(r.id for r in user_records(pages).collect()) == [1, 2, 3, 4, 5]
