@@ -13,8 +13,8 @@
 
 Rounds are driven from the Python driver, but no row passes through it: each round is one
 distributed job, and its result is cut from the lineage with a reliable checkpoint. A hot
-pointer (many nodes sharing one ancestor) makes one join key large while the other side has a
-single row for it; adaptive execution's skew join splits such a partition.
+pointer (many nodes sharing one manager or ancestor) is joined through
+:func:`marquee.operators.joins.lookup_join`, which serves hot keys by a bounded broadcast.
 """
 
 from __future__ import annotations
@@ -22,10 +22,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.joins import HOT_KEY_ROWS, lookup_join
 from marquee.session import ensure_checkpoint_dir
 
 
-def chain_tops(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent") -> DataFrame:
+def chain_tops(
+    nodes: DataFrame,
+    id_col: str = "id",
+    parent_col: str = "parent",
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
     """id, top_id, depth (INT), broken for every node.
 
     A chain ends at a node whose parent is null (``broken`` false) or whose parent is not a
@@ -35,7 +41,7 @@ def chain_tops(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent")
     ensure_checkpoint_dir(spark)
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     known = edges.select(F.col("id").alias("known_id")).distinct()
-    classified = edges.join(known, edges["parent"] == known["known_id"], "left")
+    classified = lookup_join(edges, known, "parent", "known_id", how="left", hot_key_rows=hot_key_rows)
     ends_here = F.col("parent").isNull() | F.col("known_id").isNull()
     state = classified.select(
         "id",
@@ -46,14 +52,14 @@ def chain_tops(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent")
     ).checkpoint(eager=True)
 
     while state.filter(~F.col("done")).limit(1).count() > 0:
-        active = state.filter(~F.col("done")).alias("a")
-        target = state.alias("t")
-        jumped = active.join(target, F.col("a.ptr") == F.col("t.id")).select(
-            F.col("a.id"),
-            F.col("t.ptr").alias("ptr"),
-            (F.col("a.depth") + F.col("t.depth")).alias("depth"),
-            F.col("t.done").alias("done"),
-            F.col("t.broken").alias("broken"),
+        active = state.filter(~F.col("done"))
+        target = state.select(*[F.col(c).alias(f"t_{c}") for c in state.columns])
+        jumped = lookup_join(active, target, "ptr", "t_id", hot_key_rows=hot_key_rows).select(
+            "id",
+            F.col("t_ptr").alias("ptr"),
+            (F.col("depth") + F.col("t_depth")).alias("depth"),
+            F.col("t_done").alias("done"),
+            F.col("t_broken").alias("broken"),
         )
         state = state.filter(F.col("done")).unionByName(jumped).checkpoint(eager=True)
 
@@ -62,10 +68,10 @@ def chain_tops(nodes: DataFrame, id_col: str = "id", parent_col: str = "parent")
     )
 
 
-def _valid_edges(edges: DataFrame) -> DataFrame:
+def _valid_edges(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """(id, parent) pairs whose parent is a node."""
-    known = edges.select(F.col("id").alias("parent")).distinct()
-    return edges.join(known, "parent", "left_semi")
+    known = edges.select(F.col("id").alias("known_id")).distinct()
+    return lookup_join(edges, known, "parent", "known_id", hot_key_rows=hot_key_rows).select("id", "parent")
 
 
 def subtree_sizes(

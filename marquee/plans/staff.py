@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import email_domain, normalize_email
 from marquee.operators.hierarchy import chain_tops, subtree_sizes
+from marquee.operators.joins import lookup_join
 from marquee.operators.ranking import top_n_per_group
 from marquee.session import new_run_dir
 from marquee.sinks.tables import commit_table, read_versioned, replace_table
@@ -140,11 +141,12 @@ WHERE salary_rank <= 3
 
 
 def employees_above_manager(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Employees who earn strictly more than their own manager."""
+    """Employees who earn strictly more than their own manager. A manager with a large share
+    of all employees under it is joined by broadcast (see ``lookup_join``)."""
     employees = _employees(spark, tables_dir).filter(F.col("salary").isNotNull())
-    staff = employees.select("id", "name", "salary", "manager_id").alias("e")
+    staff = employees.select("id", "name", "salary", "manager_id")
     managers = employees.select(F.col("id").alias("mid"), F.col("salary").alias("manager_salary"))
-    joined = staff.join(managers, F.col("e.manager_id") == F.col("mid"))
+    joined = lookup_join(staff, managers, "manager_id", "mid")
     return joined.filter(F.col("salary") > F.col("manager_salary")).select(
         "id", "name", "salary", "manager_id", "manager_salary"
     )

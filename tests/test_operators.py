@@ -174,3 +174,27 @@ def test_number_within_groups_splits_a_run_of_identical_rows(spark):
     per_partition = hot.groupBy(F.spark_partition_id().alias("p")).count().collect()
     assert max(r["count"] for r in per_partition) < 4000
     assert sorted(r.rn for r in numbered.filter(F.col("g") == 2019).collect()) == list(range(1, 4051))
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_lookup_join_serves_hot_keys_by_broadcast(spark, how):
+    from marquee.operators.joins import lookup_join
+
+    # One key holds most rows; null keys and keys without a lookup row are included.
+    many = spark.createDataFrame(
+        [(i, 1 if i % 3 else (i % 7 if i % 5 else None)) for i in range(3000)] + [(9999, 42)],
+        "row long, k long",
+    )
+    one = spark.createDataFrame([(k, f"v{k}") for k in range(1, 7)], "key long, v string")
+    got = lookup_join(many, one, "k", "key", how=how, hot_key_rows=100)
+    expected = many.join(one, many["k"] == one["key"], how)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
+
+
+def test_chain_tops_with_hot_managers(spark):
+    parents = _random_forest(9, 500)
+    df = spark.createDataFrame(list(parents.items()), "id long, parent long")
+    got = {r["id"]: (r["top_id"], r["depth"], r["broken"]) for r in chain_tops(df, hot_key_rows=5).collect()}
+    assert got == _brute_chain(parents)
