@@ -41,7 +41,10 @@ def chain_tops(
     ensure_checkpoint_dir(spark)
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
     known = edges.select(F.col("id").alias("known_id")).distinct()
-    classified = lookup_join(edges, known, "parent", "known_id", how="left", hot_key_rows=hot_key_rows)
+    n_nodes = edges.count()
+    classified = lookup_join(
+        edges, known, "parent", "known_id", how="left", hot_key_rows=hot_key_rows, many_rows=n_nodes
+    )
     ends_here = F.col("parent").isNull() | F.col("known_id").isNull()
     state = classified.select(
         "id",
@@ -51,10 +54,12 @@ def chain_tops(
         (F.col("parent").isNotNull() & F.col("known_id").isNull()).alias("broken"),
     ).checkpoint(eager=True)
 
-    while state.filter(~F.col("done")).limit(1).count() > 0:
+    while (n_active := state.filter(~F.col("done")).count()) > 0:
         active = state.filter(~F.col("done"))
         target = state.select(*[F.col(c).alias(f"t_{c}") for c in state.columns])
-        jumped = lookup_join(active, target, "ptr", "t_id", hot_key_rows=hot_key_rows).select(
+        jumped = lookup_join(
+            active, target, "ptr", "t_id", hot_key_rows=hot_key_rows, many_rows=n_active
+        ).select(
             "id",
             F.col("t_ptr").alias("ptr"),
             (F.col("depth") + F.col("t_depth")).alias("depth"),
@@ -71,7 +76,10 @@ def chain_tops(
 def _valid_edges(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """(id, parent) pairs whose parent is a node."""
     known = edges.select(F.col("id").alias("known_id")).distinct()
-    return lookup_join(edges, known, "parent", "known_id", hot_key_rows=hot_key_rows).select("id", "parent")
+    valid = lookup_join(
+        edges, known, "parent", "known_id", hot_key_rows=hot_key_rows, many_rows=edges.count()
+    )
+    return valid.select("id", "parent")
 
 
 def subtree_sizes(

@@ -29,12 +29,17 @@ def lookup_join(
     one_key: str,
     how: str = "inner",
     hot_key_rows: int = HOT_KEY_ROWS,
+    many_rows: int | None = None,
 ) -> DataFrame:
     """Join ``many`` to ``one`` on ``many_key == one_key`` (``how`` is ``inner`` or
     ``left``), where ``one`` has at most one row per key. Column names of the two sides must
-    not overlap."""
+    not overlap. When the caller knows ``many_rows`` and no key can exceed
+    ``hot_key_rows``, the counting pass is skipped."""
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type: {how}")
+    matches = F.col(many_key) == F.col(one_key)
+    if many_rows is not None and many_rows <= hot_key_rows:
+        return many.join(one, matches, how)
     ensure_checkpoint_dir(many.sparkSession)
     hot = (
         many.groupBy(F.col(many_key).alias("_hot_key"))
@@ -44,7 +49,6 @@ def lookup_join(
         .checkpoint(eager=True)
     )
     n_hot = hot.count()
-    matches = F.col(many_key) == F.col(one_key)
     plain = many.join(one, matches, how)
     if n_hot == 0 or n_hot > MAX_BROADCAST_KEYS:
         return plain
