@@ -59,11 +59,6 @@ def current_version(spark: SparkSession, path: str) -> str | None:
     return names[-1] if names else None
 
 
-def has_commit(spark: SparkSession, path: str, tag: str) -> bool:
-    """True when a snapshot whose version ends with ``-<tag>`` is committed."""
-    return any(name.endswith(f"-{tag}") for name in _commit_names(spark, path))
-
-
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     """The committed content of the versioned table at ``path``, or None when it has none."""
     version = current_version(spark, path)
