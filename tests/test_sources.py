@@ -70,3 +70,17 @@ def test_paged_api_data_source(spark, scratch):
     from marquee.sources.api_pages import user_records
 
     assert sorted(r.id for r in user_records(pages).collect()) == [1, 2, 3, 4, 5]
+
+
+def test_jobs_fail_loudly_when_reading_or_writing_fails(spark, sf01, scratch):
+    import pytest
+
+    from marquee.plans.users import export_user_lines
+
+    with pytest.raises(Exception):
+        longest_movie_per_year_from_export(spark, os.path.join(scratch, "no_such_export"), os.path.join(scratch, "o"))
+    blocker = os.path.join(scratch, "not_a_folder")
+    with open(blocker, "w") as f:
+        f.write("x")
+    with pytest.raises(Exception):
+        export_user_lines(spark, sf01, os.path.join(blocker, "lines")).collect()
