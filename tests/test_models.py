@@ -1,4 +1,4 @@
-"""The two models are judged by held-out accuracy on a catalog the test builds, in which the
+"""The two models are checked by held-out accuracy on a catalog the test builds, in which the
 vote depends on duration and the genre on the words of the description."""
 
 from __future__ import annotations
