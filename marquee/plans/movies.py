@@ -448,6 +448,28 @@ GROUP BY genre
 """
 
 
+def language_vote_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per single language of the comma-joined language lists: rows listing it, rows with a
+    vote and their mean vote (a language counts once per row; case matters)."""
+    movies = _movies(spark, tables_dir, ["language", "avg_vote"])
+    parts = movies.select(
+        F.explode(split_list("language")).alias("language"), vote_value("avg_vote").alias("v")
+    )
+    return parts.groupBy("language").agg(
+        F.count(F.lit(1)).alias("n_movies"), F.count("v").alias("n_voted"), F.avg("v").alias("mean_vote")
+    )
+
+
+LANGUAGE_VOTE_SUMMARY_SQL = f"""
+SELECT language, count(*) AS n_movies, count(v) AS n_voted, avg(v) AS mean_vote FROM (
+  SELECT DISTINCT rid, trim(x) AS language, v
+  FROM (SELECT rid, {SQL_VOTE} AS v, unnest(string_split(language, ',')) AS x
+        FROM (SELECT row_number() OVER () AS rid, * FROM movies))
+  WHERE trim(x) <> '')
+GROUP BY language
+"""
+
+
 # --- jobs over the latest version of each title -------------------------------------------
 
 LATEST_COLUMNS = [

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee.functions import email_problem, strip_ws
@@ -392,6 +392,31 @@ FROM marked
 """
 
 
+def user_city_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How users move: per (from_city, to_city), the number of loads whose city differs from
+    the same user's previous load (exact repeats collapse; null is a city value, and text is
+    compared as stored). The window is per user, whose distinct loads are one per day."""
+    loads = _api_users(spark, tables_dir).select("id", "import_date", "city").distinct()
+    w = Window.partitionBy("id").orderBy("import_date")
+    with_previous = loads.select(
+        "city", F.lag("city").over(w).alias("from_city"), F.lag("import_date").over(w).alias("prev")
+    )
+    moves = with_previous.filter(F.col("prev").isNotNull() & ~F.col("city").eqNullSafe(F.col("from_city")))
+    return moves.groupBy("from_city", F.col("city").alias("to_city")).agg(
+        F.count(F.lit(1)).alias("n_moves")
+    )
+
+
+USER_CITY_MOVES_SQL = """
+WITH loads AS (SELECT DISTINCT id, import_date, city FROM api_users),
+prev AS (SELECT city, lag(city) OVER w AS from_city, lag(import_date) OVER w AS prev_date
+         FROM loads WINDOW w AS (PARTITION BY id ORDER BY import_date))
+SELECT from_city, city AS to_city, count(*) AS n_moves FROM prev
+WHERE prev_date IS NOT NULL AND city IS DISTINCT FROM from_city
+GROUP BY from_city, city
+"""
+
+
 def imports_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load day: rows loaded and distinct users loaded."""
     return _api_users(spark, tables_dir).groupBy("import_date").agg(
