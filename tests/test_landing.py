@@ -191,3 +191,14 @@ def test_ingest_matches_a_whole_file_parse(spark, request, tables, scratch):
         "source_path", "title_id", "title", "description"
     )
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_land_raw_files_rerun_gives_the_same_manifest(spark, sf01, scratch):
+    from marquee.plans.landing import land_raw_files
+
+    first = sorted(map(tuple, land_raw_files(spark, sf01, scratch).collect()))
+    second = sorted(map(tuple, land_raw_files(spark, sf01, scratch).collect()))
+    assert first == second
+    assert {row[3] for row in first} == {"copied"}
+    files = spark.read.parquet(os.path.join(sf01, "landing_files.parquet")).count()
+    assert len(first) == files
