@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from marquee.functions.numbers import nan_to_null
+from marquee.operators.quantiles import quantiles_from_ranked, ranked_value_counts
 
 
 def _is_floating(df: DataFrame, name: str) -> bool:
@@ -75,27 +76,38 @@ SUMMARY_FIELDS = ["n", "mean", "std", "min", "p25", "p50", "p75", "max"]
 def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
     """Per numeric column: n, mean, std (sample), min, p25, p50, p75, max, all but n DOUBLE.
 
-    Null and NaN are skipped. Quartiles interpolate linearly between the closest ranks
-    (``percentile``), as pandas' ``describe`` does; its buffer grows with the number of
-    distinct values of a column, not with the row count.
+    Null and NaN are skipped. Quartiles interpolate linearly between the closest ranks, as
+    pandas' ``describe`` does. The table is read once: rows are reduced to counts per
+    distinct value (see :func:`marquee.operators.quantiles.ranked_value_counts`), and every
+    statistic comes from those counts, so no task ever holds a whole column.
     """
-    aggs = []
-    for i, name in enumerate(columns):
-        v = _present(df, name).cast("double")
-        q = F.percentile(v, [0.25, 0.5, 0.75])
-        aggs += [
-            F.count(v).alias(f"{i}__n"),
-            F.avg(v).alias(f"{i}__mean"),
-            F.stddev_samp(v).alias(f"{i}__std"),
-            F.min(v).alias(f"{i}__min"),
-            q.alias(f"{i}__q"),
-            F.max(v).alias(f"{i}__max"),
-        ]
-    wide = df.agg(*aggs)
-    for i, _ in enumerate(columns):
-        wide = (
-            wide.withColumn(f"{i}__p25", F.col(f"{i}__q")[0])
-            .withColumn(f"{i}__p50", F.col(f"{i}__q")[1])
-            .withColumn(f"{i}__p75", F.col(f"{i}__q")[2])
-        )
-    return _unpivot_one_row(wide, columns, SUMMARY_FIELDS)
+    ranked = ranked_value_counts(df, columns)
+    moments = ranked.groupBy("column_name").agg(
+        F.sum("n").alias("n"),
+        (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+    )
+    spread = (
+        ranked.join(moments.select("column_name", F.col("mean").alias("_mean")), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("n") * (F.col("v") - F.col("_mean")) ** 2).alias("_ss"))
+    )
+    quartiles = (
+        quantiles_from_ranked(ranked, [0.25, 0.5, 0.75])
+        .groupBy("column_name")
+        .agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
+               for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])
+    )
+    names = df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name")
+    )
+    joined = names.join(moments, "column_name", "left").join(spread, "column_name", "left").join(
+        quartiles, "column_name", "left"
+    )
+    std = F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1)))
+    return joined.select(
+        "column_name",
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        "mean", std.alias("std"), "min", "p25", "p50", "p75", "max",
+    )

@@ -198,3 +198,20 @@ def test_chain_tops_with_hot_managers(spark):
     df = spark.createDataFrame(list(parents.items()), "id long, parent long")
     got = {r["id"]: (r["top_id"], r["depth"], r["broken"]) for r in chain_tops(df, hot_key_rows=5).collect()}
     assert got == _brute_chain(parents)
+
+
+def test_exact_quantiles_match_numpy_with_many_partitions(spark):
+    import numpy as np
+
+    from marquee.operators.quantiles import exact_quantiles
+
+    rng = random.Random(21)
+    a = [rng.choice([None, float("nan"), rng.gauss(50, 20)]) for _ in range(2000)] + [7.0] * 700
+    b = [rng.randint(0, 30) for _ in range(2700)]
+    df = spark.createDataFrame(list(zip(a, b)), "a double, b int")
+    probabilities = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
+    got = {(r.column_name, r.p): r.value for r in exact_quantiles(df, ["a", "b"], probabilities, 9).collect()}
+    for name, data in (("a", a), ("b", b)):
+        clean = np.array([x for x in data if x is not None and x == x], dtype=float)
+        for p in probabilities:
+            assert got[(name, p)] == pytest.approx(float(np.quantile(clean, p)), abs=1e-9)

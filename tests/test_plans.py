@@ -25,8 +25,11 @@ def test_filters_reach_the_scan_and_columns_are_pruned(spark, sf01):
 
 
 def test_profiles_scan_the_table_once(spark, sf01):
-    for job in (profiling.movie_null_counts, profiling.movie_column_info, profiling.movie_numeric_summary):
+    for job in (profiling.movie_null_counts, profiling.movie_column_info):
         assert plan_text(job(spark, sf01)).count("FileScan parquet") == 1, job.__name__
+    # The numeric summary reads the table once into checkpointed per-value counts; every
+    # statistic is computed from those.
+    assert plan_text(profiling.movie_numeric_summary(spark, sf01)).count("FileScan parquet") == 0
 
 
 def test_json_parsing_stays_in_the_jvm(spark, sf01):
