@@ -94,7 +94,7 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
         .agg(F.sum(F.col("n") * (F.col("v") - F.col("_mean")) ** 2).alias("_ss"))
     )
     quartiles = (
-        quantiles_from_ranked(ranked, [0.25, 0.5, 0.75])
+        quantiles_from_ranked(ranked, ["column_name"], [0.25, 0.5, 0.75])
         .groupBy("column_name")
         .agg(*[F.max(F.when(F.col("p") == p, F.col("value"))).alias(name)
                for p, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"))])

@@ -1,106 +1,142 @@
-"""Exact quantiles of whole columns without gathering a column in one task.
-
-Spark's ``percentile`` keeps a map of every distinct value in one aggregation buffer, so a
-global quantile over a column with many distinct values ends in a single task holding them
-all. :func:`exact_quantiles` instead:
-
-1. counts rows per (column, value) in a partial aggregation, which collapses repeats;
-2. range-partitions those distinct values, so a column with many of them spreads over many
-   tasks, and adds up the counts before each value inside each partition (Arrow batches);
-3. offsets each partition by the counts of the partitions before it (a table with one row per
-   partition and column), giving every distinct value its global rank range;
-4. picks, for each requested probability, the values at the two ranks around
-   ``p * (n - 1)`` and interpolates linearly between them, as pandas' ``describe`` does.
+"""Exact quantiles without gathering a column or a group in one task.
+
+Spark's ``percentile`` keeps a map of every distinct value in one aggregation buffer, so an
+exact quantile over a column or group with many distinct values ends in a single task
+holding them all. Here instead:
+
+1. rows become counts per (group, value) in a partial aggregation, which collapses repeats;
+2. those distinct values are range-partitioned, so a group with many of them spreads over
+   many tasks, and the counts before each value are added up inside each partition (Arrow
+   batches, one pass);
+3. each partition is offset by the counts of the partitions before it (a table with one row
+   per partition and group), which gives every distinct value its global rank range;
+4. for each probability the values at the two ranks around ``p * (n - 1)`` are picked and
+   interpolated linearly, as pandas' ``describe`` does.
+
+:func:`exact_quantiles` does this for whole columns (the group is the column name) and
+:func:`group_quantiles` for one value column within groups.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.functions.numbers import nan_to_null
 from marquee.session import ensure_checkpoint_dir
 
-RUNNING_SCHEMA = "column_name STRING, v DOUBLE, n BIGINT, _part INT, before_in_part BIGINT"
+# A quantile target table (groups x probabilities x 2 rows) up to this size is broadcast.
+TARGETS_BROADCAST_ROWS = 200_000
 
 
-def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Counts of earlier values of the same column within the partition, in sorted order."""
-    carry: dict = {}
-    for batch in batches:
-        if batch.empty:
-            continue
-        inclusive = batch.groupby("column_name", sort=False)["n"].cumsum()
-        start = batch["column_name"].map(lambda c: carry.get(c, 0)).astype("int64")
-        before = inclusive - batch["n"] + start
-        last = batch.assign(_total=before + batch["n"]).groupby("column_name", sort=False)["_total"].last()
-        carry.update(last.to_dict())
-        yield batch.assign(before_in_part=before.astype("int64"))
+def _running_counts(group_cols: list[str]):
+    """Counts of earlier values of the same group within each sorted partition."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        carry: dict = {}
+        for batch in batches:
+            if batch.empty:
+                continue
+            keys = batch[group_cols].astype(object).where(batch[group_cols].notna(), None)
+            key_tuples = list(zip(*[keys[c] for c in group_cols]))
+            inclusive = batch.groupby(group_cols, sort=False, dropna=False)["n"].cumsum()
+            start = pd.Series([carry.get(k, 0) for k in key_tuples], index=batch.index, dtype="int64")
+            before = inclusive - batch["n"] + start
+            carry.update(zip(key_tuples, (before + batch["n"]).tolist()))
+            yield batch.assign(before_in_part=before.astype("int64"))
 
-def ranked_value_counts(df: DataFrame, columns: list[str], num_partitions: int | None = None) -> DataFrame:
-    """column_name, v, n, first_rank: each distinct non-null, non-NaN value of each column with
-    its row count and the 0-based rank of its first row in sorted order. One scan of ``df``;
-    the result is checkpointed (it has at most one row per distinct value)."""
-    spark = df.sparkSession
+    return run
+
+
+def _same(cols: list[str], left: str, right: str) -> Column:
+    """Null-safe equality of ``cols`` between frames aliased ``left`` and ``right``."""
+    return reduce(
+        lambda a, b: a & b,
+        [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in cols],
+    )
+
+
+def rank_values(
+    values: DataFrame, group_cols: list[str], value_col: str, num_partitions: int | None = None
+) -> DataFrame:
+    """group_cols, v, n, first_rank: each distinct non-null value of ``value_col`` within its
+    group, its row count and the 0-based rank of its first row in ascending order. The
+    result has one row per distinct (group, value); the sorted counts under it are
+    checkpointed, so later passes never repeat the scan or the sort."""
+    spark = values.sparkSession
     ensure_checkpoint_dir(spark)
     if num_partitions is None:
         num_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = F.array(
-        *[
-            F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(f"`{c}`")).cast("double").alias("v"))
-            for c in columns
-        ]
+    counts = (
+        values.select(*group_cols, F.col(value_col).alias("v"))
+        .filter(F.col("v").isNotNull())
+        .groupBy(*group_cols, "v")
+        .agg(F.count(F.lit(1)).alias("n"))
     )
-    values = df.select(F.inline(pairs)).filter(F.col("v").isNotNull())
-    counts = values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
-    ranked = (
-        counts.repartitionByRange(num_partitions, "column_name", "v")
-        .sortWithinPartitions("column_name", "v")
+    sorted_counts = (
+        counts.repartitionByRange(num_partitions, *group_cols, "v")
+        .sortWithinPartitions(*group_cols, "v")
         .withColumn("_part", F.spark_partition_id())
-        .mapInPandas(_running_counts, RUNNING_SCHEMA)
-        .checkpoint(eager=True)
     )
-    per_part = ranked.groupBy("_part", "column_name").agg(F.sum("n").alias("part_n"))
-    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    schema = StructType([*sorted_counts.schema.fields, StructField("before_in_part", LongType())])
+    ranked = sorted_counts.mapInPandas(_running_counts(group_cols), schema).checkpoint(eager=True)
+    per_part = ranked.groupBy("_part", *group_cols).agg(F.sum("n").alias("part_n"))
+    earlier = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
-        "_part", "column_name", F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("offset")
+        "_part", *group_cols, F.coalesce(F.sum("part_n").over(earlier), F.lit(0)).alias("offset")
     )
-    placed = ranked.join(offsets, ["_part", "column_name"]).select(
-        "column_name", "v", "n", (F.col("offset") + F.col("before_in_part")).alias("first_rank")
+    placed = ranked.alias("r").join(
+        offsets.alias("o"), (F.col("r._part") == F.col("o._part")) & _same(group_cols, "r", "o")
     )
-    return placed.checkpoint(eager=True)
-
-
-def quantiles_from_ranked(ranked: DataFrame, probabilities: list[float]) -> DataFrame:
-    """column_name, p, value for the columns present in ``ranked`` (see
-    :func:`ranked_value_counts`)."""
-    totals = ranked.groupBy("column_name").agg(F.sum("n").alias("total"))
-    targets = totals.select(
-        F.col("column_name").alias("t_column"),
-        F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("p"),
-        "total",
-    ).select(
-        "t_column", "p", (F.col("p") * (F.col("total") - 1)).alias("pos"),
-    ).select(
-        "t_column", "p", "pos",
-        F.explode(F.array(F.floor("pos").cast("bigint"), F.ceil("pos").cast("bigint"))).alias("rank"),
+    return placed.select(
+        *[F.col(f"r.{c}").alias(c) for c in group_cols],
+        F.col("r.v").alias("v"),
+        F.col("r.n").alias("n"),
+        (F.col("o.offset") + F.col("r.before_in_part")).alias("first_rank"),
     )
-    # targets has (columns x probabilities x 2) rows, so broadcasting it is bounded.
-    hits = ranked.join(
-        F.broadcast(targets),
-        (F.col("column_name") == F.col("t_column"))
-        & (F.col("rank") >= F.col("first_rank"))
-        & (F.col("rank") < F.col("first_rank") + F.col("n")),
-    ).select("column_name", "p", "pos", "rank", "v")
-    lo_hi = hits.groupBy("column_name", "p", "pos").agg(
+
+
+def quantiles_from_ranked(ranked: DataFrame, group_cols: list[str], probabilities: list[float]) -> DataFrame:
+    """group_cols, p, value for every group present in ``ranked`` (see :func:`rank_values`)."""
+    totals = ranked.groupBy(*group_cols).agg(F.sum("n").alias("total"))
+    targets = (
+        totals.select(*group_cols, F.explode(F.array(*[F.lit(float(p)) for p in probabilities])).alias("p"), "total")
+        .select(*group_cols, "p", (F.col("p") * (F.col("total") - 1)).alias("pos"))
+        .select(
+            *group_cols, "p", "pos",
+            F.explode(F.array(F.floor("pos").cast("bigint"), F.ceil("pos").cast("bigint"))).alias("rank"),
+        )
+    )
+    if targets.count() <= TARGETS_BROADCAST_ROWS:
+        targets = F.broadcast(targets)
+    hits = ranked.alias("r").join(
+        targets.alias("t"),
+        _same(group_cols, "r", "t")
+        & (F.col("t.rank") >= F.col("r.first_rank"))
+        & (F.col("t.rank") < F.col("r.first_rank") + F.col("r.n")),
+    ).select(*[F.col(f"t.{c}").alias(c) for c in group_cols], "t.p", "t.pos", "t.rank", "r.v")
+    lo_hi = hits.groupBy(*group_cols, "p", "pos").agg(
         F.min_by("v", "rank").alias("lo"), F.max_by("v", "rank").alias("hi"), F.min("rank").alias("lo_rank")
     )
     value = F.col("lo") + (F.col("pos") - F.col("lo_rank")) * (F.col("hi") - F.col("lo"))
-    return lo_hi.select("column_name", "p", value.alias("value"))
+    return lo_hi.select(*group_cols, "p", value.alias("value"))
+
+
+def ranked_value_counts(df: DataFrame, columns: list[str], num_partitions: int | None = None) -> DataFrame:
+    """column_name, v, n, first_rank for each distinct non-null, non-NaN value of each of
+    ``columns`` (as DOUBLE), from one scan of ``df``."""
+    pairs = F.array(
+        *[
+            F.struct(F.lit(c).alias("column_name"), nan_to_null(F.col(f"`{c}`")).cast("double").alias("v"))
+            for c in columns
+        ]
+    )
+    return rank_values(df.select(F.inline(pairs)), ["column_name"], "v", num_partitions)
 
 
 def exact_quantiles(
@@ -108,9 +144,23 @@ def exact_quantiles(
 ) -> DataFrame:
     """column_name, p, value: exact linearly interpolated quantiles of each column, null and
     NaN skipped; value is null for a column without values."""
-    answered = quantiles_from_ranked(ranked_value_counts(df, columns, num_partitions), probabilities)
+    ranked = ranked_value_counts(df, columns, num_partitions)
+    answered = quantiles_from_ranked(ranked, ["column_name"], probabilities)
     wanted = F.array(
         *[F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("p")) for c in columns for p in probabilities]
     )
     grid = df.sparkSession.range(1).select(F.inline(wanted))
     return grid.join(answered, ["column_name", "p"], "left")
+
+
+def group_quantiles(
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    probabilities: list[float],
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """group_cols, p, value: exact quantiles of ``value_col`` (nulls skipped) within each
+    group that has a value; null group keys form groups of their own."""
+    ranked = rank_values(df, group_cols, value_col, num_partitions)
+    return quantiles_from_ranked(ranked, group_cols, probabilities)

@@ -24,6 +24,7 @@ from marquee.functions import (
     vote_value,
 )
 from marquee.operators.latest import latest_movie_versions
+from marquee.operators.quantiles import quantiles_from_ranked, rank_values
 from marquee.operators.ranking import number_within_groups, top_n_per_group
 from marquee.session import new_run_dir
 from marquee.sinks.files import read_csv_folder, write_csv
@@ -294,17 +295,32 @@ FROM (SELECT title_id, year, updated_at,
 """
 
 
+def _with_median(stats: DataFrame, medians: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Attach the ``value`` of ``medians`` as ``name``, matching null keys too."""
+    m = medians.select(*[F.col(k).alias(f"_m_{k}") for k in keys], F.col("value").alias(name))
+    match = F.lit(True)
+    for k in keys:
+        match = match & F.col(k).eqNullSafe(F.col(f"_m_{k}"))
+    return stats.join(m, match, "left").drop(*[f"_m_{k}" for k in keys])
+
+
 def duration_stats_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per year: count, min, max, mean and exact median of valid durations."""
+    """Per year: count, min, max, mean and exact median of valid durations.
+
+    The durations are read once into counts per (year, duration), ranked without holding a
+    year in one task (see :mod:`marquee.operators.quantiles`); every figure comes from them.
+    """
     movies = _movies(spark, tables_dir, ["year", "duration"])
     d = movies.select("year", clean_duration("duration").alias("d")).filter(F.col("d").isNotNull())
-    return d.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("d").alias("min_duration"),
-        F.max("d").alias("max_duration"),
-        F.avg("d").alias("mean_duration"),
-        F.percentile(F.col("d"), 0.5).alias("median_duration"),
+    ranked = rank_values(d, ["year"], "d")
+    stats = ranked.groupBy("year").agg(
+        F.sum("n").alias("n"),
+        F.min("v").alias("min_duration"),
+        F.max("v").alias("max_duration"),
+        (F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("mean_duration"),
     )
+    medians = quantiles_from_ranked(ranked, ["year"], [0.5])
+    return _with_median(stats, medians, ["year"], "median_duration")
 
 
 DURATION_STATS_PER_YEAR_SQL = f"""
@@ -594,7 +610,8 @@ FROM parts GROUP BY director
 
 def budget_by_currency_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per currency and release year of the latest versions: titles with a stated budget,
-    total and exact median amount. Currencies are never converted."""
+    total and exact median amount (from ranked value counts, so no group is held by one
+    task). Currencies are never converted."""
     movies = _movies(spark, tables_dir, ["title_id", "year", "budget", "updated_at"])
     latest = latest_movie_versions(movies, ["title_id", "year", "budget"])
     stated = latest.select(
@@ -602,11 +619,13 @@ def budget_by_currency_year(spark: SparkSession, tables_dir: str) -> DataFrame:
         "year",
         budget_amount("budget").alias("amount"),
     ).filter(F.col("currency").isNotNull() & F.col("amount").isNotNull())
-    return stated.groupBy("currency", "year").agg(
-        F.count(F.lit(1)).alias("n_titles"),
-        F.sum("amount").alias("total_amount"),
-        F.percentile(F.col("amount"), 0.5).alias("median_amount"),
+    ranked = rank_values(stated, ["currency", "year"], "amount")
+    stats = ranked.groupBy("currency", "year").agg(
+        F.sum("n").alias("n_titles"),
+        F.sum(F.col("v") * F.col("n")).alias("total_amount"),
     )
+    medians = quantiles_from_ranked(ranked, ["currency", "year"], [0.5])
+    return _with_median(stats, medians, ["currency", "year"], "median_amount")
 
 
 BUDGET_BY_CURRENCY_YEAR_SQL = """

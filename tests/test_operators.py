@@ -215,3 +215,24 @@ def test_exact_quantiles_match_numpy_with_many_partitions(spark):
         clean = np.array([x for x in data if x is not None and x == x], dtype=float)
         for p in probabilities:
             assert got[(name, p)] == pytest.approx(float(np.quantile(clean, p)), abs=1e-9)
+
+
+def test_group_quantiles_match_numpy_with_null_groups(spark):
+    import numpy as np
+
+    from marquee.operators.quantiles import group_quantiles
+
+    rng = random.Random(4)
+    rows = [(rng.choice([None, "a", "b"]), rng.choice([None, 1, 2]), rng.choice([None, rng.randint(0, 500)]))
+            for _ in range(3000)]
+    rows += [("a", 1, 42)] * 900  # one group holds many copies of one value
+    df = spark.createDataFrame(rows, "c string, y int, v long")
+    got = {(r.c, r.y, r.p): r.value for r in group_quantiles(df, ["c", "y"], "v", [0.5, 0.9], 6).collect()}
+    groups: dict = {}
+    for c, y, v in rows:
+        if v is not None:
+            groups.setdefault((c, y), []).append(v)
+    assert {(c, y) for c, y, _ in got} == set(groups)
+    for (c, y), values in groups.items():
+        for p in (0.5, 0.9):
+            assert got[(c, y, p)] == pytest.approx(float(np.quantile(values, p)))
