@@ -202,3 +202,46 @@ def test_land_raw_files_rerun_gives_the_same_manifest(spark, sf01, scratch):
     assert {row[3] for row in first} == {"copied"}
     files = spark.read.parquet(os.path.join(sf01, "landing_files.parquet")).count()
     assert len(first) == files
+
+
+def test_catalog_merge_matches_a_direct_merge(spark, sf01, scratch):
+    """Brute force: newest version per title over the catalog and the landed rows, with the
+    landed row winning a tie on updated_at."""
+    import csv
+    import datetime as dt
+    import io
+
+    import pyarrow.parquet as pq
+
+    from marquee.plans.landing import catalog_merge_landed_exports
+
+    best: dict = {}
+
+    def offer(title_id, updated_at, source):
+        rank = (updated_at, source == "landing")
+        if title_id not in best or rank > best[title_id][0]:
+            best[title_id] = (rank, source)
+
+    for row in pq.read_table(os.path.join(sf01, "movies.parquet"), columns=["title_id", "updated_at"]).to_pylist():
+        offer(row["title_id"], row["updated_at"].replace(tzinfo=None), "catalog")
+    for f in pq.read_table(os.path.join(sf01, "landing_files.parquet")).to_pylist():
+        name = f["path"].rsplit("/", 1)[-1]
+        if not f["path"].endswith(".csv") or name[0] in "_." or not f["content"]:
+            continue
+        try:
+            text = f["content"].decode("utf-8").removeprefix("\ufeff")
+        except UnicodeDecodeError:
+            continue
+        rows = [r for r in csv.reader(io.StringIO(text, newline="")) if r]
+        header = rows[0]
+        for r in rows[1:]:
+            if len(r) != len(header):
+                continue
+            values = dict(zip(header, r))
+            stamp = dt.datetime.strptime(values["updated_at"], "%Y-%m-%d %H:%M:%S")
+            offer(values["title_id"], stamp, "landing")
+    got = {
+        r.title_id: (r.updated_at.replace(tzinfo=None), r.source)
+        for r in catalog_merge_landed_exports(spark, sf01, scratch).collect()
+    }
+    assert got == {k: (v[0][0], v[1]) for k, v in best.items()}
