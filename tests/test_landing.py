@@ -7,7 +7,6 @@ import os
 
 import pytest
 
-from pyspark.sql import functions as F
 
 from marquee.sources.landing import (
     landed_page_users,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import functions as F
 
 from marquee.plans.movies import longest_movie_per_year_from_export
 from marquee.plans.users import load_users_from_api

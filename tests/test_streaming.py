@@ -6,7 +6,6 @@ import datetime as dt
 import os
 import time
 
-from pyspark.sql import functions as F
 
 from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA, USER_API_PAGE_SCHEMA
 from marquee.streaming.movies import (
