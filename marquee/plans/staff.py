@@ -112,6 +112,37 @@ GROUP BY e.department_id, d.name
 """
 
 
+def department_tenure_summary(
+    spark: SparkSession, tables_dir: str, as_of: str = "2025-07-01"
+) -> DataFrame:
+    """Per department_id (null included): headcount, first and last hire date, and mean years
+    of service on the ``as_of`` date (days / 365.25). Employees are aggregated before the
+    lookup of the department name."""
+    service_years = F.datediff(F.lit(as_of).cast("date"), F.col("hire_date")) / 365.25
+    per_department = _employees(spark, tables_dir).groupBy("department_id").agg(
+        F.count(F.lit(1)).alias("n_employees"),
+        F.min("hire_date").alias("first_hire"),
+        F.max("hire_date").alias("last_hire"),
+        F.avg(service_years).alias("mean_years_of_service"),
+    )
+    names = _departments(spark, tables_dir).select(
+        F.col("id").alias("department_id"), F.col("name").alias("department_name")
+    )
+    return per_department.join(names, "department_id", "left").select(
+        "department_id", "department_name", "n_employees", "first_hire", "last_hire",
+        "mean_years_of_service",
+    )
+
+
+DEPARTMENT_TENURE_SUMMARY_SQL = """
+SELECT e.department_id, d.name AS department_name, count(*) AS n_employees,
+       min(hire_date) AS first_hire, max(hire_date) AS last_hire,
+       avg(date_diff('day', hire_date, DATE '2025-07-01') / 365.25) AS mean_years_of_service
+FROM employees e LEFT JOIN departments d ON e.department_id = d.id
+GROUP BY e.department_id, d.name
+"""
+
+
 def top_salaries_per_department(
     spark: SparkSession, tables_dir: str, n: int = 3
 ) -> DataFrame:

@@ -417,6 +417,32 @@ GROUP BY from_city, city
 """
 
 
+def load_quality_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load day: rows loaded, and rows with a missing e-mail, a malformed e-mail, a
+    missing city and an empty or blank city, to watch the quality of the user source."""
+    users = _api_users(spark, tables_dir)
+    problem = email_problem("email")
+    city = strip_ws("city")
+    return users.groupBy("import_date").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(problem == "missing").alias("n_email_missing"),
+        F.count_if(problem == "malformed").alias("n_email_malformed"),
+        F.count_if(F.col("city").isNull()).alias("n_city_missing"),
+        F.count_if(city == "").alias("n_city_blank"),
+    )
+
+
+LOAD_QUALITY_PER_DAY_SQL = """
+SELECT import_date, count(*) AS n_rows,
+       count(*) FILTER (WHERE email IS NULL) AS n_email_missing,
+       count(*) FILTER (WHERE email IS NOT NULL AND NOT regexp_full_match(
+           regexp_replace(email, '^\\s+|\\s+$', '', 'g'), '[^@\\s]+@[^@\\s]+\\.[^@\\s]+')) AS n_email_malformed,
+       count(*) FILTER (WHERE city IS NULL) AS n_city_missing,
+       count(*) FILTER (WHERE regexp_replace(city, '^\\s+|\\s+$', '', 'g') = '') AS n_city_blank
+FROM api_users GROUP BY import_date
+"""
+
+
 def imports_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load day: rows loaded and distinct users loaded."""
     return _api_users(spark, tables_dir).groupBy("import_date").agg(
