@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions import file_extension
 from marquee.operators.latest import latest_per_key
+from marquee.plans.profiling import field_rule_checks
 from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.files import copy_objects
 from marquee.sinks.tables import commit_table, read_versioned, replace_table
@@ -106,23 +107,28 @@ def landing_csv_ingest(
 
 
 def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per landed CSV export: records parsed, ragged records quarantined, and whether the
-    whole file was rejected as undecodable. One row per visible CSV file, empty ones too,
-    so an operator sees which exports need a resend."""
+    """Per landed CSV export: records parsed, ragged records quarantined, whether the whole
+    file was rejected as undecodable, and how many parsed records break each field rule of
+    the catalog (invalid duration or vote, missing year, invalid publication date). One row
+    per visible CSV file, empty ones too, so an operator sees which exports need a resend."""
     files = _files(spark, tables_dir, ["path", "content"])
     exports = csv_exports(files).select(F.col("path").alias("source_path"))
     parsed = parse_csv_exports(files)
-    per_file = parsed.groupBy("source_path").agg(
-        F.count_if(F.col("status") == "ok").alias("n_rows"),
+    rules = field_rule_checks()
+    ok = F.col("status") == "ok"
+    per_file = parsed.withColumn("year", F.col("year").try_cast("int")).groupBy("source_path").agg(
+        F.count_if(ok).alias("n_rows"),
         F.count_if(F.col("status") == "ragged").alias("n_ragged"),
         (F.count_if(F.col("status") == "undecodable") > 0).alias("undecodable"),
+        *[F.count_if(ok & failed).alias(f"n_{rule}") for rule, failed, _ in rules],
     )
     report = exports.join(per_file, "source_path", "left")
+    counts = ["n_rows", "n_ragged", *[f"n_{rule}" for rule, _, _ in rules]]
     return report.select(
         "source_path",
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce("n_ragged", F.lit(0)).alias("n_ragged"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts[:2]],
         F.coalesce("undecodable", F.lit(False)).alias("undecodable"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counts[2:]],
     )
 
 

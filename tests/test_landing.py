@@ -143,6 +143,46 @@ def test_copy_failure_is_reported_per_file(spark, scratch):
     assert statuses == {"raw_data/landing/x/a.txt": "failed", "raw_data/other/b.txt": "copied"}
 
 
+def _rule_failures(row: dict) -> tuple:
+    """The catalog's field rules written out in plain Python, for comparison."""
+    import datetime as dt
+    import math
+    import re
+
+    number = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+
+    def decimal(text):
+        if text is None:
+            return None
+        text = text.strip(" \t\n\r\f\v")
+        if not number.match(text):
+            return None
+        value = float(text)
+        return value if math.isfinite(value) else None
+
+    def valid_date(text):
+        for pattern, fmt in ((r"^\d{4}-\d{2}-\d{2}$", "%Y-%m-%d"), (r"^\d{2}\.\d{2}\.\d{4}$", "%d.%m.%Y")):
+            if re.match(pattern, text):
+                try:
+                    dt.datetime.strptime(text, fmt)
+                    return True
+                except ValueError:
+                    return False
+        return bool(re.match(r"^\d{4}$", text))
+
+    d, v = decimal(row["duration"]), decimal(row["avg_vote"])
+    try:
+        year = int(row["year"]) if row["year"] is not None else None
+    except ValueError:
+        year = None
+    return (
+        row["duration"] is not None and not (d is not None and d > 0),
+        row["avg_vote"] is not None and not (v is not None and 1 <= v <= 10),
+        year is None,
+        row["date_published"] is not None and not valid_date(row["date_published"]),
+    )
+
+
 def test_quarantine_report_matches_a_direct_parse(spark, sf01):
     import pyarrow.parquet as pq
 
@@ -154,9 +194,18 @@ def test_quarantine_report_matches_a_direct_parse(spark, sf01):
         name = f["path"].rsplit("/", 1)[-1]
         if not f["path"].endswith(".csv") or name[0] in "_.":
             continue
-        statuses = [r["status"] for r in parse_export(f["path"], f["content"])]
-        expected[f["path"]] = (statuses.count("ok"), statuses.count("ragged"), "undecodable" in statuses)
-    got = {r.source_path: (r.n_rows, r.n_ragged, r.undecodable) for r in landing_quarantine_report(spark, sf01).collect()}
+        rows = list(parse_export(f["path"], f["content"]))
+        statuses = [r["status"] for r in rows]
+        failures = [_rule_failures(r) for r in rows if r["status"] == "ok"]
+        expected[f["path"]] = (
+            statuses.count("ok"), statuses.count("ragged"), "undecodable" in statuses,
+            *[sum(1 for x in failures if x[i]) for i in range(4)],
+        )
+    got = {
+        r.source_path: (r.n_rows, r.n_ragged, r.undecodable, r.n_duration_invalid, r.n_vote_invalid,
+                        r.n_year_missing, r.n_date_invalid)
+        for r in landing_quarantine_report(spark, sf01).collect()
+    }
     assert got == expected
 
 
