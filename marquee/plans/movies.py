@@ -641,6 +641,42 @@ FROM stated WHERE amount IS NOT NULL GROUP BY currency, year
 """
 
 
+def company_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per production company of the latest versions (null company a group): titles, titles
+    with a stated gross income, total gross income in dollars and mean vote. Gross income is
+    '$ <amount>' text; anything else counts as not stated."""
+    movies = _movies(
+        spark, tables_dir, ["title_id", "production_company", "gross_income", "avg_vote", "updated_at"]
+    )
+    latest = latest_movie_versions(movies, ["title_id", "production_company", "gross_income", "avg_vote"])
+    gross = F.when(budget_currency("gross_income") == "$", budget_amount("gross_income"))
+    return (
+        latest.select("production_company", gross.alias("gross"), vote_value("avg_vote").alias("v"))
+        .groupBy("production_company")
+        .agg(
+            F.count(F.lit(1)).alias("n_titles"),
+            F.count("gross").alias("n_with_gross"),
+            F.sum("gross").alias("total_gross"),
+            F.avg("v").alias("mean_vote"),
+        )
+    )
+
+
+COMPANY_BOX_OFFICE_SQL = f"""
+WITH latest AS (
+  SELECT * FROM movies QUALIFY row_number() OVER (PARTITION BY title_id ORDER BY updated_at DESC) = 1),
+g AS (
+  SELECT production_company, {SQL_VOTE} AS v,
+         CASE WHEN regexp_matches(gross_income, '^(\\S+) ([0-9]+)$')
+                   AND regexp_extract(gross_income, '^(\\S+) ([0-9]+)$', 1) = '$'
+              THEN TRY_CAST(regexp_extract(gross_income, '^(\\S+) ([0-9]+)$', 2) AS BIGINT) END AS gross
+  FROM latest)
+SELECT production_company, count(*) AS n_titles, count(gross) AS n_with_gross,
+       CAST(sum(gross) AS BIGINT) AS total_gross, avg(v) AS mean_vote
+FROM g GROUP BY production_company
+"""
+
+
 def top_actors(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` actors credited on the most titles (latest versions), by count then name.
 
