@@ -58,11 +58,14 @@ def vote_features(movies: DataFrame) -> DataFrame:
     )
 
 
-def vote_prediction(spark: SparkSession, tables_dir: str, max_iter: int = 20) -> DataFrame:
+def vote_prediction(
+    spark: SparkSession, tables_dir: str, max_iter: int = 20, model_path: str | None = None
+) -> DataFrame:
     """Train a gradient-boosted tree regressor of the vote and score every title.
 
     Columns: title_id, split ('train', 'holdout', or 'unlabeled' when the title has no
-    vote), avg_vote (the actual vote, may be null), predicted_vote.
+    vote), avg_vote (the actual vote, may be null), predicted_vote. With ``model_path`` the
+    fitted pipeline is saved there (replacing it) for later scoring.
     """
     ensure_checkpoint_dir(spark)
     movies = read_table(spark, tables_dir, "movies")
@@ -81,6 +84,8 @@ def vote_prediction(spark: SparkSession, tables_dir: str, max_iter: int = 20) ->
     )
     training = features.filter((F.col("split") == "train") & F.col("label").isNotNull())
     model = pipeline.fit(training)
+    if model_path:
+        model.write().overwrite().save(model_path)
     scored = model.transform(features)
     split = F.when(F.col("label").isNull(), F.lit("unlabeled")).otherwise(F.col("split"))
     return scored.select(
@@ -101,7 +106,7 @@ def genre_examples(movies: DataFrame) -> DataFrame:
 
 
 def genre_from_description(
-    spark: SparkSession, tables_dir: str, threshold: float = 0.25
+    spark: SparkSession, tables_dir: str, threshold: float = 0.25, model_path: str | None = None
 ) -> DataFrame:
     """Train a text classifier of genres from descriptions and tag every title.
 
@@ -110,7 +115,9 @@ def genre_from_description(
     Bayes model, trained in a single pass. A title is tagged with every genre whose
     posterior probability reaches ``threshold``, and always with its most probable one.
 
-    Columns: title_id, split, genres (listed), predicted_genres, top_genre.
+    Columns: title_id, split, genres (listed), predicted_genres, top_genre. With
+    ``model_path`` the text features, the label index and the classifier are saved under it
+    (``text``, ``labels``, ``bayes``), replacing earlier ones.
     """
     ensure_checkpoint_dir(spark)
     movies = read_table(spark, tables_dir, "movies")
@@ -133,6 +140,10 @@ def genre_from_description(
     )
     indexer = StringIndexer(inputCol="genre", outputCol="label", stringOrderType="alphabetAsc").fit(pairs)
     bayes = NaiveBayes(modelType="multinomial", smoothing=1.0).fit(indexer.transform(pairs))
+    if model_path:
+        text_model.write().overwrite().save(f"{model_path}/text")
+        indexer.write().overwrite().save(f"{model_path}/labels")
+        bayes.write().overwrite().save(f"{model_path}/bayes")
     labels = F.array(*[F.lit(g) for g in indexer.labels])
 
     scored = bayes.transform(featured).withColumn("p", vector_to_array("probability"))

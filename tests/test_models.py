@@ -43,8 +43,11 @@ def catalog(spark, tmp_path_factory):
     return folder
 
 
-def test_vote_prediction_beats_the_mean_on_held_out_titles(spark, catalog):
-    scored = vote_prediction(spark, catalog, max_iter=20)
+def test_vote_prediction_beats_the_mean_on_held_out_titles(spark, catalog, scratch):
+    from pyspark.ml import PipelineModel
+
+    scored = vote_prediction(spark, catalog, max_iter=20, model_path=os.path.join(scratch, "vote"))
+    assert PipelineModel.load(os.path.join(scratch, "vote")) is not None
     assert scored.count() == 900
     holdout = scored.filter(F.col("split") == "holdout")
     stats = holdout.agg(
@@ -55,8 +58,11 @@ def test_vote_prediction_beats_the_mean_on_held_out_titles(spark, catalog):
     assert scored.filter(F.col("split") == "unlabeled").count() > 0
 
 
-def test_genre_classifier_tags_held_out_titles(spark, catalog):
-    tagged = genre_from_description(spark, catalog)
+def test_genre_classifier_tags_held_out_titles(spark, catalog, scratch):
+    from pyspark.ml.classification import NaiveBayesModel
+
+    tagged = genre_from_description(spark, catalog, model_path=os.path.join(scratch, "genre"))
+    assert NaiveBayesModel.load(os.path.join(scratch, "genre", "bayes")).numClasses == 3
     assert tagged.count() == 900
     holdout = tagged.filter(F.col("split") == "holdout")
     hit = holdout.agg(F.avg(F.array_contains("genres", F.col("top_genre")).cast("double"))).first()[0]
