@@ -94,6 +94,47 @@ def vote_prediction(
     )
 
 
+def score_votes(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
+    """Score every latest title with a vote model saved by :func:`vote_prediction`.
+
+    Columns: title_id, avg_vote (the actual vote, may be null), predicted_vote.
+    """
+    from pyspark.ml import PipelineModel
+
+    features = vote_features(read_table(spark, tables_dir, "movies"))
+    scored = PipelineModel.load(model_path).transform(features)
+    return scored.select("title_id", F.col("label").alias("avg_vote"), F.col("prediction").alias("predicted_vote"))
+
+
+def _tag(scored: DataFrame, labels: list[str], threshold: float) -> DataFrame:
+    """predicted_genres (every genre at ``threshold`` or above, plus the most probable one)
+    and top_genre from a naive Bayes output."""
+    names = F.array(*[F.lit(g) for g in labels])
+    probs = vector_to_array("probability")
+    pairs = F.arrays_zip(names.alias("g"), probs.alias("q"))
+    hits = F.transform(F.filter(pairs, lambda x: x["q"] >= threshold), lambda x: x["g"])
+    top = F.element_at(names, F.col("prediction").cast("int") + 1)
+    return scored.withColumn("top_genre", top).withColumn(
+        "predicted_genres", F.array_sort(F.array_union(F.array(top), hits))
+    )
+
+
+def tag_genres(
+    spark: SparkSession, tables_dir: str, model_path: str, threshold: float = 0.25
+) -> DataFrame:
+    """Tag every latest title with a description using models saved by
+    :func:`genre_from_description`. Columns: title_id, genres, predicted_genres, top_genre."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.classification import NaiveBayesModel
+    from pyspark.ml.feature import StringIndexerModel
+
+    examples = genre_examples(read_table(spark, tables_dir, "movies"))
+    featured = PipelineModel.load(f"{model_path}/text").transform(examples)
+    labels = StringIndexerModel.load(f"{model_path}/labels").labels
+    scored = NaiveBayesModel.load(f"{model_path}/bayes").transform(featured)
+    return _tag(scored, labels, threshold).select("title_id", "genres", "predicted_genres", "top_genre")
+
+
 def genre_examples(movies: DataFrame) -> DataFrame:
     """Per latest title with a description: its genre list and the description."""
     latest = latest_movie_versions(movies, ["title_id", "description", "genre"])
@@ -144,20 +185,6 @@ def genre_from_description(
         text_model.write().overwrite().save(f"{model_path}/text")
         indexer.write().overwrite().save(f"{model_path}/labels")
         bayes.write().overwrite().save(f"{model_path}/bayes")
-    labels = F.array(*[F.lit(g) for g in indexer.labels])
-
-    scored = bayes.transform(featured).withColumn("p", vector_to_array("probability"))
-    tagged = scored.select(
-        "title_id",
-        "split",
-        "genres",
-        F.filter(
-            F.transform(F.arrays_zip(labels.alias("g"), F.col("p").alias("q")), lambda x: x),
-            lambda x: x["q"] >= threshold,
-        ).alias("hits"),
-        F.element_at(labels, F.col("prediction").cast("int") + 1).alias("top_genre"),
-    )
-    predicted = F.array_union(F.array("top_genre"), F.transform("hits", lambda x: x["g"]))
-    return tagged.select(
-        "title_id", "split", "genres", F.array_sort(predicted).alias("predicted_genres"), "top_genre"
-    )
+    scored = bayes.transform(featured)
+    tagged = _tag(scored, indexer.labels, threshold)
+    return tagged.select("title_id", "split", "genres", "predicted_genres", "top_genre")

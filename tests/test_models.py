@@ -10,7 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.plans.models import genre_from_description, vote_prediction
+from marquee.plans.models import genre_from_description, score_votes, tag_genres, vote_prediction
 from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA
 
 WORDS = {
@@ -48,6 +48,10 @@ def test_vote_prediction_beats_the_mean_on_held_out_titles(spark, catalog, scrat
 
     scored = vote_prediction(spark, catalog, max_iter=20, model_path=os.path.join(scratch, "vote"))
     assert PipelineModel.load(os.path.join(scratch, "vote")) is not None
+    rescored = score_votes(spark, catalog, os.path.join(scratch, "vote"))
+    first = {r.title_id: r.predicted_vote for r in scored.collect()}
+    again = {r.title_id: r.predicted_vote for r in rescored.collect()}
+    assert first == again
     assert scored.count() == 900
     holdout = scored.filter(F.col("split") == "holdout")
     stats = holdout.agg(
@@ -63,6 +67,10 @@ def test_genre_classifier_tags_held_out_titles(spark, catalog, scratch):
 
     tagged = genre_from_description(spark, catalog, model_path=os.path.join(scratch, "genre"))
     assert NaiveBayesModel.load(os.path.join(scratch, "genre", "bayes")).numClasses == 3
+    again = tag_genres(spark, catalog, os.path.join(scratch, "genre"))
+    assert sorted((r.title_id, r.top_genre) for r in again.collect()) == sorted(
+        (r.title_id, r.top_genre) for r in tagged.collect()
+    )
     assert tagged.count() == 900
     holdout = tagged.filter(F.col("split") == "holdout")
     hit = holdout.agg(F.avg(F.array_contains("genres", F.col("top_genre")).cast("double"))).first()[0]
