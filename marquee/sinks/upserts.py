@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.latest import latest_per_key
+from marquee.session import path_exists
 from marquee.sinks.tables import commit_table, current_version, read_versioned
 
 
@@ -27,9 +28,7 @@ def _base_path(path: str) -> str:
 
 
 def _log_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(_log_path(path))
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath)
+    return path_exists(spark, _log_path(path))
 
 
 def append_winners(

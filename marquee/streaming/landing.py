@@ -15,12 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.sources.landing import parse_csv_exports, quarantined_exports, typed_export_rows
-from marquee.sources.tables import MOVIE_COLUMNS
+from marquee.session import path_exists
+from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA
 
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
+def typed_export_rows_schema():
+    """The schema of ingested rows: source_path, then the catalog's columns."""
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    return StructType([StructField("source_path", StringType()), *MOVIE_SCHEMA.fields])
+
+
 def _relative_path(path_col: str, root: str):
     bare = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "", root.rstrip("/"))
     return F.regexp_replace(F.col(path_col), "^.*?" + re.escape(bare) + "/", "")
@@ -70,4 +78,10 @@ def run_landing_ingest(
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(f"{warehouse}/bronze_movies").select("source_path", *MOVIE_COLUMNS)
+    if query.exception() is not None:
+        raise query.exception()
+    bronze = f"{warehouse}/bronze_movies"
+    if not path_exists(spark, bronze):
+        # No export has arrived yet.
+        return spark.createDataFrame([], typed_export_rows_schema())
+    return spark.read.parquet(bronze).select("source_path", *MOVIE_COLUMNS)

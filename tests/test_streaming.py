@@ -85,3 +85,15 @@ def test_watermark_drops_rows_that_arrive_too_late(spark, scratch):
     )
     rows = {r.window_start.replace(tzinfo=None): r.n_records for r in hourly.collect()}
     assert rows[T0] == 2  # the late row for 10:20 was dropped
+
+
+def test_landing_ingest_with_no_exports_yet(spark, scratch):
+    from marquee.streaming.landing import run_landing_ingest
+
+    root = os.path.join(scratch, "landing")
+    os.makedirs(os.path.join(root, "batch"))
+    with open(os.path.join(root, "batch", "notes.txt"), "w") as f:
+        f.write("not an export")
+    rows = run_landing_ingest(spark, root, os.path.join(scratch, "ckpt"), os.path.join(scratch, "wh"))
+    assert rows.count() == 0
+    assert rows.columns[0] == "source_path"
