@@ -51,4 +51,9 @@ def run_users_latest(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_current(spark, table_path, ["id"], order, values).select(*USER_STATE_COLUMNS)
+    current = read_current(spark, table_path, ["id"], order, values)
+    if current is None:
+        return spark.createDataFrame(
+            [], "id BIGINT, name STRING, username STRING, email STRING, city STRING, fetched_at TIMESTAMP"
+        )
+    return current.select(*USER_STATE_COLUMNS)

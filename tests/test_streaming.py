@@ -97,3 +97,13 @@ def test_landing_ingest_with_no_exports_yet(spark, scratch):
     rows = run_landing_ingest(spark, root, os.path.join(scratch, "ckpt"), os.path.join(scratch, "wh"))
     assert rows.count() == 0
     assert rows.columns[0] == "source_path"
+
+
+def test_streams_with_no_rows_yet_return_empty_tables(spark, scratch):
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    spark.createDataFrame([], MOVIE_SCHEMA).write.parquet(source)
+    assert run_catalog_upsert(spark, source, f"{work}/c1", f"{work}/catalog").count() == 0
+    assert run_movies_per_year(spark, source, f"{work}/c2", f"{work}/counts").count() == 0
+    pages = os.path.join(scratch, "pages")
+    spark.createDataFrame([], USER_API_PAGE_SCHEMA).write.parquet(pages)
+    assert run_users_latest(spark, pages, f"{work}/c3", f"{work}/users", f"{work}/rej").count() == 0
