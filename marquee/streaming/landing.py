@@ -45,6 +45,9 @@ def run_landing_ingest(
 
     ``source_path`` is the file's path relative to ``landing_root``.
     """
+    if not path_exists(spark, landing_root):
+        # Nothing has landed yet, not even the folder.
+        return spark.createDataFrame([], typed_export_rows_schema())
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)

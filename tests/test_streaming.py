@@ -107,3 +107,11 @@ def test_streams_with_no_rows_yet_return_empty_tables(spark, scratch):
     pages = os.path.join(scratch, "pages")
     spark.createDataFrame([], USER_API_PAGE_SCHEMA).write.parquet(pages)
     assert run_users_latest(spark, pages, f"{work}/c3", f"{work}/users", f"{work}/rej").count() == 0
+
+
+def test_landing_ingest_before_the_folder_exists(spark, scratch):
+    from marquee.streaming.landing import run_landing_ingest
+
+    rows = run_landing_ingest(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "ckpt"),
+                              os.path.join(scratch, "wh"))
+    assert rows.count() == 0
