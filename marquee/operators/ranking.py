@@ -2,7 +2,8 @@
 
 * :func:`top_n_per_group` keeps the best ``n`` rows of each group with a ranking window and
   a rank filter. Catalyst turns the filter into a ``WindowGroupLimit`` on both sides of the
-  shuffle, so each map task sends at most ``n`` rows per group and a hot group costs nothing.
+  shuffle, so each map task sends only the first ``n`` ranks of each group and a hot group
+  costs nothing.
 * :func:`number_within_groups` numbers *every* row of its group. A window partitioned by the
   group would put a whole hot group (say one year with a third of the rows) into one task, so
   this numbers rows with a range-partitioned global sort instead: the hot group is spread over
@@ -34,7 +35,8 @@ def top_n_per_group(
     ranker: str = "row_number",
     keep_rank: bool = True,
 ) -> DataFrame:
-    """Rows ranked ``1..n`` within each group by ``order`` (ties broken by ``ranker``)."""
+    """Rows ranked ``1..n`` within each group by ``order``; ``ranker`` decides ties
+    (``row_number`` numbers them apart, ``rank`` and ``dense_rank`` let them share)."""
     window = Window.partitionBy(*group_cols).orderBy(*order)
     ranked = df.withColumn(rank_col, RANKERS[ranker]().over(window))
     kept = ranked.filter(F.col(rank_col) <= n)
