@@ -45,6 +45,8 @@ def top_n_per_group(
 
 def _null_safe_match(cols: list[str]) -> Column:
     """Null-safe equality of ``cols`` between the frames aliased ``l`` and ``r``."""
+    if not cols:
+        return F.lit(True)
     return F.expr(" AND ".join(f"l.`{c}` <=> r.`{c}`" for c in cols))
 
 
@@ -79,6 +81,8 @@ def number_within_groups(
     counts = sorted_rows.groupBy("_part", *group_cols).agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n")
     )
+    # With no group columns this window has one partition, but its input has only one row
+    # per range partition.
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -236,3 +236,10 @@ def test_group_quantiles_match_numpy_with_null_groups(spark):
     for (c, y), values in groups.items():
         for p in (0.5, 0.9):
             assert got[(c, y, p)] == pytest.approx(float(np.quantile(values, p)))
+
+
+def test_number_without_groups_is_a_global_row_number(spark):
+    df = spark.createDataFrame([(i % 7, i) for i in range(500)], "a int, b int")
+    numbered = number_within_groups(df, [], [F.col("a").desc(), F.col("b").asc()], "rn", num_partitions=5)
+    got = [(r.a, r.b) for r in numbered.orderBy("rn").collect()]
+    assert got == sorted(((a, b) for a, b in ((i % 7, i) for i in range(500))), key=lambda x: (-x[0], x[1]))
