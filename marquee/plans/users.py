@@ -15,10 +15,17 @@ from pyspark.sql import functions as F
 from marquee.functions import email_problem, strip_ws
 from marquee.operators.history import classify_changes, version_periods
 from marquee.operators.latest import latest_per_key
-from marquee.session import new_run_dir
+from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.files import write_text
 from marquee.sinks.tables import commit_table, read_versioned, replace_table
-from marquee.sources.api_pages import rejected_pages, user_records, with_rejection_reason
+from marquee.sources.api_pages import (
+    parse_pages,
+    records_of,
+    rejected_pages,
+    rejections_of,
+    user_records,
+    with_rejection_reason,
+)
 from marquee.sources.tables import read_table
 
 # The logical date a load is stamped with when the caller names none. A fixed default keeps a
@@ -135,6 +142,17 @@ def loaded_users(pages: DataFrame, run_date: dt.date) -> DataFrame:
     )
 
 
+def _parse_once(pages: DataFrame, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """Loaded rows and rejected pages from one read and parse of the responses (the parsed
+    records, much smaller than the bodies, are checkpointed for the two writes)."""
+    ensure_checkpoint_dir(pages.sparkSession)
+    parsed = parse_pages(pages).checkpoint(eager=True)
+    rows = records_of(parsed).select(
+        "id", *USER_ATTRIBUTES, F.lit(run_date).cast("date").alias("import_date")
+    )
+    return rows, rejections_of(parsed)
+
+
 def user_api_load(
     spark: SparkSession,
     tables_dir: str,
@@ -145,9 +163,9 @@ def user_api_load(
     in ``api_page_rejects``. Returns the loaded table as read back."""
     warehouse = warehouse or new_run_dir(spark, "warehouse")
     day = resolve_run_date(spark, run_date)
-    pages = _pages(spark, tables_dir)
-    replace_table(rejected_pages(pages), f"{warehouse}/api_page_rejects")
-    replace_table(loaded_users(pages, day), f"{warehouse}/api_users")
+    rows, rejected = _parse_once(_pages(spark, tables_dir), day)
+    replace_table(rejected, f"{warehouse}/api_page_rejects")
+    replace_table(rows, f"{warehouse}/api_users")
     return spark.read.parquet(f"{warehouse}/api_users")
 
 
@@ -167,9 +185,9 @@ def user_api_load_atomic(
     then, and a failure leaves it current."""
     warehouse = warehouse or new_run_dir(spark, "warehouse")
     day = resolve_run_date(spark, run_date)
-    pages = _pages(spark, tables_dir)
-    replace_table(rejected_pages(pages), f"{warehouse}/api_page_rejects")
-    commit_table(loaded_users(pages, day), f"{warehouse}/api_users")
+    rows, rejected = _parse_once(_pages(spark, tables_dir), day)
+    replace_table(rejected, f"{warehouse}/api_page_rejects")
+    commit_table(rows, f"{warehouse}/api_users")
     return read_versioned(spark, f"{warehouse}/api_users")
 
 
@@ -192,9 +210,9 @@ def load_users_from_api(
     day = resolve_run_date(spark, run_date)
     raw = f"{warehouse}/api_pages_raw"
     replace_table(fetch_pages(page_urls(spark, url_template, pages)), raw)
-    responses = spark.read.parquet(raw)
-    replace_table(rejected_pages(responses), f"{warehouse}/api_page_rejects")
-    commit_table(loaded_users(responses, day), f"{warehouse}/api_users")
+    rows, rejected = _parse_once(spark.read.parquet(raw), day)
+    replace_table(rejected, f"{warehouse}/api_page_rejects")
+    commit_table(rows, f"{warehouse}/api_users")
     return read_versioned(spark, f"{warehouse}/api_users")
 
 

@@ -76,3 +76,34 @@ def user_records(pages: DataFrame) -> DataFrame:
         F.posexplode(parse_user_array(F.col("body"))).alias("pos", "u"),
     )
     return exploded.select("page_id", "pos", "fetched_at", *user_fields(F.col("u")))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """One pass over the responses giving both outcomes: a row per user object of each
+    accepted page, and a row (with null ``pos``) per rejected page or empty array.
+
+    Columns: page_id, url, status, fetched_at, reason (null when accepted), pos, id, name,
+    username, email, city. Split it with :func:`records_of` and :func:`rejections_of`;
+    materialize it first when both are needed, so the bodies are read and parsed once.
+    """
+    reason = rejection_reason(F.col("status"), F.col("body"))
+    users = F.when(reason.isNull(), parse_user_array(F.col("body")))
+    exploded = pages.select(
+        "page_id", "url", "status", "fetched_at", reason.alias("reason"),
+        F.posexplode_outer(users).alias("pos", "u"),
+    )
+    return exploded.select(
+        "page_id", "url", "status", "fetched_at", "reason", "pos", *user_fields(F.col("u"))
+    )
+
+
+def records_of(parsed: DataFrame) -> DataFrame:
+    """The user records of :func:`parse_pages` output (as :func:`user_records`)."""
+    return parsed.filter(F.col("reason").isNull() & F.col("pos").isNotNull()).select(
+        "page_id", "pos", "fetched_at", "id", "name", "username", "email", "city"
+    )
+
+
+def rejections_of(parsed: DataFrame) -> DataFrame:
+    """The rejected pages of :func:`parse_pages` output (as :func:`rejected_pages`)."""
+    return parsed.filter(F.col("reason").isNotNull()).select("page_id", "url", "status", "reason")

@@ -293,3 +293,22 @@ def test_catalog_merge_matches_a_direct_merge(spark, sf01, scratch):
         for r in catalog_merge_landed_exports(spark, sf01, scratch).collect()
     }
     assert got == {k: (v[0][0], v[1]) for k, v in best.items()}
+
+
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_one_pass_page_parse_equals_the_separate_ones(spark, request, tables):
+    from marquee.sources.api_pages import (
+        parse_pages,
+        records_of,
+        rejected_pages,
+        rejections_of,
+        user_records,
+    )
+
+    pages = spark.read.parquet(os.path.join(request.getfixturevalue(tables), "user_api_pages.parquet"))
+    parsed = parse_pages(pages)
+    assert records_of(parsed).exceptAll(user_records(pages)).count() == 0
+    assert user_records(pages).exceptAll(records_of(parsed)).count() == 0
+    assert sorted(map(tuple, rejections_of(parsed).collect()), key=repr) == sorted(
+        map(tuple, rejected_pages(pages).collect()), key=repr
+    )
