@@ -135,13 +135,6 @@ FROM p GROUP BY fetch_day
 """
 
 
-def loaded_users(pages: DataFrame, run_date: dt.date) -> DataFrame:
-    """The rows a load writes: one per user object, stamped with ``run_date``."""
-    return user_records(pages).select(
-        "id", *USER_ATTRIBUTES, F.lit(run_date).cast("date").alias("import_date")
-    )
-
-
 def _parse_once(pages: DataFrame, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
     """Loaded rows and rejected pages from one read and parse of the responses (the parsed
     records, much smaller than the bodies, are checkpointed for the two writes)."""
