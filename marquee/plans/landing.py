@@ -19,10 +19,9 @@ from marquee.sinks.files import copy_objects
 from marquee.sinks.tables import commit_table, read_versioned, replace_table
 from marquee.sources.landing import (
     csv_exports,
-    landed_page_users,
     parse_csv_exports,
+    parse_page_files,
     quarantined_exports,
-    rejected_page_files,
     typed_export_rows,
 )
 from marquee.sources.tables import MOVIE_COLUMNS, read_table
@@ -138,9 +137,17 @@ def landing_json_pages_ingest(
     """User rows of the API pages saved in the landing folder; files that are not a JSON
     array go to a quarantine table."""
     warehouse = warehouse or new_run_dir(spark, "warehouse")
-    files = _files(spark, tables_dir, ["path", "content"])
-    replace_table(rejected_page_files(files), f"{warehouse}/landed_pages_quarantine")
-    replace_table(landed_page_users(files), f"{warehouse}/landed_users")
+    ensure_checkpoint_dir(spark)
+    # Read and parse the files once; the parsed rows serve both writes.
+    parsed = parse_page_files(_files(spark, tables_dir, ["path", "content"])).checkpoint(eager=True)
+    rejected = parsed.filter(~F.col("accepted")).select(
+        "source_path", F.lit("not_a_json_array").alias("reason")
+    )
+    users = parsed.filter(F.col("accepted") & F.col("pos").isNotNull()).select(
+        "source_path", "id", "name", "username", "email", "city"
+    )
+    replace_table(rejected, f"{warehouse}/landed_pages_quarantine")
+    replace_table(users, f"{warehouse}/landed_users")
     return spark.read.parquet(f"{warehouse}/landed_users")
 
 

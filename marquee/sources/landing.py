@@ -170,6 +170,22 @@ def landed_page_users(files: DataFrame) -> DataFrame:
     return users.select("source_path", *user_fields(F.col("u")))
 
 
+def parse_page_files(files: DataFrame) -> DataFrame:
+    """One pass over the saved page files: a row per user object of each file that is a JSON
+    array, and a row with ``accepted`` false (and null ``pos``) per file that is not.
+
+    Columns: source_path, accepted, pos, id, name, username, email, city.
+    """
+    text = F.col("content").cast("string")
+    accepted = F.coalesce(is_json_array(text), F.lit(False))
+    exploded = json_page_files(files).select(
+        F.col("path").alias("source_path"),
+        accepted.alias("accepted"),
+        F.posexplode_outer(F.when(accepted, parse_user_array(text))).alias("pos", "u"),
+    )
+    return exploded.select("source_path", "accepted", "pos", *user_fields(F.col("u")))
+
+
 def rejected_page_files(files: DataFrame) -> DataFrame:
     """Saved page files that are not one JSON array: source_path, reason."""
     text = F.col("content").cast("string")
