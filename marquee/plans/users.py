@@ -496,14 +496,16 @@ GROUP BY 1
 def star_join_imports_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Import facts joined to each user's current dimension row, counted per city.
 
-    Facts are first counted per user (a partial aggregation, so the few users holding many
-    facts are not a hot join key); the join then pairs one row per user on each side.
+    Facts and the current dimension row are both per user, so one aggregation by user id
+    gives each user's fact count and current city (a partial aggregation: the few users
+    holding many facts never gather in one task), and a second one sums them per city. The
+    fact-to-dimension join is thereby done inside the first aggregation.
     """
-    api_users = _api_users(spark, tables_dir)
-    facts_per_user = api_users.groupBy("id").agg(F.count(F.lit(1)).alias("n_facts"))
-    current = current_user_rows(api_users).select("id", "city")
-    joined = facts_per_user.join(current, "id")
-    return joined.groupBy("city").agg(
+    per_user = _api_users(spark, tables_dir).groupBy("id").agg(
+        F.count(F.lit(1)).alias("n_facts"),
+        F.max(F.struct("import_date", "city")).alias("_current"),
+    )
+    return per_user.groupBy(F.col("_current.city").alias("city")).agg(
         F.sum("n_facts").cast("bigint").alias("n_imports"), F.count(F.lit(1)).alias("n_users")
     )
 

@@ -48,10 +48,10 @@ def test_top_salaries_limit_each_department(spark, sf01):
     assert "WindowGroupLimit" in plan and "dense_rank" in plan
 
 
-def test_facts_are_counted_per_user_before_the_join(spark, sf01):
+def test_facts_and_current_rows_come_from_one_aggregation(spark, sf01):
     plan = plan_text(users.star_join_imports_by_city(spark, sf01))
-    join_at = plan.index("Join")
-    assert "partial_count" in plan[join_at:]
+    assert "Join" not in plan
+    assert plan.count("FileScan parquet") == 1
 
 
 def test_first_rows_query_is_a_top_k(spark, sf01, scratch):
