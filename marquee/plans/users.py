@@ -481,9 +481,14 @@ def _city_key(city: str) -> F.Column:
 
 
 def users_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Users per city of their most recent load; city compared trimmed and lower-cased."""
-    current = current_user_rows(_api_users(spark, tables_dir))
-    return current.groupBy(_city_key("city").alias("city")).agg(F.count(F.lit(1)).alias("n_users"))
+    """Users per city of their most recent load; city compared trimmed and lower-cased.
+    Each user's current city comes from one partial aggregation by user id."""
+    current = _api_users(spark, tables_dir).groupBy("id").agg(
+        F.max(F.struct("import_date", "city")).alias("_current")
+    )
+    return current.groupBy(_city_key("_current.city").alias("city")).agg(
+        F.count(F.lit(1)).alias("n_users")
+    )
 
 
 USERS_PER_CITY_SQL = """
