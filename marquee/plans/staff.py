@@ -238,18 +238,20 @@ def dedup_person_by_email(person: DataFrame) -> DataFrame:
     """Keep, per normalized e-mail, only the row with the smallest id; null e-mails all stay.
 
     The smallest id per address comes from a partial aggregation (a popular address is a hot
-    key only inside each task's buffer); rows are then kept by a semi join on the unique id.
+    key only inside each task's buffer); rows are then kept by a join on the unique id, which
+    has no hot key.
     """
     keyed = person.withColumn("_email_key", normalize_email("email"))
     keepers = (
         keyed.filter(F.col("_email_key").isNotNull())
         .groupBy("_email_key")
         .agg(F.min("id").alias("id"))
-        .select("id")
+        .select("id", F.lit(True).alias("_keep"))
     )
-    with_email = keyed.filter(F.col("_email_key").isNotNull()).join(keepers, "id", "left_semi")
-    without_email = keyed.filter(F.col("_email_key").isNull())
-    return with_email.unionByName(without_email).select("id", "email", "first_name", "last_name")
+    kept = keyed.join(keepers, "id", "left").filter(
+        F.col("_keep").isNotNull() | F.col("_email_key").isNull()
+    )
+    return kept.select("id", "email", "first_name", "last_name")
 
 
 def person_dedup_keep_lowest_id(
