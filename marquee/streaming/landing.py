@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 
 from marquee.sources.landing import parse_csv_exports, quarantined_exports, typed_export_rows
@@ -34,20 +35,15 @@ def _relative_path(path_col: str, root: str):
     return F.regexp_replace(F.col(path_col), "^.*?" + re.escape(bare) + "/", "")
 
 
-def run_landing_ingest(
+def landing_ingest_writer(
     spark: SparkSession,
     landing_root: str,
     checkpoint_dir: str,
     warehouse: str,
     files_per_batch: int | None = None,
-) -> DataFrame:
-    """Ingest every ``.csv`` export under ``landing_root`` once; returns the bronze rows.
-
-    ``source_path`` is the file's path relative to ``landing_root``.
-    """
-    if not path_exists(spark, landing_root):
-        # Nothing has landed yet, not even the folder.
-        return spark.createDataFrame([], typed_export_rows_schema())
+) -> DataStreamWriter:
+    """The landing ingest as an unstarted stream writer over an existing ``landing_root``;
+    pick a trigger and start it (see :func:`run_landing_ingest`)."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -74,12 +70,27 @@ def run_landing_ingest(
         finally:
             parsed.unpersist()
 
-    query = (
-        files.writeStream.foreachBatch(ingest)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    return files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint_dir)
+
+
+def run_landing_ingest(
+    spark: SparkSession,
+    landing_root: str,
+    checkpoint_dir: str,
+    warehouse: str,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Ingest every ``.csv`` export under ``landing_root`` once; returns the bronze rows.
+
+    ``source_path`` is the file's path relative to ``landing_root``. Processes what has
+    landed, stops, and returns every row ingested so far.
+    """
+    if not path_exists(spark, landing_root):
+        # Nothing has landed yet, not even the folder.
+        return spark.createDataFrame([], typed_export_rows_schema())
+    query = landing_ingest_writer(spark, landing_root, checkpoint_dir, warehouse, files_per_batch).trigger(
+        availableNow=True
+    ).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

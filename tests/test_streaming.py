@@ -115,3 +115,22 @@ def test_landing_ingest_before_the_folder_exists(spark, scratch):
     rows = run_landing_ingest(spark, os.path.join(scratch, "missing"), os.path.join(scratch, "ckpt"),
                               os.path.join(scratch, "wh"))
     assert rows.count() == 0
+
+
+def test_writer_runs_as_a_continuous_query(spark, scratch):
+    from marquee.sinks.upserts import read_current
+    from marquee.streaming.movies import CATALOG_COLUMNS, catalog_upsert_writer
+
+    source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
+    _land(spark, [_movie("a", 2019, 1, "first")], source)
+    query = catalog_upsert_writer(spark, source, f"{work}/ckpt", f"{work}/catalog").trigger(
+        processingTime="1 second"
+    ).start()
+    try:
+        query.processAllAvailable()
+        _land(spark, [_movie("a", 2019, 9, "second")], source)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    current = read_current(spark, f"{work}/catalog", ["title_id"], ["updated_at"], CATALOG_COLUMNS[1:])
+    assert [(r.title_id, r.title) for r in current.collect()] == [("a", "second")]
