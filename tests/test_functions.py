@@ -115,3 +115,19 @@ def test_expressions_run_under_either_ansi_setting(spark):
             assert [tuple(r) for r in got] == [(None, None), (None, None)]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_split_list_matches_a_python_split_on_random_text(spark):
+    import random
+
+    rng = random.Random(8)
+    alphabet = list("ab ,\t,Xé") + ["Drama", "drama", " Action "]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(300)]
+    got = values(spark, [(t,) for t in texts], "g string", split_list("g"))
+    for text, parts in zip(texts, got):
+        expected = []
+        for part in text.split(","):
+            part = part.strip(" \t\n\r\f\v")
+            if part and part not in expected:
+                expected.append(part)
+        assert parts == expected, text
