@@ -131,3 +131,23 @@ def test_split_list_matches_a_python_split_on_random_text(spark):
             if part and part not in expected:
                 expected.append(part)
         assert parts == expected, text
+
+
+def test_decimal_text_matches_python_on_random_text(spark):
+    import math
+    import random
+    import re
+
+    from marquee.functions import decimal_text
+
+    rng = random.Random(12)
+    alphabet = list("0123456789..eE+- ,d") + ["NaN", "inf", "unknown"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(400)]
+    number = re.compile(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    got = values(spark, [(t,) for t in texts], "t string", decimal_text("t"))
+    for text, value in zip(texts, got):
+        stripped = text.strip(" \t\n\r\f\v")
+        expected = float(stripped) if number.match(stripped) else None
+        if expected is not None and not math.isfinite(expected):
+            expected = None
+        assert value == expected, text
