@@ -151,3 +151,22 @@ def test_decimal_text_matches_python_on_random_text(spark):
         if expected is not None and not math.isfinite(expected):
             expected = None
         assert value == expected, text
+
+
+def test_email_and_extension_rules_match_python_on_random_text(spark):
+    import random
+    import re
+
+    rng = random.Random(5)
+    # Addresses and file names made up for the test.
+    alphabet = list("ab@. _x/") + [" ", "\t", "@example.com", ".csv", "landing/"]
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8))) for _ in range(400)]
+    problems = values(spark, [(t,) for t in texts], "t string", email_problem("t"))
+    extensions = values(spark, [(t,) for t in texts], "t string", file_extension("t"))
+    valid = re.compile(r"^[^@\s]+@[^@\s]+\.[^@\s]+$")
+    for text, problem, extension in zip(texts, problems, extensions):
+        stripped = text.strip(" \t\n\r\f\v")
+        assert problem == (None if valid.match(stripped) else "malformed"), text
+        name = text.rsplit("/", 1)[-1]
+        stem = name[1:] if name.startswith(".") else name
+        assert extension == (stem.rsplit(".", 1)[-1].lower() if "." in stem else ""), text
