@@ -58,3 +58,10 @@ def test_first_rows_query_is_a_top_k(spark, sf01, scratch):
     spark.read.parquet(f"{sf01}/employees.parquet").createOrReplaceTempView("warehouse_employees")
     df = spark.sql(staff.FIRST_EMPLOYEES_QUERY.format(table="warehouse_employees", n=100))
     assert "TakeOrderedAndProject" in plan_text(df)
+
+
+def test_exact_dedup_shuffles_keys_and_a_hash_only(spark, sf01):
+    plan = plan_text(profiling.movies_exact_dedup(spark, sf01))
+    shuffle_side = [line for line in plan.splitlines() if "Exchange" in line or "HashAggregate" in line]
+    assert shuffle_side and all("description" not in line and "actors" not in line for line in shuffle_side)
+    assert "SortAggregate" not in plan
