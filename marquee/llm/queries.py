@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import extraction, licenses, near_dedup, quality, token_counts, warc
+from marquee.llm import extraction, licenses, maxent, near_dedup, quality, token_counts, warc
 from marquee.session import new_run_dir
 
 
@@ -66,3 +66,9 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     counts = token_counts.token_counts(_table(spark, tables_dir, "documents"), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to a language model of six sevenths of all documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return maxent.score_texts(_table(spark, tables_dir, "documents"), held_out)
