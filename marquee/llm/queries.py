@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import extraction, licenses, maxent, near_dedup, quality, token_counts, warc
+from marquee.llm import decontamination, extraction, language, licenses, maxent, mixing, near_dedup, quality, token_counts, warc
 from marquee.session import new_run_dir
 
 
@@ -72,3 +72,23 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is to a language model of six sevenths of all documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return maxent.score_texts(_table(spark, tables_dir, "documents"), held_out)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, and whether it is clearly in one."""
+    return language.of_documents(_table(spark, tables_dir, "documents")).withColumn("kept", language.kept())
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from text, markup and address."""
+    return language.of_pages(_table(spark, tables_dir, "pages"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a copy of a benchmark item, and where."""
+    return decontamination.benchmark_passages(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def corpus_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is to enter a corpus of more even sources, languages and topics."""
+    return mixing.mixed(_table(spark, tables_dir, "documents")).drop("row")
