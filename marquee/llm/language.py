@@ -22,6 +22,8 @@ from marquee.llm.storage import saved
 from marquee.llm.words import slices, text_bytes
 
 BUCKETS = 1 << 12
+#: Text handled at once: every byte takes some 50 bytes of memory meanwhile.
+SLICE_BYTES = 1 << 20
 #: A language needs this share of all letter triples to get a model; at most ``LANGUAGES`` do.
 LEAST_SHARE = 0.001
 LANGUAGES = 200
@@ -61,7 +63,7 @@ def language_models(texts: DataFrame) -> tuple[list[str], np.ndarray]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS, dtype=np.int64))
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             bucket, text = letter_triples(batch.column("text"))
             names, which = np.unique(np.array(batch.column("declared").to_pylist(), dtype=str), return_inverse=True)
             table = np.bincount(which[text] * BUCKETS + bucket, minlength=len(names) * BUCKETS).reshape(-1, BUCKETS)
@@ -87,7 +89,7 @@ def _with_text_evidence(texts: DataFrame, model: np.ndarray) -> DataFrame:
     others = [c for c in texts.columns if c != "text"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             bucket, text = letter_triples(batch.column("text"))
             n = np.bincount(text, minlength=batch.num_rows)
             worth = np.minimum(n / OVERLAP, ENOUGH) / np.maximum(n, 1)

@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 from marquee.llm.words import EXACT_CODES, slices, span_hashes, text_bytes
 
 CHUNK = 512
+#: Text handled at once: every byte takes some 50 bytes of memory meanwhile.
+SLICE_BYTES = 2 << 20
 #: Distinct pieces whose counts a task remembers.
 REMEMBERED = 2_000_000
 
@@ -303,7 +305,7 @@ def token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     tokenizer = os.path.expanduser(tokenizer)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             _, offsets = text_bytes(batch.column("text"))
             columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(_counter(tokenizer).count(batch.column("text")))]
             yield pa.record_batch(columns, names=["doc_id", "n_bytes", "n_tokens"])

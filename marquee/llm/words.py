@@ -147,15 +147,15 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(joined[first]), first
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most about ``SLICE_BYTES`` of text, or one longer row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most about ``size`` bytes of text, or one longer row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_bytes(batch.column(column))
         low = 0
         while low < batch.num_rows:
-            high = int(np.searchsorted(offsets, offsets[low] + SLICE_BYTES, side="right")) - 1
+            high = int(np.searchsorted(offsets, offsets[low] + size, side="right")) - 1
             high = min(max(high, low + 1), batch.num_rows)
             yield batch.slice(low, high - low)
             low = high
