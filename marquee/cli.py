@@ -1,6 +1,7 @@
 """Run one job as a submitted application.
 
-    spark-submit --py-files marquee.zip -m marquee.cli longest-movie-per-year \\
+    zip -r marquee.zip marquee
+    spark-submit --py-files marquee.zip marquee/cli.py longest-movie-per-year \\
         --export s3a://data-lake/exports/movies/ --output s3a://data-lake/processed/longest/
 
     python -m marquee.cli run genre_counts --tables /data/raw --output /data/reports/genres

@@ -88,8 +88,9 @@ def numeric_summary(df: DataFrame, columns: list[str]) -> DataFrame:
         F.min("v").alias("min"),
         F.max("v").alias("max"),
     )
+    # One row per column, so it fits every task.
     spread = (
-        ranked.join(moments.select("column_name", F.col("mean").alias("_mean")), "column_name")
+        ranked.join(F.broadcast(moments.select("column_name", F.col("mean").alias("_mean"))), "column_name")
         .groupBy("column_name")
         .agg(F.sum(F.col("n") * (F.col("v") - F.col("_mean")) ** 2).alias("_ss"))
     )

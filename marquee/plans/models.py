@@ -162,10 +162,10 @@ def genre_from_description(
     """
     ensure_checkpoint_dir(spark)
     movies = read_table(spark, tables_dir, "movies")
-    examples = genre_examples(movies)
+    examples = genre_examples(movies).checkpoint(eager=True)
     text = Pipeline(
         stages=[
-            RegexTokenizer(inputCol="description", outputCol="tokens", pattern=r"\W+", minTokenLength=2),
+            RegexTokenizer(inputCol="description", outputCol="tokens", pattern=r"(?U)\W+", minTokenLength=2),
             StopWordsRemover(inputCol="tokens", outputCol="words"),
             HashingTF(inputCol="words", outputCol="tf", numFeatures=1 << 16),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),

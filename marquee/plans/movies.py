@@ -104,7 +104,7 @@ def longest_movie_per_year_from_export(
     (``s3a://bucket/exports/``), read with a header and the declared schema (no inference
     pass). Store endpoint and keys come from the session's ``spark.hadoop.fs.s3a.*``
     settings. A failed read or write raises."""
-    movies = read_movie_export(spark, export_path, fmt).select("year", "title", "title_id", "duration")
+    movies = read_movie_export(spark, export_path, fmt, columns=["year", "title", "title_id", "duration"])
     return _write_longest(spark, movies, output, "longest_movie_per_year")
 
 
@@ -363,10 +363,17 @@ def movie_sample_by_year(
     spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """A reproducible Bernoulli sample: each row kept with probability ``fraction``, so every
-    year is sampled independently at the same rate. The same seed and input give the same
-    sample."""
+    year is sampled independently at the same rate. The same seed and rows give the same
+    sample, however they are stored: a hash of the row and of its number among equal rows
+    decides."""
     movies = _movies(spark, tables_dir, ["title_id", "year", "updated_at"])
-    return movies.filter(F.rand(seed) < fraction)
+    equal = Window.partitionBy("title_id", "updated_at").orderBy("year")
+    drawn = F.xxhash64(F.lit(seed), "title_id", "updated_at", F.row_number().over(equal))
+    return (
+        movies.withColumn("drawn", drawn.bitwiseAND(F.lit(2**53 - 1)) / float(2**53))
+        .filter(F.col("drawn") < fraction)
+        .drop("drawn")
+    )
 
 
 def hourly_export_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -610,7 +617,7 @@ FROM parts GROUP BY director
 
 def budget_by_currency_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per currency and release year of the latest versions: titles with a stated budget,
-    total and exact median amount (from ranked value counts, so no group is held by one
+    total (null beyond a BIGINT) and exact median amount (from ranked value counts, so no group is held by one
     task). Currencies are never converted."""
     movies = _movies(spark, tables_dir, ["title_id", "year", "budget", "updated_at"])
     latest = latest_movie_versions(movies, ["title_id", "year", "budget"])
@@ -622,7 +629,9 @@ def budget_by_currency_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     ranked = rank_values(stated, ["currency", "year"], "amount")
     stats = ranked.groupBy("currency", "year").agg(
         F.sum("n").alias("n_titles"),
-        F.sum(F.col("v") * F.col("n")).alias("total_amount"),
+        F.sum(F.col("v").cast("decimal(19,0)") * F.col("n").cast("decimal(19,0)"))
+        .try_cast("bigint")
+        .alias("total_amount"),
     )
     medians = quantiles_from_ranked(ranked, ["currency", "year"], [0.5])
     return _with_median(stats, medians, ["currency", "year"], "median_amount")
@@ -656,7 +665,7 @@ def company_box_office(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_titles"),
             F.count("gross").alias("n_with_gross"),
-            F.sum("gross").alias("total_gross"),
+            F.sum(F.col("gross").cast("decimal(19,0)")).try_cast("bigint").alias("total_gross"),
             F.avg("v").alias("mean_vote"),
         )
     )

@@ -30,15 +30,19 @@ RECOMMENDED_CONF = {
 def build_session(
     master: str = "local[*]",
     app_name: str = "marquee",
-    shuffle_partitions: int = 8,
+    shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Return a session with :data:`RECOMMENDED_CONF`; on a cluster pass ``master=None``."""
+    """Return a session with :data:`RECOMMENDED_CONF`; on a cluster pass ``master=None``.
+
+    The number of shuffle partitions stays what the cluster or ``spark-submit`` sets, unless
+    ``shuffle_partitions`` is given."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -67,6 +71,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a per-application folder; its parent is the shared root.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise RuntimeError("spark.checkpoint.dir must name a folder that all executors share")
     local = tempfile.mkdtemp(prefix="marquee-")
     sc.setCheckpointDir(local)
     return local

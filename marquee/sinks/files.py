@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import pandas as pd
@@ -70,11 +71,38 @@ def _normalize_root(root: str) -> str:
     return root
 
 
-def _copier(dest_root: str):
+def store_options(settings: dict[str, str]) -> dict:
+    """Options of ``pyarrow.fs.S3FileSystem`` for the store that ``fs.s3a.*`` settings describe."""
+    endpoint = settings.get("fs.s3a.endpoint") or ""
+    secure = settings.get("fs.s3a.connection.ssl.enabled", "true") == "true"
+    options = {
+        "access_key": settings.get("fs.s3a.access.key"),
+        "secret_key": settings.get("fs.s3a.secret.key"),
+        "session_token": settings.get("fs.s3a.session.token"),
+        "region": settings.get("fs.s3a.endpoint.region"),
+        "endpoint_override": endpoint.split("://")[-1] or None,
+        "scheme": endpoint.split("://")[0] if "://" in endpoint else "https" if secure else "http",
+        "force_virtual_addressing": bool(endpoint) and settings.get("fs.s3a.path.style.access") != "true",
+    }
+    return {name: value for name, value in options.items() if value is not None}
+
+
+def _store_settings(spark: SparkSession) -> dict[str, str]:
+    conf = spark._jsc.hadoopConfiguration()
+    names = ("endpoint", "endpoint.region", "connection.ssl.enabled", "path.style.access", "access.key", "secret.key", "session.token")
+    found = {f"fs.s3a.{name}": conf.get(f"fs.s3a.{name}") for name in names}
+    return {name: value for name, value in found.items() if value}
+
+
+def _copier(dest_root: str, settings: dict[str, str]):
     def copy_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyarrow import fs as pafs
 
-        filesystem, base = pafs.FileSystem.from_uri(_normalize_root(dest_root))
+        root = _normalize_root(dest_root)
+        if root.startswith("s3://"):
+            filesystem, base = pafs.S3FileSystem(**store_options(settings)), root[len("s3://"):]
+        else:
+            filesystem, base = pafs.FileSystem.from_uri(root)
         for batch in batches:
             statuses = []
             for key, content in zip(batch["object_key"], batch["content"]):
@@ -87,6 +115,7 @@ def _copier(dest_root: str):
                         out.write(bytes(content) if content is not None else b"")
                     statuses.append("copied")
                 except Exception:
+                    logging.getLogger(__name__).exception("copy of %s failed", key)
                     statuses.append("failed")
             yield pd.DataFrame(
                 {
@@ -116,4 +145,4 @@ def copy_objects(files: DataFrame, dest_root: str, prefix: str = "raw_data/") ->
         F.coalesce(F.octet_length("content"), F.lit(0)).cast("bigint").alias("n_bytes"),
         F.sha2(F.coalesce(F.col("content"), F.lit(b"").cast("binary")), 256).alias("checksum"),
     )
-    return prepared.mapInPandas(_copier(dest_root), COPY_RESULT_SCHEMA)
+    return prepared.mapInPandas(_copier(dest_root, _store_settings(files.sparkSession)), COPY_RESULT_SCHEMA)

@@ -67,16 +67,23 @@ def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(f"{path.rstrip('/')}/_versions/{version}")
 
 
-def commit_table(df: DataFrame, path: str, tag: str | None = None) -> str:
+_ANY = object()
+
+
+def commit_table(df: DataFrame, path: str, tag: str | None = None, base: str | None | object = _ANY) -> str:
     """Write ``df`` as a new snapshot of the versioned table at ``path`` and commit it.
 
     The snapshot is written completely first (so ``df`` may read the current snapshot), then
-    its marker is created. Returns the version name.
+    its marker is created. With ``base``, the version that ``df`` was made from (None for an empty
+    table), a commit by someone else since then raises instead of being lost. Returns the
+    version name.
     """
     spark = df.sparkSession
     version = f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:12]}"
     root = path.rstrip("/")
     df.write.mode("errorifexists").parquet(f"{root}/_versions/{version}")
+    if base is not _ANY and current_version(spark, path) != base:
+        raise RuntimeError(f"{root} has a newer version than {base}")
     fs, marker = _fs(spark, f"{root}/_commits/{version}")
     if not fs.createNewFile(marker):
         raise RuntimeError(f"commit marker already exists: {root}/_commits/{version}")

@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 # The fields kept from each user object. ``id`` is read as text so that both a JSON number
 # and a digit string are accepted, then cast to BIGINT.
-USER_ARRAY_SCHEMA = (
-    "array<struct<id:string, name:string, username:string, email:string,"
-    " address:struct<city:string>>>"
-)
+USER_SCHEMA = "id string, name string, username string, email string, address struct<city:string>"
+
+
+def json_elements(body: Column) -> Column:
+    """The elements of a text that is one complete JSON array, each as text; else null.
+
+    Inside an object, nothing may follow the array, while a bare array could have a tail."""
+    wrapped = F.from_json(F.concat(F.lit('{"a":'), body, F.lit("}")), "a array<string>")
+    return F.when(F.json_array_length(body).isNotNull(), wrapped["a"])
 
 
 def is_json_array(body: Column) -> Column:
     """True when the text is one complete JSON array (``'[]'`` included)."""
-    return F.json_array_length(body).isNotNull()
+    return json_elements(body).isNotNull()
 
 
 def rejection_reason(status: Column, body: Column) -> Column:
@@ -47,7 +52,8 @@ def rejected_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_user_array(body: Column) -> Column:
-    return F.from_json(body, USER_ARRAY_SCHEMA)
+    """A struct per element of the array; its fields are null if the element is no object."""
+    return F.transform(json_elements(body), lambda element: F.from_json(element, USER_SCHEMA))
 
 
 def user_fields(element: Column) -> list[Column]:

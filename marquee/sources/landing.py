@@ -10,6 +10,7 @@ bad encoding. Typing of the parsed text happens afterwards in Spark.
 from __future__ import annotations
 
 import csv
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -78,7 +79,13 @@ def split_records(text: str) -> list[str]:
 
 
 def parse_fields(record: str) -> list[str]:
-    return next(csv.reader([record]), [])
+    """The fields of one record, of any length; none if it breaks the quoting rules, for example
+    by a carriage return outside quotes."""
+    csv.field_size_limit(sys.maxsize)
+    try:
+        return next(csv.reader([record]), [])
+    except csv.Error:
+        return []
 
 
 def parse_export(path: str, content: bytes | None) -> Iterator[dict]:

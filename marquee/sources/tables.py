@@ -85,23 +85,33 @@ def read_movie_export(
     fmt: str = "csv",
     multi_line: bool = True,
     null_value: str = "NA",
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Read a movie catalog export with its declared schema, so there is no inference pass.
+    """Read ``columns`` (default all) of a movie catalog export with their declared types, so
+    there is no inference pass.
+
+    Columns are found by their names in the header, in any order; others are ignored, and a
+    missing one raises. All files of a folder must have the same header.
 
     CSV is read with a header and RFC 4180 quoting (``escape='"'``). ``multi_line`` keeps
     quoted line breaks inside a field, at the price of reading each file in one task; turn it
     off for exports known to have none, so large files split. Empty fields and ``null_value``
     read as null. Any other format (``parquet``, ``orc``, ``json``) is read as is.
     """
+    columns = columns or MOVIE_COLUMNS
     if fmt != "csv":
-        return spark.read.format(fmt).load(path).select(*MOVIE_COLUMNS)
+        return spark.read.format(fmt).load(path).select(*columns)
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    header = reader.csv(path).columns
+    if missing := [c for c in columns if c not in header]:
+        raise ValueError(f"the export at {path} has no column {', '.join(missing)}")
+    known = {f.name: f for f in MOVIE_SCHEMA.fields}
     return (
-        spark.read.schema(MOVIE_SCHEMA)
-        .option("header", True)
-        .option("escape", '"')
-        .option("multiLine", multi_line)
+        reader.schema(StructType([known.get(c, StructField(c, StringType())) for c in header]))
+        .option("enforceSchema", False)
         .option("nullValue", null_value)
         .option("timestampFormat", "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS][XXX]")
         .option("mode", "FAILFAST")
         .csv(path)
+        .select(*columns)
     )

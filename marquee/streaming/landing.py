@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql import functions as F
 
+from marquee.streaming import ANY_AGE
 from marquee.sources.landing import parse_csv_exports, quarantined_exports, typed_export_rows
 from marquee.session import path_exists
 from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA
@@ -48,6 +49,7 @@ def landing_ingest_writer(
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", True)
+        .option("maxFileAge", ANY_AGE)
         .option("pathGlobFilter", "*.csv")
     )
     if files_per_batch:

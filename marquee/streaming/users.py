@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from marquee.streaming import ANY_AGE
 from marquee.sinks.upserts import append_winners, compact, read_current
 from marquee.sources.api_pages import rejected_pages, user_records
 from marquee.sources.tables import USER_API_PAGE_SCHEMA
@@ -27,7 +28,7 @@ def users_latest_writer(
 ) -> DataStreamWriter:
     """The latest-profile upsert as an unstarted stream writer; pick a trigger and start it
     (see :func:`run_users_latest` for what each micro-batch does)."""
-    reader = spark.readStream.schema(USER_API_PAGE_SCHEMA)
+    reader = spark.readStream.schema(USER_API_PAGE_SCHEMA).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     pages = reader.parquet(source_dir)
