@@ -16,7 +16,7 @@ from marquee.operators.latest import latest_per_key
 from marquee.plans.profiling import field_rule_checks
 from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.files import copy_objects
-from marquee.sinks.tables import commit_table, read_versioned, replace_table
+from marquee.sinks.tables import commit_table, current_version, read_versioned, replace_table
 from marquee.sources.landing import (
     csv_exports,
     parse_csv_exports,
@@ -198,6 +198,7 @@ def catalog_merge_landed_exports(
     """
     warehouse = warehouse or new_run_dir(spark, "warehouse")
     target = f"{warehouse}/catalog"
+    base = current_version(spark, target)
     current = read_versioned(spark, target)
     if current is None:
         movies = read_table(spark, tables_dir, "movies", CATALOG_COLUMNS)
@@ -207,5 +208,5 @@ def catalog_merge_landed_exports(
     ensure_checkpoint_dir(spark)
     parsed = parse_csv_exports(_files(spark, tables_dir, ["path", "content"])).checkpoint(eager=True)
     replace_table(quarantined_exports(parsed), f"{warehouse}/catalog_merge_quarantine")
-    commit_table(merge_catalog(current, typed_export_rows(parsed)), target)
+    commit_table(merge_catalog(current, typed_export_rows(parsed)), target, base=base)
     return read_versioned(spark, target)

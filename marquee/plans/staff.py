@@ -15,7 +15,7 @@ from marquee.operators.hierarchy import chain_tops, subtree_sizes
 from marquee.operators.joins import lookup_join
 from marquee.operators.ranking import top_n_per_group
 from marquee.session import new_run_dir
-from marquee.sinks.tables import commit_table, read_versioned, replace_table
+from marquee.sinks.tables import commit_table, current_version, read_versioned, replace_table
 from marquee.sources.tables import read_table
 
 EMPLOYEE_COLUMNS = ["id", "name", "department_id", "manager_id", "salary", "hire_date", "email"]
@@ -262,10 +262,11 @@ def person_dedup_keep_lowest_id(
     smallest id. The table starts from ``tables_dir`` when the warehouse has none."""
     warehouse = warehouse or new_run_dir(spark, "warehouse")
     target = f"{warehouse}/person"
+    base = current_version(spark, target)
     current = read_versioned(spark, target)
     if current is None:
         current = _person(spark, tables_dir)
-    commit_table(dedup_person_by_email(current), target)
+    commit_table(dedup_person_by_email(current), target, base=base)
     return read_versioned(spark, target)
 
 

@@ -17,7 +17,7 @@ from marquee.operators.history import classify_changes, version_periods
 from marquee.operators.latest import latest_per_key
 from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.files import write_text
-from marquee.sinks.tables import commit_table, read_versioned, replace_table
+from marquee.sinks.tables import commit_table, current_version, read_versioned, replace_table
 from marquee.sources.api_pages import (
     parse_pages,
     records_of,
@@ -251,11 +251,12 @@ def api_users_merge(
     warehouse = warehouse or new_run_dir(spark, "warehouse")
     day = resolve_run_date(spark, run_date)
     target = f"{warehouse}/api_users"
+    base = current_version(spark, target)
     current = read_versioned(spark, target)
     if current is None:
         current = _api_users(spark, tables_dir)
     merged = merge_latest_users(current, latest_user_state(_pages(spark, tables_dir)), day)
-    commit_table(merged, target)
+    commit_table(merged, target, base=base)
     return read_versioned(spark, target)
 
 
