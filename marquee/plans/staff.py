@@ -152,7 +152,9 @@ def top_salaries_per_department(
     )
     # Salaries are ranked once each, so many employees with the same one don't meet in a task.
     salaries = paid.select("department_id", "salary").distinct()
-    top = top_n_per_group(salaries, ["department_id"], [F.col("salary").desc()], n, rank_col="salary_rank")
+    top = top_n_per_group(
+        salaries, ["department_id"], [F.col("salary").desc()], n, rank_col="salary_rank", ranker="dense_rank"
+    )
     ranked = paid.join(top, ["department_id", "salary"])
     names = _departments(spark, tables_dir).select(
         F.col("id").alias("department_id"), F.col("name").alias("department_name")
