@@ -4,12 +4,10 @@
   of steps to it by *pointer jumping*: each round every unfinished node jumps to its
   pointer's pointer and adds its pointer's distance, so chains of any length finish in about
   log2(depth) rounds of one join each. Nothing depends on a fixed number of steps.
-* :func:`subtree_sizes` counts every node's direct and transitive children. Shallow forests
-  are summed bottom-up, one small round per level of depth. Deep ones (more levels than
-  ``max_level_rounds``) walk an Euler tour of each tree instead: every edge becomes a down
-  and an up step, the steps are ranked by pointer jumping along the tour (about
-  log2(2 * nodes) rounds, each a join whose keys are all distinct), and a subtree's size is
-  half the distance between its down and its up step.
+* :func:`subtree_sizes` counts every node's direct and transitive children by the same jumps:
+  after round k a node knows its descendants less than 2**k levels down, and gets those of the
+  next 2**k levels from the nodes that point at it. Each round is a partial aggregation by
+  pointer and a join on the unique node id, again about log2(depth) of them.
 
 Rounds are driven from the Python driver, but no row passes through it: each round is one
 distributed job, and its result is cut from the lineage with a reliable checkpoint. A hot
@@ -73,155 +71,51 @@ def chain_tops(
     )
 
 
-def _valid_edges(edges: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """(id, parent) pairs whose parent is a node."""
-    known = edges.select(F.col("id").alias("known_id")).distinct()
-    valid = lookup_join(
-        edges, known, "parent", "known_id", hot_key_rows=hot_key_rows, many_rows=edges.count()
-    )
-    return valid.select("id", "parent")
-
-
 def subtree_sizes(
     nodes: DataFrame,
     id_col: str = "id",
     parent_col: str = "parent",
-    max_level_rounds: int = 64,
+    hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """id, n_direct, n_total: children, and all descendants at any depth, of every node.
 
-    A node whose parent is not a node counts for no one.
+    A node whose parent is not a node counts for no one. The forest must be acyclic.
     """
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    tops = chain_tops(nodes, id_col, parent_col)
-    edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
-    max_depth = tops.agg(F.max("depth")).first()[0] or 0
-    if max_depth > max_level_rounds:
-        return _subtree_sizes_by_tour(edges)
-    return _subtree_sizes_by_level(edges, tops)
-
-
-def _subtree_sizes_by_level(edges: DataFrame, tops: DataFrame) -> DataFrame:
-    # Only nodes below some other node contribute; their depth says when they are final.
-    placed = (
-        tops.filter(F.col("depth") > 0)
-        .join(edges, "id")
-        .select("id", "parent", "depth")
-        .checkpoint(eager=True)
-    )
-    max_depth = placed.agg(F.max("depth")).first()[0] or 0
-    direct = placed.groupBy(F.col("parent").alias("id")).agg(F.count(F.lit(1)).alias("n_direct"))
+    ensure_checkpoint_dir(nodes.sparkSession)
+    # ptr: the ancestor 2**k levels up, null above the top; size: the node and its descendants
+    # less than 2**k levels down.
+    state = nodes.select(
+        F.col(id_col).alias("id"),
+        F.col(parent_col).alias("ptr"),
+        F.lit(1).cast("bigint").alias("size"),
+        F.lit(None).cast("bigint").alias("n_direct"),
+    ).checkpoint(eager=True)
 
-    totals = None  # id, n_total for the nodes of the level being finished
-    finished = []
-    for level in range(max_depth, 0, -1):
-        at_level = placed.filter(F.col("depth") == level)
-        if totals is not None:
-            at_level = at_level.join(totals, "id", "left")
-        else:
-            at_level = at_level.withColumn("n_total", F.lit(0).cast("bigint"))
-        weights = at_level.select(
-            "parent", (F.lit(1) + F.coalesce(F.col("n_total"), F.lit(0))).alias("w")
+    while (n_active := state.filter(F.col("ptr").isNotNull()).count()) > 0:
+        active = state.filter(F.col("ptr").isNotNull())
+        gained = active.groupBy(F.col("ptr").alias("id")).agg(
+            F.sum("size").alias("gain"), F.count(F.lit(1)).alias("pointing")
         )
-        totals = (
-            weights.groupBy(F.col("parent").alias("id"))
-            .agg(F.sum("w").cast("bigint").alias("n_total"))
+        target = state.select(F.col("id").alias("t_id"), F.col("ptr").alias("t_ptr"))
+        jumped = lookup_join(
+            active, target, "ptr", "t_id", how="left", hot_key_rows=hot_key_rows, many_rows=n_active
+        ).select("id", F.col("t_ptr").alias("ptr"), "size", "n_direct")
+        state = (
+            state.filter(F.col("ptr").isNull())
+            .unionByName(jumped)
+            .join(gained, "id", "left")
+            .select(
+                "id",
+                "ptr",
+                (F.col("size") + F.coalesce("gain", F.lit(0))).alias("size"),
+                # In the first round, the nodes pointing here are the children.
+                F.coalesce("n_direct", "pointing", F.lit(0)).alias("n_direct"),
+            )
             .checkpoint(eager=True)
         )
-        finished.append(totals)
-
-    all_ids = edges.select("id")
-    result = all_ids.join(direct, "id", "left")
-    if finished:
-        combined = finished[0]
-        for part in finished[1:]:
-            combined = combined.unionByName(part)
-        result = result.join(combined, "id", "left")
-    else:
-        result = result.withColumn("n_total", F.lit(None).cast("bigint"))
-    return result.select(
-        "id",
-        F.coalesce(F.col("n_direct"), F.lit(0)).cast("bigint").alias("n_direct"),
-        F.coalesce(F.col("n_total"), F.lit(0)).cast("bigint").alias("n_total"),
-    )
-
-
-def _rank_along_tour(steps: DataFrame) -> DataFrame:
-    """List ranking: for steps (node, up, next_node, next_up), the number of steps after each
-    one on its tour, by pointer jumping. Every active step points at a distinct step, so the
-    joins have no hot keys."""
-    state = steps.select(
-        "node", "up",
-        F.col("next_node").alias("p_node"), F.col("next_up").alias("p_up"),
-        F.when(F.col("next_node").isNotNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("after"),
-    ).checkpoint(eager=True)
-    while state.filter(F.col("p_node").isNotNull()).limit(1).count() > 0:
-        active = state.filter(F.col("p_node").isNotNull()).alias("a")
-        target = state.alias("t")
-        jumped = active.join(
-            target, (F.col("a.p_node") == F.col("t.node")) & (F.col("a.p_up") == F.col("t.up"))
-        ).select(
-            F.col("a.node"), F.col("a.up"), F.col("t.p_node"), F.col("t.p_up"),
-            (F.col("a.after") + F.col("t.after")).alias("after"),
-        )
-        state = state.filter(F.col("p_node").isNull()).unionByName(jumped).checkpoint(eager=True)
-    return state.select("node", "up", "after")
-
 
-def _subtree_sizes_by_tour(edges: DataFrame) -> DataFrame:
-    from marquee.operators.ranking import number_within_groups
-
-    valid = _valid_edges(edges).select("id", "parent").checkpoint(eager=True)
-    # Children in id order within each parent, numbered without putting a parent with a huge
-    # number of children into one task.
-    ranked = number_within_groups(valid, ["parent"], [F.col("id").asc()], "r").select("id", "parent", "r")
-    first_child = ranked.filter(F.col("r") == 1).select(
-        F.col("parent").alias("id"), F.col("id").alias("first_child")
-    )
-    nxt = ranked.select(
-        F.col("parent"), (F.col("r") - 1).alias("r"), F.col("id").alias("next_sibling")
-    )
-    siblings = ranked.join(nxt, ["parent", "r"], "left")
-    child_ids = valid.select(F.col("id").alias("parent"), F.lit(True).alias("parent_is_child"))
-    info = (
-        siblings.join(first_child, "id", "left")
-        .join(child_ids, "parent", "left")
-        .select("id", "parent", "first_child", "next_sibling", "parent_is_child")
-    )
-    down = info.select(
-        F.col("id").alias("node"), F.lit(False).alias("up"),
-        F.coalesce("first_child", "id").alias("next_node"),
-        F.col("first_child").isNull().alias("next_up"),
-    )
-    up_next_node = F.coalesce(
-        F.col("next_sibling"), F.when(F.col("parent_is_child").isNotNull(), F.col("parent"))
-    )
-    up = info.select(
-        F.col("id").alias("node"), F.lit(True).alias("up"),
-        up_next_node.alias("next_node"),
-        F.col("next_sibling").isNull().alias("next_up"),
-    )
-    after = _rank_along_tour(down.unionByName(up))
-    sizes = (
-        after.groupBy("node")
-        .agg(
-            F.max(F.when(~F.col("up"), F.col("after"))).alias("down_after"),
-            F.max(F.when(F.col("up"), F.col("after"))).alias("up_after"),
-        )
-        .select(
-            F.col("node").alias("id"),
-            ((F.col("down_after") - F.col("up_after") + 1) / 2).cast("bigint").alias("size"),
-        )
-    )
-    below_children = (
-        sizes.join(valid, "id")
-        .groupBy(F.col("parent").alias("id"))
-        .agg(F.sum("size").cast("bigint").alias("n_total"), F.count(F.lit(1)).alias("n_direct"))
-    )
-    result = edges.select("id").join(below_children, "id", "left")
-    return result.select(
+    return state.select(
         "id",
-        F.coalesce(F.col("n_direct"), F.lit(0)).cast("bigint").alias("n_direct"),
-        F.coalesce(F.col("n_total"), F.lit(0)).cast("bigint").alias("n_total"),
+        F.coalesce("n_direct", F.lit(0)).cast("bigint").alias("n_direct"),
+        (F.col("size") - 1).alias("n_total"),
     )

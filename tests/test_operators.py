@@ -99,12 +99,12 @@ def _random_forest(seed: int, n: int):
     return parents
 
 
-@pytest.mark.parametrize("max_level_rounds", [64, 0])
+@pytest.mark.parametrize("hot_key_rows", [1_000_000, 5])
 @pytest.mark.parametrize("forest", ["fixed", "random"])
-def test_subtree_sizes_match_brute_force(spark, forest, max_level_rounds):
+def test_subtree_sizes_match_brute_force(spark, forest, hot_key_rows):
     parents = _forest() if forest == "fixed" else _random_forest(3, 400)
     df = spark.createDataFrame(list(parents.items()), "id long, parent long")
-    result = subtree_sizes(df, max_level_rounds=max_level_rounds)
+    result = subtree_sizes(df, hot_key_rows=hot_key_rows)
     got = {r["id"]: (r["n_direct"], r["n_total"]) for r in result.collect()}
     for node in parents:
         direct = sum(1 for c, p in parents.items() if p == node)
@@ -193,6 +193,18 @@ def test_lookup_join_serves_hot_keys_by_broadcast(spark, how):
     assert "BroadcastHashJoin" in plan
 
 
+def test_lookup_join_never_broadcasts_more_keys_than_its_bound(spark, monkeypatch):
+    from marquee.operators import joins
+
+    # Ten keys of 30 rows each: at most four of them may be hot, so none is.
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 4)
+    many = spark.createDataFrame([(i, i % 10) for i in range(300)] + [(-1, None)], "row long, k long")
+    one = spark.createDataFrame([(k, f"v{k}") for k in range(9)], "key long, v string")
+    got = joins.lookup_join(many, one, "k", "key", how="left", hot_key_rows=2)
+    expected = many.join(one, many["k"] == one["key"], "left")
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
 def test_chain_tops_with_hot_managers(spark):
     parents = _random_forest(9, 500)
     df = spark.createDataFrame(list(parents.items()), "id long, parent long")
