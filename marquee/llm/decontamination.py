@@ -4,7 +4,8 @@ Runs of five words that a document shares with a benchmark item are seeds. A bit
 size tells the scan which runs may be seeds; a join then finds the items they belong to. Around
 its seeds, a document is aligned with the item (Smith-Waterman over words), and the score tells
 how much of the item is there. A seed that stands in many documents is weak evidence, so an item
-needs one rare seed or several common ones before it is aligned.
+needs one rare seed or several common ones before it is aligned; a short item, which has few
+seeds, needs a quarter of them.
 """
 
 from __future__ import annotations
@@ -160,15 +161,15 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     if longest is None:
         return docs.sparkSession.createDataFrame([], _FOUND)
     regions = saved(_regions(docs, _bitmap(items), int(longest * (1 + EDIT)) + 1), "regions")
-    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
+    seeds = items.select("item_id", F.size("seeds").alias("of"), F.explode("seeds").alias("seed"))
     shared = regions.select("doc_id", "start", F.explode("seeds").alias("seed"))
     spread = shared.groupBy("seed").agg(F.count("*").alias("n"))
     known = saved(seeds.join(spread, "seed"), "seeds")
     matches = (
         shared.join(known, "seed")
         .groupBy("doc_id", "start", "item_id")
-        .agg(F.min("n").alias("rarest"), F.count("*").alias("seeds"))
-        .filter((F.col("rarest") <= RARE_DOCUMENTS) | (F.col("seeds") >= COMMON_SEEDS))
+        .agg(F.min("n").alias("rarest"), F.count("*").alias("seeds"), F.first("of").alias("of"))
+        .filter((F.col("rarest") <= RARE_DOCUMENTS) | (F.col("seeds") >= F.least(F.lit(COMMON_SEEDS), F.col("of") / 4)))
         .select("doc_id", "start", "item_id")
     )
     pairs = regions.drop("seeds").join(matches, ["doc_id", "start"]).join(items.drop("seeds"), "item_id")

@@ -3,8 +3,9 @@
 Every container element of a page is hashed with all that it holds. Spark counts these subtrees
 per host; one that recurs on many pages of its host is part of the site's template, and is
 deleted together with elements whose tag or class marks them as menus, notices and the like.
-Paragraphs, headings and lists are never judged by recurrence: a site may publish an article, or
-quote a passage, more than once.
+A site may publish an article, or quote a passage, more than once. So articles, paragraphs and
+headings are never judged by recurrence, and a subtree counts once for each different element
+around it: parts of a copied article or page always have the same one.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
 
-#: A subtree belongs to the template if this many pages, and this share of the host's, have it.
+#: A subtree belongs to the template if this many different pages, and this share of the host's,
+#: have it.
 LEAST_PAGES = 5
 LEAST_SHARE = 0.1
 
@@ -32,7 +34,9 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Their content is no markup.
 RAW = set("script style textarea title iframe noscript template".split())
-CONTAINERS = set("html body main article section div header footer nav aside form table tbody ul ol dl figure details".split())
+#: Hold the whole text of a page, so they are no part of a template.
+PAGE_BODIES = {"html", "body", "main", "article"}
+CONTAINERS = PAGE_BODIES | set("section div header footer nav aside form table tbody ul ol dl figure details".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr caption figcaption summary address hr option legend".split())
 BLOCKS = CONTAINERS | PROSE
 #: Start tags that end an open element of the same kind, as HTML leaves out such end tags.
@@ -124,9 +128,9 @@ class Page:
         for tag, parent, start, end, names in self.elements:
             article = tag in ("article", "main") or (parent >= 0 and inside[parent])
             drop = parent >= 0 and dropped[parent] or tag in DROPPED_TAGS or (tag == "header" and not article)
-            if not drop and names and tag not in ("html", "body", "article", "main"):
+            if not drop and names and tag not in PAGE_BODIES:
                 drop = self._unwanted(names, article)
-            if not drop and template and tag in CONTAINERS:
+            if not drop and template and tag in CONTAINERS - PAGE_BODIES:
                 drop = self._hash(start, end) in template
             dropped.append(drop)
             inside.append(article)
@@ -144,21 +148,31 @@ class Page:
     def _hash(self, start: int, end: int) -> int:
         return xxhash.xxh3_64_intdigest(self.source[start:end].encode("utf-8", "replace")) - 2**63
 
-    def subtrees(self) -> set[int]:
-        """Hashes of the containers with text that are not dropped anyway."""
+    def digest(self) -> int:
+        """The hash of the whole page."""
+        return self._hash(0, len(self.source))
+
+    def subtrees(self) -> set[tuple[int, int]]:
+        """Hashes of the containers with text that are not dropped anyway, and of what is around each."""
         dropped, _ = self.judged()
         full = set()
         for at, _ in self.blocks:
             while at > 0 and at not in full:
                 full.add(at)
                 at = self.elements[at][1]
-        return {self._hash(*self.elements[k][2:4]) for k in full if not dropped[k] and self.elements[k][0] in CONTAINERS}
+        judged = [k for k in full if not dropped[k] and self.elements[k][0] in CONTAINERS - PAGE_BODIES]
+        around = {k: self._hash(*self.elements[k][2:4]) for k in {self.elements[k][1] for k in judged}}
+        return {(self._hash(*self.elements[k][2:4]), around[self.elements[k][1]]) for k in judged}
 
     def main_text(self, template: frozenset[int] = frozenset()) -> str:
-        """The blocks of the article, or of the whole body where no element is marked as one."""
+        """The blocks of the article, or of the whole body where no element is marked as one.
+
+        A page of which the template would leave nothing is all text."""
         dropped, inside = self.judged(template)
         kept = [(at, text) for at, text in self.blocks if not dropped[at]]
         article = [text for at, text in kept if inside[at]]
+        if template and not kept:
+            return self.main_text()
         return "\n".join(article or [text for _, text in kept])
 
 
@@ -171,16 +185,19 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows: tuple[list, list, list] = ([], [], [])
+            rows: tuple[list, ...] = ([], [], [], [])
             for page_id, url, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                page = Page(source or "")
                 # 0 stands for the page itself, so that pages are counted too.
-                for subtree in (0, *Page(source or "").subtrees()):
-                    for column, value in zip(rows, (page_id, _host(url), subtree), strict=True):
+                for subtree, around in ((0, page.digest()), *page.subtrees()):
+                    for column, value in zip(rows, (page_id, _host(url), subtree, around), strict=True):
                         column.append(value)
-            yield pa.record_batch([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.string()), pa.array(rows[2], pa.int64())], names=["page_id", "host", "subtree"])
+            kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
+            columns = [pa.array(values, kind) for values, kind in zip(rows, kinds, strict=True)]
+            yield pa.record_batch(columns, names=["page_id", "host", "subtree", "around"])
 
-    found = saved(pages.mapInArrow(hashed, "page_id long, host string, subtree long"), "subtrees")
-    counts = found.groupBy("host", "subtree").agg(F.count("*").alias("n")).filter(F.col("n") >= least_pages)
+    found = saved(pages.mapInArrow(hashed, "page_id long, host string, subtree long, around long"), "subtrees")
+    counts = found.groupBy("host", "subtree").agg(F.count_distinct("around").alias("n")).filter(F.col("n") >= least_pages)
     hosts = counts.filter("subtree = 0").select("host", F.col("n").alias("pages"))
     recurring = counts.filter("subtree <> 0").join(hosts, "host").filter(F.col("n") >= least_share * F.col("pages"))
     return found.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))

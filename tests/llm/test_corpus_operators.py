@@ -165,6 +165,14 @@ def test_benchmark_copies_are_found_even_if_edited(spark):
     assert decontamination.benchmark_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_benchmark_items_are_found_however_common(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "RARE_DOCUMENTS", 2)
+    item = " ".join(prose(77, 6))
+    docs = documents(spark, [" ".join([*prose(k, 30), item, *prose(k + 50, 30)]) for k in range(9)], repeat=False)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert decontamination.benchmark_passages(docs, benchmark).count() == 9
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark):
     order = {w: random.Random(w).sample(WORDS, 3) for w in WORDS}
 
@@ -200,6 +208,18 @@ def test_page_text_without_site_templates(spark):
     assert found == {k: f"Page {k} & more text\nNext one" for k in range(8)} | {9: "", None: "y"}
 
 
+def test_page_text_keeps_articles_and_pages_published_again(spark):
+    body = "<html><body><div><p>About us</p></div>{0}<div>Page {1}</div></body></html>"
+    article = "<article><h1>News</h1><ul><li>one<li>two</ul></article>"
+    again = [(k, "http://a.example/", body.format(article, k)) for k in range(8)]
+    copies = [(k, "http://b.example/", "<div><p>All of it</p><ul><li>one</ul></div>") for k in range(10, 18)]
+    plain = [(k, "http://c.example/", body.format(f"<div>Text {k}</div>", k)) for k in range(20, 28)]
+    pages = spark.createDataFrame([*again, *copies, *plain], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in extraction.page_texts(pages).collect()}
+    assert {found[k] for k in range(8)} == {"News\none\ntwo"} and {found[k] for k in range(10, 18)} == {"All of it\none"}
+    assert [found[k] for k in range(20, 28)] == [f"Text {k}\nPage {k}" for k in range(20, 28)]
+
+
 def test_archives_round_trip(spark, scratch):
     body = "<p>é\r\n\r\nWARC/1.1</p>" * 9
     pages = [(3, "u v", body), (5, None, body), (4, "w", body), (6, "x", "short"), (7, "x", "short"), (8, "x", None)]
