@@ -4,8 +4,9 @@ Runs of five words that a document shares with a benchmark item are seeds. A bit
 size tells the scan which runs may be seeds; a join then finds the items they belong to. Around
 its seeds, a document is aligned with the item (Smith-Waterman over words), and the score tells
 how much of the item is there. A seed that stands in many documents is weak evidence, so an item
-needs one rare seed or several common ones before it is aligned; a short item, which has few
-seeds, needs a quarter of them.
+needs one rare seed or several common ones before it is aligned; but never more than are left of
+it when as many words are changed as the score allows. Words are letters and digits, so changed
+punctuation is no edit.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
-from marquee.llm.words import find_words, slices, windows
+from marquee.llm.words import ALPHANUMERIC, find_words, slices, windows
 
 SEED_WORDS = 5
 SIMILARITY = 0.8
@@ -36,7 +37,7 @@ def _seeds(benchmark: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = find_words(batch.column("text"))
+            words = find_words(batch.column("text"), ALPHANUMERIC)
             seeds, first = windows(words, SEED_WORDS)
             edges, of_text = words.firsts(), np.searchsorted(words.text[first], np.arange(batch.num_rows + 1))
             short = _short(words.hash)
@@ -74,7 +75,7 @@ def _regions(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = find_words(batch.column("text"))
+            words = find_words(batch.column("text"), ALPHANUMERIC)
             seeds, first = windows(words, SEED_WORDS)
             cell = seeds >> np.uint64(64 - BITMAP)
             hit = np.flatnonzero(bitmap[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1))
@@ -161,15 +162,17 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     if longest is None:
         return docs.sparkSession.createDataFrame([], _FOUND)
     regions = saved(_regions(docs, _bitmap(items), int(longest * (1 + EDIT)) + 1), "regions")
-    seeds = items.select("item_id", F.size("seeds").alias("of"), F.explode("seeds").alias("seed"))
+    changes = F.floor(F.octet_length("words") / 4 * (1 - similarity) / (1 + EDIT) + 1e-6)
+    left = F.greatest(F.lit(1), F.size("seeds") - SEED_WORDS * changes)
+    seeds = items.select("item_id", F.least(F.lit(COMMON_SEEDS), left).alias("needed"), F.explode("seeds").alias("seed"))
     shared = regions.select("doc_id", "start", F.explode("seeds").alias("seed"))
     spread = shared.groupBy("seed").agg(F.count("*").alias("n"))
     known = saved(seeds.join(spread, "seed"), "seeds")
     matches = (
         shared.join(known, "seed")
         .groupBy("doc_id", "start", "item_id")
-        .agg(F.min("n").alias("rarest"), F.count("*").alias("seeds"), F.first("of").alias("of"))
-        .filter((F.col("rarest") <= RARE_DOCUMENTS) | (F.col("seeds") >= F.least(F.lit(COMMON_SEEDS), F.col("of") / 4)))
+        .agg(F.min("n").alias("rarest"), F.count("*").alias("seeds"), F.first("needed").alias("needed"))
+        .filter((F.col("rarest") <= RARE_DOCUMENTS) | (F.col("seeds") >= F.col("needed")))
         .select("doc_id", "start", "item_id")
     )
     pairs = regions.drop("seeds").join(matches, ["doc_id", "start"]).join(items.drop("seeds"), "item_id")

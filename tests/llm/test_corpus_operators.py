@@ -173,6 +173,16 @@ def test_short_benchmark_items_are_found_however_common(spark, monkeypatch):
     assert decontamination.benchmark_passages(docs, benchmark).count() == 9
 
 
+def test_benchmark_items_with_a_single_common_seed_left_are_found(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "RARE_DOCUMENTS", 2)
+    item = prose(78, 20)
+    edited = [w if k not in (4, 9, 14) else "changed" for k, w in enumerate(item)]
+    docs = documents(spark, [" ".join([*prose(k, 30), ", ".join(edited).title(), *prose(k + 50, 30)]) for k in range(9)], repeat=False)
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_passages(docs, benchmark).collect()
+    assert [r.similarity for r in found] == [pytest.approx((17 - 3 * decontamination.EDIT) / 20)] * 9
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark):
     order = {w: random.Random(w).sample(WORDS, 3) for w in WORDS}
 
