@@ -1,18 +1,19 @@
 """Quality rules whose cutoffs are learned with a guarantee on wrongly rejected documents.
 
-Every rule compares one measure of a text with a cutoff. On labelled documents the rule's false
-rejections are counted for a ladder of cutoffs, in each stratum (language) on its own. A cutoff
-may be used only if the exact binomial tail rules out a false rejection rate above the allowed
-one. Rules and strata share the error probability evenly (Bonferroni), and a ladder is walked
-from lenient to strict until a cutoff fails, which needs no further correction. Among the
-cutoffs left, the one that best separates good from bad wins.
+Every rule compares one measure of a text with a cutoff. A quarter of the labelled documents
+proposes, in each stratum (language) on its own, the cutoff of every rule that best separates
+good from bad, and ranks the rules by what they gain. The other documents, held out, decide how
+many of them are used: one rule after the other joins in, for as long as the exact binomial tail
+rules out that all of them together reject too many good documents. The first failure ends the
+sequence, so it needs no correction of its own; strata share the error probability evenly
+(Bonferroni).
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
@@ -21,6 +22,10 @@ from marquee.llm.storage import saved
 #: the chance that this promise fails anywhere.
 FALSE_REJECTIONS = 0.02
 ERROR = 0.05
+#: One labelled document in so many proposes cutoffs; the others test them.
+PROPOSING = 4
+#: Bad documents that a rule must catch for each good one that it rejects.
+WORTH = 10
 
 _BLANKS = r"[\x20\x09-\x0D]+"
 _SYMBOLS = "[#*$%&|<>]"
@@ -122,21 +127,37 @@ def binomial_tail(k: Column, n: Column, rate: float) -> Column:
     return F.aggregate(steps, F.struct(start.alias("term"), start.alias("total")), add, lambda seen: F.exp(seen["total"]))
 
 
-def _ladder(cutoffs: list[float]) -> Column:
-    return F.array(*(F.lit(float(c)) for c in cutoffs))
-
-
-def _rungs_passed(rule: str, measure: Column, ladder: Column) -> Column:
-    passed = F.size(F.filter(ladder, lambda cutoff: measure > cutoff))
-    return F.struct(F.lit(rule).alias("rule"), passed.alias("passed"), ladder.alias("ladder"))
-
-
 def _above(kind: str) -> Column:
     """How many of the rule's ``texts`` of this kind lie above the rung."""
     add = lambda n, x: n + F.when(x["passed"] > F.col("rung"), x[kind]).otherwise(0)
     return F.aggregate("texts", F.lit(0).cast("long"), add)
 
 
+def _proposed(labelled: DataFrame) -> DataFrame:
+    """``stratum`` and ``rules``: rules that catch bad texts, the one with the largest gain first."""
+    passed = []
+    for at, (rule, (_, cutoffs)) in enumerate(RULES.items()):
+        ladder = F.array(*(F.lit(float(c)) for c in cutoffs))
+        rungs = F.size(F.filter(ladder, lambda cutoff: F.col("values")[at] > cutoff))
+        passed.append(F.struct(F.lit(rule).alias("rule"), F.lit(at).alias("at"), ladder.alias("ladder"), rungs.alias("passed")))
+    counts = (
+        labelled.select("stratum", "good", F.explode(F.array(*passed)).alias("r"))
+        .groupBy("stratum", "r.rule", "r.at", "r.ladder", "r.passed")
+        .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    )
+    return (
+        counts.groupBy("stratum", "rule", "at", "ladder")
+        .agg(F.collect_list(F.struct("passed", "good", "bad")).alias("texts"))
+        .select("*", F.posexplode("ladder").alias("rung", "cutoff"))
+        .withColumn("gain", _above("bad") - WORTH * _above("good"))
+        .filter("gain > 0")
+        .groupBy("stratum", "rule", "at")
+        .agg(F.max(F.struct("gain", "cutoff")).alias("best"))
+        .groupBy("stratum")
+        .agg(F.sort_array(F.collect_list(F.struct("best.gain", "best.cutoff", "rule", "at")), asc=False).alias("rules"))
+    )
+
+
 def learned_cutoffs(
     measures: DataFrame, labels: DataFrame, false_rejections: float = FALSE_REJECTIONS, error: float = ERROR
 ) -> DataFrame:
@@ -146,34 +167,32 @@ def learned_cutoffs(
     ignored, and of repeated labels the worst counts. Texts that fail the base rules are left
     out, as no learned rule decides on them."""
     labels = labels.select(F.col("doc_id").cast("long"), "quality").dropna().groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    exceeded = [_rungs_passed(rule, F.expr(measure), _ladder(ladder)) for rule, (measure, ladder) in RULES.items()]
-    counts = (
-        measures.filter(~base_failed())
-        .join(labels, "doc_id")
-        .select("stratum", "quality", F.explode(F.array(*exceeded)).alias("r"))
-        .groupBy("stratum", "r.rule", "r.ladder", "r.passed")
-        .agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad"))
+    values = F.array(*(F.coalesce(F.expr(measure), F.lit(0.0)) for measure, _ in RULES.values()))
+    labelled = measures.filter(~base_failed()).join(labels.filter("quality in (0, 1)"), "doc_id").select(
+        "stratum", (F.col("quality") == 1).alias("good"), (F.pmod(F.xxhash64("doc_id"), F.lit(PROPOSING)) == 0).alias("proposes"), values.alias("values")
     )
-    n_strata = F.size(F.collect_set("stratum").over(Window.partitionBy("rule"))) * len(RULES)
-    # Every cutoff of a ladder, and how many labelled texts lie above it.
-    rungs = (
-        counts.groupBy("stratum", "rule", "ladder")
-        .agg(F.sum("good").alias("n_good"), F.collect_list(F.struct("passed", "good", "bad")).alias("texts"))
-        .withColumn("tests", n_strata)
-        .select("*", F.posexplode("ladder").alias("rung", "cutoff"))
-        .select(
-            "stratum", "rule", "rung", "cutoff", "n_good", "tests",
-            _above("good").alias("good"), _above("bad").alias("bad"),
-        )
+    labelled = saved(labelled, "labelled")
+    proposed = saved(_proposed(labelled.filter("proposes")), "proposed-rules")
+    rejects = F.transform("rules", lambda r: F.get("values", r["at"]) > r["cutoff"])
+    held_out = (
+        labelled.filter("good and not proposes")
+        .join(proposed, "stratum")
+        .groupBy("stratum", F.array_position(rejects, True).alias("rejected_by"))
+        .agg(F.count("*").alias("n"))
+        .groupBy("stratum")
+        .agg(F.sum("n").alias("n_good"), F.collect_list(F.struct("rejected_by", "n")).alias("texts"))
+    )
+    # Good texts that the rules up to this one reject together.
+    lost = F.aggregate("texts", F.lit(0).cast("long"), lambda n, x: n + F.when(x["rejected_by"].between(1, F.col("place") + 1), x["n"]).otherwise(0))
+    risk = F.when(F.col("lost") < F.col("n_good") * false_rejections, binomial_tail(F.col("lost"), F.col("n_good"), false_rejections)).otherwise(1.0)
+    return (
+        held_out.join(proposed, "stratum")
+        .select("stratum", "n_good", "texts", F.posexplode("rules").alias("place", "rule"))
+        .withColumn("lost", lost)
+        .filter(risk * proposed.count() <= error)
+        .groupBy("stratum")
+        .agg(F.map_from_entries(F.collect_list(F.struct("rule.rule", "rule.cutoff"))).alias("cutoffs"))
     )
-    rate = false_rejections / len(RULES)
-    risk = binomial_tail(F.col("good"), F.col("n_good"), rate)
-    lenient_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("rung")).rowsBetween(-len(_SHARES), 0)
-    safe = rungs.withColumn("risk", F.max(risk).over(lenient_first)).filter(F.col("risk") * F.col("tests") <= error)
-    best = safe.filter("bad > good").groupBy("stratum", "rule").agg(F.max_by("cutoff", F.expr("struct(bad - good, cutoff)")).alias("cutoff"))
-    return best.groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
-
-
 
 
 def above_cutoff() -> Column:

@@ -134,6 +134,16 @@ def test_cutoffs_reject_bad_texts_and_few_good_ones(spark):
     assert unlabelled.filter("kept").count() == 1801
 
 
+def test_cutoffs_need_enough_held_out_texts(spark):
+    good, bad = [" ".join(prose(k, 80)) for k in range(400)], [" ".join(w + "##" for w in prose(k, 80)) for k in range(60)]
+    measures = quality.measured(documents(spark, good + bad, repeat=False))
+    labels = spark.createDataFrame([(k, int(k < 400)) for k in range(460)], "doc_id long, quality int")
+    n = 400 * 3 // 4
+    safe = 1 - 0.05 ** (1 / n)  # the rate at which n good texts, none of them rejected, are just proof enough
+    assert quality.learned_cutoffs(measures, labels, 1.2 * safe).first().cutoffs["symbols"] > 0
+    assert quality.learned_cutoffs(measures, labels, 0.8 * safe).count() == 0
+
+
 def test_licences_named_quoted_and_edited(spark):
     mit = next(text for label, text in licenses.TEMPLATES if label == "mit" and len(text) > 200)
     texts = ["the MIT License, the apache license", mit.replace("modify", "mend"), "license mit", " ".join(mit.split()[:20])]
