@@ -24,9 +24,9 @@ from marquee.llm.words import slices, text_bytes
 BUCKETS = 1 << 12
 #: Text handled at once: every byte takes some 50 bytes of memory meanwhile.
 SLICE_BYTES = 1 << 20
-#: A language needs this share of all letter triples to get a model; at most ``LANGUAGES`` do.
-LEAST_SHARE = 0.001
-LANGUAGES = 200
+#: Letter triples that a language needs to get a model: some lines of text, in a corpus of any size.
+#: Smoothing keeps a model of little text from taking texts that another one fits.
+LEAST_TRIPLES = 100
 #: Neighbouring triples overlap, so together they count as a third; beyond ``ENOUGH`` a longer
 #: text says nothing new.
 OVERLAP, ENOUGH = 3.0, 300.0
@@ -59,7 +59,7 @@ def primary_tag(declared: Column) -> Column:
 
 
 def language_models(texts: DataFrame) -> tuple[list[str], np.ndarray]:
-    """Languages declared often enough, and the log frequencies of letter triples in each."""
+    """Languages declared with some text, and the log frequencies of letter triples in each."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS, dtype=np.int64))
@@ -75,11 +75,12 @@ def language_models(texts: DataFrame) -> tuple[list[str], np.ndarray]:
 
     rows = texts.filter("declared is not null").select("declared", "text").mapInArrow(count, "language string, bucket long, n long")
     counted = saved(rows.groupBy("language", "bucket").agg(F.sum("n").alias("n")), "letter-triples")
-    sizes = counted.groupBy("language").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "language").limit(LANGUAGES).collect()
-    languages = sorted(r.language for r in sizes if r.n >= LEAST_SHARE * sum(s.n for s in sizes))
+    enough = counted.groupBy("language").agg(F.sum("n").alias("all"), F.collect_list("bucket").alias("buckets"), F.collect_list("n").alias("counts"))
+    rows = sorted(enough.filter(F.col("all") >= LEAST_TRIPLES).collect(), key=lambda row: row.language)
+    languages = [row.language for row in rows]
     table = np.full((len(languages) + 1, BUCKETS), 0.5)
-    for row in counted.filter(F.col("language").isin(languages)).collect():
-        table[languages.index(row.language), row.bucket] += row.n
+    for k, row in enumerate(rows):
+        table[k, row.buckets] += row.counts
     table[-1] = 1
     return [*languages, UNKNOWN], np.log(table / table.sum(axis=1, keepdims=True))
 
@@ -107,8 +108,10 @@ def _largest(scores: Column) -> Column:
 
 def _shares(guesses: DataFrame, key: str, n: int) -> DataFrame:
     """For each value of ``key``, how many texts of each language it has."""
-    counts = [F.sum(F.when(F.col("guess") == k, 1.0).otherwise(0.0)) for k in range(n)]
-    return guesses.filter(F.col(key).isNotNull()).groupBy(key).agg(F.array(*counts).alias("n"))
+    counted = guesses.filter(F.col(key).isNotNull()).groupBy(key, "guess").agg(F.count("*").cast("double").alias("n"))
+    counts = counted.groupBy(key).agg(F.map_from_entries(F.collect_list(F.struct("guess", "n"))).alias("n"))
+    every = F.sequence(F.lit(0), F.lit(n - 1))
+    return counts.select(key, F.transform(every, lambda k: F.coalesce(F.try_element_at("n", k), F.lit(0.0))).alias("n"))
 
 
 def _total(values: Column) -> Column:

@@ -262,6 +262,15 @@ def test_languages_from_text_markup_and_host(spark):
     assert [found[k] for k in range(100, 105)] == ["de", "de", "und", "und", "de"]
 
 
+def test_languages_with_a_tiny_share_of_the_texts_are_known(spark):
+    russian = "и в не на что он как это все она так его но да ты".split()
+    rare = [(k, " ".join(random.Random(k).choices(russian, k=60)), "ru") for k in range(4)]
+    common = [(k, "the and that with from " * 20_000, "en") for k in range(10, 20)]
+    texts = spark.createDataFrame([*rare, *common], "doc_id long, text string, lang string").withColumn("source", F.lit("one"))
+    assert {r.doc_id: r.language for r in language.of_documents(texts).collect()} == {k: l for k, _, l in [*rare, *common]}
+    assert language.in_known_languages(texts).count() == 14
+
+
 def test_tokens_as_the_library_counts_them():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
