@@ -1,12 +1,13 @@
 """Benchmark passages in training texts, also edited or paraphrased ones.
 
-Runs of five words that a document shares with a benchmark item are seeds. A bitmap of fixed
-size tells the scan which runs may be seeds; a join then finds the items they belong to. Around
-its seeds, a document is aligned with the item (Smith-Waterman over words), and the score tells
-how much of the item is there. A seed that stands in many documents is weak evidence, so an item
-needs one rare seed or several common ones before it is aligned; but never more than are left of
-it when as many words are changed as the score allows. Words are letters and digits, so changed
-punctuation is no edit.
+Three words in a row of a benchmark item are a seed. A document has it if it holds the three in
+order, with at most two other words put in after each of the first two. However the edits are
+spread, every copy that is similar enough keeps such a seed: to break all of them takes more edits
+than the score allows. A bitmap of fixed size tells the scan which words may be seeds; a join then
+finds the items they belong to. Where enough of an item's words stand around a seed, the document
+is aligned with the item (Smith-Waterman over words), and the score tells how much of the item is
+there. How many documents share a seed makes no difference. Words are letters and digits, so
+changed punctuation is no edit.
 """
 
 from __future__ import annotations
@@ -19,14 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
-from marquee.llm.words import ALPHANUMERIC, find_words, slices, windows
+from marquee.llm.words import ALPHANUMERIC, find_words, picked, slices, windows
 
-SEED_WORDS = 5
+SEED_WORDS = 3
+#: Where the words of a seed stand in a document.
+SPREADS = [(0, a, a + b) for a in (1, 2, 3) for b in (1, 2, 3)]
+#: Shorter items are phrases that any text may hold.
+LEAST_WORDS = 5
 SIMILARITY = 0.8
 #: Bits of the bitmap, as a power of two.
 BITMAP = 26
-#: Documents with a rare seed at most, and how many common seeds stand in for a rare one.
-RARE_DOCUMENTS, COMMON_SEEDS = 1000, 3
 #: Cost of a word changed, left out or put in, where a word kept counts 1.
 EDIT = 0.25
 PAIRS_AT_ONCE = 256
@@ -51,7 +54,7 @@ def _seeds(benchmark: DataFrame) -> DataFrame:
             )
 
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string"))
-    return items.mapInArrow(cut, "item_id long, words binary, seeds array<long>").filter(F.size("seeds") > 0)
+    return items.mapInArrow(cut, "item_id long, words binary, seeds array<long>").filter(F.octet_length("words") >= 4 * LEAST_WORDS)
 
 
 def _short(hashes: np.ndarray) -> np.ndarray:
@@ -60,7 +63,7 @@ def _short(hashes: np.ndarray) -> np.ndarray:
 
 
 def _bitmap(items: DataFrame) -> np.ndarray:
-    """Which of ``2**BITMAP`` classes of word runs hold a seed."""
+    """Which of ``2**BITMAP`` classes of hashes hold a seed."""
     place = F.explode("seeds").alias("seed")
     cell = F.shiftrightunsigned("seed", 64 - BITMAP)
     cells = items.select(place).select(F.shiftright(cell, 6).alias("at"), F.expr(f"shiftleft(1L, int(shiftrightunsigned(seed, {64 - BITMAP}) & 63))").alias("bit"))
@@ -71,23 +74,31 @@ def _bitmap(items: DataFrame) -> np.ndarray:
 
 
 def _regions(docs: DataFrame, bitmap: np.ndarray, reach: int) -> DataFrame:
-    """Stretches of documents around runs of words that may be seeds, ``reach`` words each way."""
+    """Stretches of documents around words that may be seeds, ``reach`` words each way.
+
+    Seeds within the same ``2 * reach`` words share one, so that none grows with its document."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = find_words(batch.column("text"), ALPHANUMERIC)
-            seeds, first = windows(words, SEED_WORDS)
-            cell = seeds >> np.uint64(64 - BITMAP)
-            hit = np.flatnonzero(bitmap[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1))
-            seeds, first = seeds[hit], first[hit]
+            firsts, short = words.firsts(), _short(words.hash)
+            hits = []
+            for places in SPREADS:
+                seeds, first = picked(words, places)
+                cell = seeds >> np.uint64(64 - BITMAP)
+                hit = np.flatnonzero(bitmap[cell >> np.uint64(6)] >> (cell & np.uint64(63)) & np.uint64(1))
+                hits.append((seeds[hit], first[hit]))
+            seeds, first = (np.concatenate(column) for column in zip(*hits, strict=True))
+            order = np.argsort(first, kind="stable")
+            seeds, first = seeds[order], first[order]
             text = words.text[first]
-            apart = np.append(True, (text[1:] != text[:-1]) | (first[1:] > first[:-1] + reach))[: len(first)]
+            part = (first - firsts[text]) // (2 * reach)
+            apart = np.append(True, (text[1:] != text[:-1]) | (part[1:] != part[:-1]))[: len(first)]
             edges = np.append(np.flatnonzero(apart), len(first))
-            firsts, short = words.firsts(), _short(words.hash)
             rows: tuple[list, ...] = ([], [], [], [])
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
                 low, high = firsts[text[a]], firsts[text[a] + 1]
-                start, end = max(low, first[a] - reach), min(high, first[b - 1] + SEED_WORDS + reach)
+                start, end = max(low, first[a] - reach), min(high, first[b - 1] + reach)
                 for column, value in zip(rows, (text[a], start - low, short[start:end].tobytes(), np.unique(seeds[a:b]).view(np.int64)), strict=True):
                     column.append(value)
             ids = batch.column("doc_id").take(pa.array(np.array(rows[0], dtype=np.int64)))
@@ -126,8 +137,15 @@ _FOUND = "doc_id long, item_id long, similarity double, first_word long, last_wo
 
 
 def _aligned(pairs: DataFrame, similarity: float) -> DataFrame:
+    """The pairs that are similar enough. Those that share too few words for it are not aligned."""
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
+            shared = [
+                np.isin(np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)).sum() * 4 >= similarity * len(a) - 1e-6
+                for a, b in zip(whole.column("words").to_pylist(), whole.column("region").to_pylist(), strict=True)
+            ]
+            whole = whole.filter(pa.array(shared, pa.bool_()))
             for low in range(0, whole.num_rows, PAIRS_AT_ONCE):
                 batch = whole.slice(low, PAIRS_AT_ONCE)
                 items, regions = ([np.frombuffer(x, np.uint32) for x in batch.column(c).to_pylist()] for c in ("words", "region"))
@@ -161,20 +179,10 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, similarity: float
     longest = items.agg(F.max(F.octet_length("words") / 4)).first()[0]
     if longest is None:
         return docs.sparkSession.createDataFrame([], _FOUND)
-    regions = saved(_regions(docs, _bitmap(items), int(longest * (1 + EDIT)) + 1), "regions")
-    changes = F.floor(F.octet_length("words") / 4 * (1 - similarity) / (1 + EDIT) + 1e-6)
-    left = F.greatest(F.lit(1), F.size("seeds") - SEED_WORDS * changes)
-    seeds = items.select("item_id", F.least(F.lit(COMMON_SEEDS), left).alias("needed"), F.explode("seeds").alias("seed"))
+    regions = saved(_regions(docs, _bitmap(items), int(longest * (1 + (1 - similarity) / EDIT)) + 1), "regions")
+    seeds = items.select("item_id", F.explode("seeds").alias("seed"))
     shared = regions.select("doc_id", "start", F.explode("seeds").alias("seed"))
-    spread = shared.groupBy("seed").agg(F.count("*").alias("n"))
-    known = saved(seeds.join(spread, "seed"), "seeds")
-    matches = (
-        shared.join(known, "seed")
-        .groupBy("doc_id", "start", "item_id")
-        .agg(F.min("n").alias("rarest"), F.count("*").alias("seeds"), F.first("needed").alias("needed"))
-        .filter((F.col("rarest") <= RARE_DOCUMENTS) | (F.col("seeds") >= F.col("needed")))
-        .select("doc_id", "start", "item_id")
-    )
+    matches = shared.join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
     pairs = regions.drop("seeds").join(matches, ["doc_id", "start"]).join(items.drop("seeds"), "item_id")
     found = _aligned(pairs, similarity)
     best = F.max(F.struct("similarity", (-F.col("first_word")).alias("before"), "last_word")).alias("best")

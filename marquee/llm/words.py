@@ -6,7 +6,7 @@ hashes in every process, and two different words share one with a chance of abou
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,13 +137,18 @@ def find_words(texts: pa.Array, word_bytes: np.ndarray = SPACED) -> Words:
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and first word of every run of ``size`` words inside one text."""
-    n = len(words.hash) - size + 1
+    return picked(words, range(size))
+
+
+def picked(words: Words, places: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The same for the words at ``places``, which start with 0 and rise; others between them are left out."""
+    n = len(words.hash) - places[-1]
     if n <= 0:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     joined = words.hash[:n].copy()
-    for k in range(1, size):
+    for k in places[1:]:
         joined = joined * _MIX_2 + words.hash[k : n + k]
-    first = np.flatnonzero(words.text[:n] == words.text[size - 1 :])
+    first = np.flatnonzero(words.text[:n] == words.text[places[-1] :])
     return mix(joined[first]), first
 
 

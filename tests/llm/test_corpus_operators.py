@@ -175,16 +175,14 @@ def test_benchmark_copies_are_found_even_if_edited(spark):
     assert decontamination.benchmark_passages(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
-def test_short_benchmark_items_are_found_however_common(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "RARE_DOCUMENTS", 2)
+def test_short_benchmark_items_are_found_however_common(spark):
     item = " ".join(prose(77, 6))
     docs = documents(spark, [" ".join([*prose(k, 30), item, *prose(k + 50, 30)]) for k in range(9)], repeat=False)
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     assert decontamination.benchmark_passages(docs, benchmark).count() == 9
 
 
-def test_benchmark_items_with_a_single_common_seed_left_are_found(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "RARE_DOCUMENTS", 2)
+def test_benchmark_items_with_a_single_common_seed_left_are_found(spark):
     item = prose(78, 20)
     edited = [w if k not in (4, 9, 14) else "changed" for k, w in enumerate(item)]
     docs = documents(spark, [" ".join([*prose(k, 30), ", ".join(edited).title(), *prose(k + 50, 30)]) for k in range(9)], repeat=False)
@@ -193,6 +191,15 @@ def test_benchmark_items_with_a_single_common_seed_left_are_found(spark, monkeyp
     assert [r.similarity for r in found] == [pytest.approx((17 - 3 * decontamination.EDIT) / 20)] * 9
 
 
+def test_benchmark_copies_with_evenly_spread_edits_are_found(spark):
+    replaced, widened = prose(79, 19), prose(80, 40)
+    texts = [[w if k not in (4, 9, 14) else "changed" for k, w in enumerate(replaced)], [x for k, w in enumerate(widened) for x in ([w, "put", "in"] if k % 3 == 2 else [w])]]
+    docs = documents(spark, [" ".join([*prose(k, 400), *text, *prose(k + 50, 400)]) for k, text in enumerate(texts)], repeat=False)
+    benchmark = spark.createDataFrame([(0, " ".join(replaced)), (1, " ".join(widened))], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.similarity for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert found == {(0, 0): pytest.approx(15.25 / 19), (1, 1): pytest.approx((40 - 26 * decontamination.EDIT) / 40)}
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark):
     order = {w: random.Random(w).sample(WORDS, 3) for w in WORDS}
 
