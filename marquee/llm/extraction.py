@@ -1,7 +1,7 @@
 """Main text of web pages, with what a site repeats on many of its pages cut out.
 
 Every container element of a page is hashed with all that it holds. Spark counts these subtrees
-per host; one that recurs on many pages of its host is part of the site's template, and is
+per host; one that recurs on several pages of its host is part of the site's template, and is
 deleted together with elements whose tag or class marks them as menus, notices and the like.
 A site may publish an article, or quote a passage, more than once. So articles, paragraphs and
 headings are never judged by recurrence, and a subtree counts once for each different element
@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
 
-#: A subtree belongs to the template if this many different pages, and this share of the host's,
-#: have it.
+#: A subtree belongs to the template if it stands in this many different surroundings. A share of
+#: the host's pages is not asked for: a section of a large site has a template too.
 LEAST_PAGES = 5
-LEAST_SHARE = 0.1
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""", re.DOTALL
@@ -148,10 +147,6 @@ class Page:
     def _hash(self, start: int, end: int) -> int:
         return xxhash.xxh3_64_intdigest(self.source[start:end].encode("utf-8", "replace")) - 2**63
 
-    def digest(self) -> int:
-        """The hash of the whole page."""
-        return self._hash(0, len(self.source))
-
     def subtrees(self) -> set[tuple[int, int]]:
         """Hashes of the containers with text that are not dropped anyway, and of what is around each."""
         dropped, _ = self.judged()
@@ -180,7 +175,7 @@ def _host(url: str | None) -> str:
     return re.sub(r"^[a-z][a-z0-9+.-]*://|[/?#].*$", "", (url or "").strip().lower(), flags=re.DOTALL)
 
 
-def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``page_id`` and ``template``: the page's subtrees that recur on its host."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,8 +183,7 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
             rows: tuple[list, ...] = ([], [], [], [])
             for page_id, url, source in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 page = Page(source or "")
-                # 0 stands for the page itself, so that pages are counted too.
-                for subtree, around in ((0, page.digest()), *page.subtrees()):
+                for subtree, around in page.subtrees():
                     for column, value in zip(rows, (page_id, _host(url), subtree, around), strict=True):
                         column.append(value)
             kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64())
@@ -197,13 +191,11 @@ def site_templates(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share
             yield pa.record_batch(columns, names=["page_id", "host", "subtree", "around"])
 
     found = saved(pages.mapInArrow(hashed, "page_id long, host string, subtree long, around long"), "subtrees")
-    counts = found.groupBy("host", "subtree").agg(F.count_distinct("around").alias("n")).filter(F.col("n") >= least_pages)
-    hosts = counts.filter("subtree = 0").select("host", F.col("n").alias("pages"))
-    recurring = counts.filter("subtree <> 0").join(hosts, "host").filter(F.col("n") >= least_share * F.col("pages"))
+    recurring = found.groupBy("host", "subtree").agg(F.count_distinct("around").alias("n")).filter(F.col("n") >= least_pages)
     return found.join(recurring, ["host", "subtree"]).groupBy("page_id").agg(F.collect_set("subtree").alias("template"))
 
 
-def page_texts(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: float = LEAST_SHARE) -> DataFrame:
+def page_texts(pages: DataFrame, least_pages: int = LEAST_PAGES) -> DataFrame:
     """``page_id``, ``url`` and ``text`` for every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     White space within a block becomes one space, and blocks are joined by a line break. A null
@@ -218,5 +210,5 @@ def page_texts(pages: DataFrame, least_pages: int = LEAST_PAGES, least_share: fl
             yield pa.record_batch([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
     pages = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
-    templates = saved(site_templates(pages, least_pages, least_share), "templates")
+    templates = saved(site_templates(pages, least_pages), "templates")
     return pages.join(templates, "page_id", "left").mapInArrow(extract, "page_id long, url string, text string")

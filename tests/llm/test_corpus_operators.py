@@ -247,6 +247,13 @@ def test_page_text_keeps_articles_and_pages_published_again(spark):
     assert [found[k] for k in range(20, 28)] == [f"Text {k}\nPage {k}" for k in range(20, 28)]
 
 
+def test_template_of_a_section_of_a_large_site_is_cut_out(spark):
+    body = "<div><p>Text {0}</p>{1}</div>"
+    pages = [(k, "http://a.example/", body.format(k, "<div>Menu of the section</div>" if k < 9 else "")) for k in range(200)]
+    found = extraction.page_texts(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {k: f"Text {k}" for k in range(200)}
+
+
 def test_archives_round_trip(spark, scratch):
     body = "<p>é\r\n\r\nWARC/1.1</p>" * 9
     pages = [(3, "u v", body), (5, None, body), (4, "w", body), (6, "x", "short"), (7, "x", "short"), (8, "x", None)]
