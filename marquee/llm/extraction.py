@@ -5,7 +5,7 @@ per host; one that recurs on several pages of its host is part of the site's tem
 deleted together with elements whose tag or class marks them as menus, notices and the like.
 A site may publish an article, or quote a passage, more than once. So articles, paragraphs and
 headings are never judged by recurrence, and a subtree counts once for each different element
-around it: parts of a copied article or page always have the same one.
+around it that holds more text: parts of a copied article or page always have the same one.
 """
 
 from __future__ import annotations
@@ -150,14 +150,19 @@ class Page:
     def subtrees(self) -> set[tuple[int, int]]:
         """Hashes of the containers with text that are not dropped anyway, and of what is around each."""
         dropped, _ = self.judged()
-        full = set()
-        for at, _ in self.blocks:
-            while at > 0 and at not in full:
-                full.add(at)
+        size = dict.fromkeys(range(len(self.elements)), 0)
+        for at, text in self.blocks:
+            while at >= 0:
+                size[at] += len(text)
                 at = self.elements[at][1]
-        judged = [k for k in full if not dropped[k] and self.elements[k][0] in CONTAINERS - PAGE_BODIES]
-        around = {k: self._hash(*self.elements[k][2:4]) for k in {self.elements[k][1] for k in judged}}
-        return {(self._hash(*self.elements[k][2:4]), around[self.elements[k][1]]) for k in judged}
+        found = set()
+        for k, (tag, around, start, end, _) in enumerate(self.elements):
+            if size[k] and not dropped[k] and tag in CONTAINERS - PAGE_BODIES:
+                while around > 0 and size[around] == size[k]:
+                    around = self.elements[around][1]
+                found.add((self._hash(start, end), around))
+        hashes = {k: self._hash(*self.elements[k][2:4]) for k in {around for _, around in found}}
+        return {(subtree, hashes[around]) for subtree, around in found}
 
     def main_text(self, template: frozenset[int] = frozenset()) -> str:
         """The blocks of the article, or of the whole body where no element is marked as one.

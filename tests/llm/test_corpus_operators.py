@@ -254,6 +254,12 @@ def test_template_of_a_section_of_a_large_site_is_cut_out(spark):
     assert {r.page_id: r.text for r in found} == {k: f"Text {k}" for k in range(200)}
 
 
+def test_repeated_blocks_in_a_wrapper_of_their_own_are_cut_out(spark):
+    body = "<div><p>Text {0}</p><a href='/'><div>Offer</div></a><center><my-box><div>Menu</div></my-box></center></div>"
+    pages = spark.createDataFrame([(k, "http://a.example/", body.format(k)) for k in range(8)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extraction.page_texts(pages).collect()} == {k: f"Text {k}" for k in range(8)}
+
+
 def test_archives_round_trip(spark, scratch):
     body = "<p>é\r\n\r\nWARC/1.1</p>" * 9
     pages = [(3, "u v", body), (5, None, body), (4, "w", body), (6, "x", "short"), (7, "x", "short"), (8, "x", None)]
