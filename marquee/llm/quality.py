@@ -49,22 +49,19 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Number of words inside three-word windows that occur twice or more in ``words``.
 
-    Windows are compared by a 64-bit hash. To find equal ones, the upper half of each hash is
-    sorted together with the window's position, as one number."""
+    Windows are compared by a 64-bit hash. To find equal ones, the hashes are sorted together with
+    the windows' positions."""
     last = F.size(words) - 3
     hashes = F.transform(
         F.sequence(F.lit(0), last), lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
     )
 
     def covered(hashes: Column) -> Column:
-        position = lambda x: x.bitwiseAND(F.lit(2**32 - 1)).cast("int")
-        keyed = F.transform(hashes, lambda h, i: h.bitwiseAND(F.lit(-(2**32))).bitwiseOR(i.cast("long")))
-        same = lambda x, y: F.coalesce(
-            (F.shiftright(x, 32) == F.shiftright(y, 32)) & (F.get(hashes, position(x)) == F.get(hashes, position(y))), F.lit(False)
-        )
+        keyed = F.transform(hashes, lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+        same = lambda x, y: F.coalesce(x["hash"] == y["hash"], F.lit(False))
         again = _let(F.sort_array(keyed), lambda s: F.filter(s, lambda x, k: same(x, F.get(s, k + 1)) | same(x, F.get(s, k - 1))))
         return F.aggregate(
-            F.sort_array(F.transform(again, position)),
+            F.sort_array(F.transform(again, lambda x: x["at"])),
             F.struct(F.lit(-3).alias("last"), F.lit(0).alias("n")),
             lambda seen, at: F.struct(at.alias("last"), (seen["n"] + F.least(F.lit(3), at - seen["last"])).alias("n")),
             lambda seen: seen["n"],

@@ -115,6 +115,11 @@ def test_text_measures_as_by_plain_python(spark):
         assert (row.n_words, row.word_chars, row.n_repeat_words, row.n_lines, row.n_dup_lines, row.n_symbols) == expected
 
 
+def test_repeats_are_found_around_a_window_with_half_the_same_hash(spark):
+    text = "w304702 a b one w388486 a b two w304702 a b"
+    assert quality.measured(documents(spark, [text], repeat=False)).first().n_repeat_words == 6
+
+
 def test_binomial_tail_is_exact(spark):
     from math import comb
 
