@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import decontamination, extraction, language, licenses, maxent, mixing, near_dedup, quality, token_counts, warc
+from marquee.llm import (
+    alignment,
+    decontamination,
+    extraction,
+    language,
+    licenses,
+    line_dedup,
+    maxent,
+    mixing,
+    near_dedup,
+    quality,
+    token_counts,
+    warc,
+)
 from marquee.session import new_run_dir
 
 
@@ -92,3 +105,18 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely every document is to enter a corpus of more even sources, languages and topics."""
     return mixing.mixed(_table(spark, tables_dir, "documents")).drop("row")
+
+
+def unshared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of every document stand in ten or more documents, and a digest of the rest."""
+    rest = line_dedup.without_shared_lines(_table(spark, tables_dir, "documents"), min_documents=10, min_chars=1)
+    return rest.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document.
+
+    The tokenizers' folder is taken from ``TOKENIZER_DIR``."""
+    paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    found = alignment.link_strengths(_table(spark, tables_dir, "documents"), *paths, digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
