@@ -30,6 +30,9 @@ from marquee.llm.words import slices
 PIECE = 1 << 16
 PAIRS_AT_ONCE = 1 << 22
 
+#: A space before a letter or sign of the usual alphabets.
+WORD_START = re.compile(r" (?=[!-~À-ɏЀ-ӿ])")
+
 ROW_SCHEMA = (
     "doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<bigint>, links array<bigint>"
 )
@@ -45,6 +48,8 @@ class Tokenizers:
 
         self.a = tokenizers.Tokenizer.from_file(path_a)
         self.a.encode_special_tokens = True
+        if self.a.normalizer or not isinstance(self.a.pre_tokenizer, tokenizers.pre_tokenizers.ByteLevel):
+            raise ValueError(f"{path_a} is not a plain byte-level tokenizer")
         self.b = sentencepiece.SentencePieceProcessor(model_file=path_b)
         # The byte-level alphabet: printable bytes stand for themselves, the others for letters from 256 on.
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -68,17 +73,43 @@ class Tokenizers:
         byte = re.fullmatch(r"<0x([0-9A-F]{2})>", piece)
         return bytes([int(byte[1], 16)]) if byte else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of both for each text; none where either's tokens don't give back the text."""
-        filled = [k for k, text in enumerate(texts) if text]
-        ids_a, ids_b = [[] for _ in texts], [[] for _ in texts]
-        found_a = self.a.encode_batch_fast([" " + texts[k] for k in filled], add_special_tokens=False)
-        found_b = self.b.encode([texts[k] for k in filled], num_threads=1)
-        for k, a, b in zip(filled, found_a, found_b):
-            a, raw = a.ids, b" " + texts[k].encode()
-            if b"".join(map(self.bytes_a.__getitem__, a)) == raw == b"".join(map(self.bytes_b.__getitem__, b)):
-                ids_a[k], ids_b[k] = a, b
-        return ids_a, ids_b
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """A's ids of all texts in a row, their number for each text, and the same for B.
+
+        A text that B doesn't give back has none."""
+        a, count_a = self._encode_a(texts)
+        found = self.b.encode(texts, num_threads=1)
+        same = [text != "" and b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode() for text, b in zip(texts, found)]
+        count_b = np.array([len(b) if ok else 0 for b, ok in zip(found, same)], dtype=np.int64)
+        b = np.fromiter((k for b, ok in zip(found, same) if ok for k in b), dtype=np.int64, count=count_b.sum())
+        return a[np.repeat(same, count_a)], count_a * same, b, count_b
+
+    def _encode_a(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A never joins a space that a letter follows with what stands before it, so each word between
+        such places is encoded once, with all others in one go."""
+        words = [[" " + word for word in WORD_START.split(text)] for text in texts]
+        known: dict[str, int] = {}
+        places = np.array([known.setdefault(word, len(known)) for text in words for word in text], dtype=np.int64)
+        # Only the first word of a text can start with other blanks. It stands alone.
+        joined = [bool(WORD_START.match(word)) for word in known]
+        alone = [word for word, ok in zip(known, joined) if not ok]
+        together = np.array(self.a.encode("".join(w for w, ok in zip(known, joined) if ok), add_special_tokens=False).ids, dtype=np.int64)
+        apart = [found.ids for found in self.a.encode_batch_fast(alone, add_special_tokens=False)]
+        ids = np.concatenate([together, *[np.array(found, dtype=np.int64) for found in apart]])
+        joined = np.array(joined, dtype=bool)
+        sizes = np.zeros(len(known), dtype=np.int64)
+        ends = np.cumsum([len(word.encode()) for word, ok in zip(known, joined) if ok])
+        sizes[joined] = np.diff(np.searchsorted(np.cumsum(self.sizes_a[together]), ends, side="right"), prepend=0)
+        sizes[~joined] = [len(found) for found in apart]
+        starts = np.zeros(len(known), dtype=np.int64)
+        order = np.argsort(~joined, kind="stable")
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+
+        taken = sizes[places]
+        total = np.cumsum(taken)
+        text = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+        all_ids = ids[np.repeat(starts[places] - total + taken, taken) + np.arange(taken.sum())]
+        return all_ids, np.bincount(text, weights=taken, minlength=len(texts)).astype(np.int64)
 
 
 @lru_cache(maxsize=2)
@@ -147,11 +178,8 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, group_a: np.ndarray, group_b: np.
 
 
 def _aligned(batch: pa.RecordBatch, both: Tokenizers, digest: bool, schema: pa.Schema) -> pa.RecordBatch:
-    ids_a, ids_b = both.encode(batch.column("text").to_pylist())
+    a, count_a, b, count_b = both.encode([text or "" for text in batch.column("text").to_pylist()])
     n_a, n_b = len(both.bytes_a), len(both.bytes_b)
-    count_a, count_b = np.array([len(ids) for ids in ids_a]), np.array([len(ids) for ids in ids_b])
-    a = np.fromiter((k for ids in ids_a for k in ids), dtype=np.int64, count=count_a.sum())
-    b = np.fromiter((k for ids in ids_b for k in ids), dtype=np.int64, count=count_b.sum())
     # Both have the same bytes, text after text, so the ends of all texts form two lists.
     group_a, group_b = matching_groups(np.cumsum(both.sizes_a[a]), np.cumsum(both.sizes_b[b]))
     n_groups = int(group_a[-1]) + 1 if len(a) else 0

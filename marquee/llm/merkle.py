@@ -56,8 +56,8 @@ def _band(items: pd.DataFrame) -> pd.DataFrame:
     while len(level) > 1 or (first > 0 and height < BAND):
         for k in range(len(items)):
             at = k >> height
-            before[k].append(level[at - 1] if at % 2 else "")
-            after[k].append(level[at + 1] if at % 2 == 0 and at + 1 < len(level) else "")
+            before[k].append(bytes.fromhex(level[at - 1]) if at % 2 else b"")
+            after[k].append(bytes.fromhex(level[at + 1]) if at % 2 == 0 and at + 1 < len(level) else b"")
         level = [hashlib.sha256("".join(level[k : k + 2]).encode()).hexdigest() for k in range(0, len(level), 2)]
         height += 1
     return items.assign(before=before, after=after, top=level[0])
@@ -67,7 +67,7 @@ def _raised(items: DataFrame, band: int) -> DataFrame:
     """Node rows of ``items``, with ``parent``, the name of the node ``top`` above each of them."""
     block = F.floor(F.col("place") / (1 << BAND)).alias("block")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields)
-    rows = items.groupBy("tree", block).applyInPandas(_band, f"{schema}, before array<string>, after array<string>, top string")
+    rows = items.groupBy("tree", block).applyInPandas(_band, f"{schema}, before array<binary>, after array<binary>, top string")
     return saved(rows.withColumn("parent", F.concat_ws("/", "tree", F.lit(band), block)), f"manifest-band-{band}")
 
 
@@ -114,14 +114,18 @@ def changed_rows(copy: DataFrame, original: Manifest, fields: list[str] = FIELDS
     return missing.join(new, same, "left").select("key", "leaf", "found")
 
 
-# What a digest becomes on its way past the siblings, and these siblings in order.
-FOLDED = "aggregate(arrays_zip({0}.before, {0}.after), {1}, (h, s) -> sha2(concat(s.before, h, s.after), 256))"
-SIBLINGS = "array_join(zip_with({0}.before, {0}.after, (b, a) -> concat(b, a)), '')"
+# What a digest becomes on its way past the siblings, and these siblings in order. Digests are hashed as
+# hex text, and carried as bytes.
+FOLDED = (
+    "unhex(aggregate(arrays_zip({0}.before, {0}.after), lower(hex({1})),"
+    " (h, s) -> sha2(concat(lower(hex(s.before)), h, lower(hex(s.after))), 256)))"
+)
+SIBLINGS = "aggregate(arrays_zip({0}.before, {0}.after), {1}, (p, s) -> concat(p, s.before, s.after))"
 CLIMB = f"""
 WITH RECURSIVE climb(key, leaf, subroot, proof, digest, node, band) AS (
   SELECT key, leaf, subroot, proof, digest, node, band FROM {{state}}
   UNION ALL
-  SELECT /*+ HINT */ c.key, c.leaf, coalesce(n.subroot, c.subroot), concat(c.proof, {SIBLINGS.format("n")}),
+  SELECT /*+ HINT */ c.key, c.leaf, coalesce(unhex(n.subroot), c.subroot), {SIBLINGS.format("n", "c.proof")},
          {FOLDED.format("n", "c.digest")}, n.parent, c.band + 1
   FROM climb c JOIN {{nodes}} n ON c.node = n.node)
 SELECT * FROM climb WHERE band = {{last}}
@@ -137,10 +141,10 @@ def verified(copy: DataFrame, original: Manifest, broadcast_nodes: int = BROADCA
     spark = copy.sparkSession
     changes = changed_rows(copy, original).withColumn("changed", F.lit(True)).withColumnsRenamed({"key": "k", "leaf": "l"})
     rows = original.leaves.join(changes, F.col("key").eqNullSafe(F.col("k")) & (F.col("digest") == F.col("l")), "left")
-    now = rows.withColumn("now", F.when(F.col("changed"), F.col("found")).otherwise(F.col("digest")))
+    now = rows.withColumn("now", F.unhex(F.when(F.col("changed"), F.col("found")).otherwise(F.col("digest"))))
     state = now.alias("n").selectExpr(
-        "key", "digest AS leaf", "CAST(NULL AS STRING) AS subroot", f"{SIBLINGS.format('n')} AS proof",
-        f"{FOLDED.format('n', 'now')} AS digest", "parent AS node", "0 AS band",
+        "key", "unhex(digest) AS leaf", "CAST(NULL AS BINARY) AS subroot", SIBLINGS.format("n", "X''") + " AS proof",
+        FOLDED.format("n", "now") + " AS digest", "parent AS node", "0 AS band",
     )
     # Lower bands can be too large to broadcast; each of their nodes has few leaves. Upper ones are small.
     low = sum(n > broadcast_nodes for n in original.bands)
@@ -148,9 +152,15 @@ def verified(copy: DataFrame, original: Manifest, broadcast_nodes: int = BROADCA
         if first < last:
             in_bands = F.substring_index(F.substring_index("node", "/", -2), "/", 1).cast("int").between(first, last - 1)
             state = _climbed(spark, state, original.nodes.filter(in_bands), last, hint)
+    text = lambda digest: F.lower(F.hex(digest))
     return state.select(
-        "key", "leaf", "subroot", F.lit(original.root).alias("root"), "proof", F.col("digest").alias("folded_root"),
-        F.coalesce(F.col("digest") == original.root, F.lit(False)).alias("verified"),
+        "key",
+        text("leaf").alias("leaf"),
+        text("subroot").alias("subroot"),
+        F.lit(original.root).alias("root"),
+        text("proof").alias("proof"),
+        text("digest").alias("folded_root"),
+        F.coalesce(text("digest") == original.root, F.lit(False)).alias("verified"),
     )
 
 
