@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -30,8 +30,11 @@ from marquee.llm.words import slices
 PIECE = 1 << 16
 PAIRS_AT_ONCE = 1 << 22
 
-#: A space before a letter or sign of the usual alphabets.
-WORD_START = re.compile(r" (?=[!-~À-ɏЀ-ӿ])")
+#: Between two words: before a single space that a letter or sign of the usual alphabets follows.
+WORD_START = re.compile(r"(?<=[^ ])(?= [!-~À-ɏЀ-ӿ])")
+PLAIN_WORD = re.compile(r" [!-~À-ɏЀ-ӿ](?:.*[^ ])?$", re.DOTALL)
+#: Characters of words that are encoded at once.
+RUN = 1 << 15
 
 ROW_SCHEMA = (
     "doc_id {id_type}, n_a long, n_b long, n_groups long, n_links long, groups string, pairs array<bigint>, links array<bigint>"
@@ -58,6 +61,8 @@ class Tokenizers:
         entries = {k: entry for entry, k in self.a.get_vocab(with_added_tokens=True).items()}
         self.bytes_a = [self._entry_bytes(entries.get(k, ""), letters) for k in range(max(entries) + 1)]
         self.bytes_b = [self._piece_bytes(self.b.id_to_piece(k)) for k in range(self.b.get_piece_size())]
+        if any(b" " in token.lstrip(b" ") for token in self.bytes_b):
+            raise ValueError(f"{path_b} has tokens that reach over words")
         self.sizes_a = np.array([len(t) for t in self.bytes_a])
         self.sizes_b = np.array([len(t) for t in self.bytes_b])
         # Every token as it is written within a list, at the end of A's list, of B's list, and of all.
@@ -76,40 +81,65 @@ class Tokenizers:
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """A's ids of all texts in a row, their number for each text, and the same for B.
 
-        A text that B doesn't give back has none."""
-        a, count_a = self._encode_a(texts)
-        found = self.b.encode(texts, num_threads=1)
-        same = [text != "" and b"".join(map(self.bytes_b.__getitem__, b)) == b" " + text.encode() for text, b in zip(texts, found)]
-        count_b = np.array([len(b) if ok else 0 for b, ok in zip(found, same)], dtype=np.int64)
-        b = np.fromiter((k for b, ok in zip(found, same) if ok for k in b), dtype=np.int64, count=count_b.sum())
-        return a[np.repeat(same, count_a)], count_a * same, b, count_b
-
-    def _encode_a(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A never joins a space that a letter follows with what stands before it, so each word between
-        such places is encoded once, with all others in one go."""
-        words = [[" " + word for word in WORD_START.split(text)] for text in texts]
+        A text that either of them doesn't give back has none. No token reaches over a space between two
+        words, so each word is encoded once, however often it occurs."""
+        words = [WORD_START.split(" " + text) if text else [] for text in texts]
         known: dict[str, int] = {}
         places = np.array([known.setdefault(word, len(known)) for text in words for word in text], dtype=np.int64)
-        # Only the first word of a text can start with other blanks. It stands alone.
-        joined = [bool(WORD_START.match(word)) for word in known]
-        alone = [word for word, ok in zip(known, joined) if not ok]
-        together = np.array(self.a.encode("".join(w for w, ok in zip(known, joined) if ok), add_special_tokens=False).ids, dtype=np.int64)
-        apart = [found.ids for found in self.a.encode_batch_fast(alone, add_special_tokens=False)]
-        ids = np.concatenate([together, *[np.array(found, dtype=np.int64) for found in apart]])
-        joined = np.array(joined, dtype=bool)
-        sizes = np.zeros(len(known), dtype=np.int64)
-        ends = np.cumsum([len(word.encode()) for word, ok in zip(known, joined) if ok])
-        sizes[joined] = np.diff(np.searchsorted(np.cumsum(self.sizes_a[together]), ends, side="right"), prepend=0)
-        sizes[~joined] = [len(found) for found in apart]
-        starts = np.zeros(len(known), dtype=np.int64)
-        order = np.argsort(~joined, kind="stable")
-        starts[order] = np.cumsum(sizes[order]) - sizes[order]
-
-        taken = sizes[places]
-        total = np.cumsum(taken)
         text = np.repeat(np.arange(len(texts)), [len(w) for w in words])
-        all_ids = ids[np.repeat(starts[places] - total + taken, taken) + np.arange(taken.sum())]
-        return all_ids, np.bincount(text, weights=taken, minlength=len(texts)).astype(np.int64)
+        encode_a = lambda parts: [found.ids for found in self.a.encode_batch_fast(parts, add_special_tokens=False)]
+        encode_b = lambda parts: self.b.encode([part[1:] for part in parts], num_threads=1)
+        runs = _runs(list(known))
+        found_a = _by_word(runs, encode_a, self.bytes_a, self.sizes_a)
+        found_b = _by_word(runs, encode_b, self.bytes_b, self.sizes_b)
+        broken = np.bincount(text, weights=((found_a[2] < 0) | (found_b[2] < 0))[places], minlength=len(texts)) > 0
+        out = []
+        for ids, starts, sizes in (found_a, found_b):
+            taken = np.where(broken[text], 0, sizes[places])
+            before = np.cumsum(taken) - taken
+            out.append(ids[np.repeat(starts[places] - before, taken) + np.arange(taken.sum())])
+            out.append(np.bincount(text, weights=taken, minlength=len(texts)).astype(np.int64))
+        return tuple(out)
+
+
+def _runs(words: list[str]) -> list[list[tuple[int, str]]]:
+    """The numbered ``words`` in runs of some length that can be encoded at once.
+
+    Words with blanks at the end or several at the start could join their neighbours, and stand alone."""
+    runs, run, length = [], [], 0
+    for k, word in enumerate(words):
+        if not PLAIN_WORD.match(word):
+            runs.append([(k, word)])
+            continue
+        run.append((k, word))
+        length += len(word)
+        if length > RUN:
+            runs.append(run)
+            run, length = [], 0
+    return [*runs, run] if run else runs
+
+
+def _by_word(runs: list, encode: Callable, tokens: list[bytes], token_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ids of all words of ``runs``, the first one and the number of each word's (-1 if they don't give it back)."""
+    n_words = sum(map(len, runs))
+    ids, starts, sizes = [], np.zeros(n_words, dtype=np.int64), np.full(n_words, -1)
+    done = 0
+    while runs:
+        again = []
+        parts = ["".join([word for _, word in run]) for run in runs]
+        for run, part, found in zip(runs, parts, encode(parts)):
+            if b"".join(map(tokens.__getitem__, found)) != part.encode():
+                again += [[word] for word in run] if len(run) > 1 else []
+                continue
+            ids.append(np.array(found, dtype=np.int64))
+            word_ends = np.cumsum([len(word.encode()) for _, word in run])
+            ends = np.searchsorted(np.cumsum(token_sizes[ids[-1]]), word_ends, side="right")
+            places = [k for k, _ in run]
+            sizes[places] = np.diff(ends, prepend=0)
+            starts[places] = done + ends - sizes[places]
+            done += len(found)
+        runs = again
+    return np.concatenate([np.zeros(0, dtype=np.int64), *ids]), starts, sizes
 
 
 @lru_cache(maxsize=2)

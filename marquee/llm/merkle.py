@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from marquee.llm.storage import saved
 from marquee.operators.ranking import number_within_groups
 
-BAND = 10
+#: Levels of a band.
+LEVELS = 10
 #: Node rows (about a kilobyte each) that are broadcast to the leaves; lower bands with more are shuffled.
 BROADCAST_NODES = 50_000
 
@@ -45,15 +46,15 @@ def row_digest(fields: list[str]) -> Column:
     return F.sha2(F.concat(*parts).cast("binary"), 256)
 
 
-def _band(items: pd.DataFrame) -> pd.DataFrame:
-    """The siblings of up to 1024 neighbours in one tree on their way to their common node.
+def _band(items: pd.DataFrame, levels: int) -> pd.DataFrame:
+    """The siblings of up to ``2**levels`` neighbours in one tree on their way to their common node.
 
-    If the tree has no other nodes, the way ends where one is left; otherwise it is ten levels long."""
+    If the tree has no other nodes, the way ends where one is left; otherwise it has all levels."""
     items = items.sort_values("place")
     level, first = items["digest"].tolist(), items["place"].iloc[0]
     before, after = [[] for _ in level], [[] for _ in level]
     height = 0
-    while len(level) > 1 or (first > 0 and height < BAND):
+    while len(level) > 1 or (first > 0 and height < levels):
         for k in range(len(items)):
             at = k >> height
             before[k].append(bytes.fromhex(level[at - 1]) if at % 2 else b"")
@@ -63,11 +64,12 @@ def _band(items: pd.DataFrame) -> pd.DataFrame:
     return items.assign(before=before, after=after, top=level[0])
 
 
-def _raised(items: DataFrame, band: int) -> DataFrame:
+def _raised(items: DataFrame, band: int, levels: int) -> DataFrame:
     """Node rows of ``items``, with ``parent``, the name of the node ``top`` above each of them."""
-    block = F.floor(F.col("place") / (1 << BAND)).alias("block")
+    block = F.floor(F.col("place") / (1 << levels)).alias("block")
+    ways = lambda rows: _band(rows, levels)
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in items.schema.fields)
-    rows = items.groupBy("tree", block).applyInPandas(_band, f"{schema}, before array<binary>, after array<binary>, top string")
+    rows = items.groupBy("tree", block).applyInPandas(ways, f"{schema}, before array<binary>, after array<binary>, top string")
     return saved(rows.withColumn("parent", F.concat_ws("/", "tree", F.lit(band), block)), f"manifest-band-{band}")
 
 
@@ -75,19 +77,21 @@ def _numbered(items: DataFrame, order: list[Column]) -> DataFrame:
     return number_within_groups(items, ["tree"], order, "place").withColumn("place", F.col("place") - 1)
 
 
-def manifest(docs: DataFrame, fields: list[str] = FIELDS, key: str = "doc_id", group: str = "lang") -> Manifest:
+def manifest(
+    docs: DataFrame, fields: list[str] = FIELDS, key: str = "doc_id", group: str = "lang", levels: int = LEVELS
+) -> Manifest:
     """Build the tree over all rows of ``docs`` and store it.
 
     Rows with the same ``key`` are leaves of their own, in order of their digests. A null ``group`` comes
     first, then the groups bytewise. A table without rows has no root. Other columns don't count."""
     tree = F.coalesce(F.concat(F.lit("="), F.col(group)), F.lit(""))
     digests = saved(docs.select(F.col(key).alias("key"), tree.alias("tree"), row_digest(fields).alias("digest")), "row-digests")
-    leaves = rows = _raised(_numbered(digests, [F.col("key"), F.col("digest")]), 0)
+    leaves = rows = _raised(_numbered(digests, [F.col("key"), F.col("digest")]), 0, levels)
     nodes, bands, joined = None, [], False
     while True:
         # Each block's first row speaks for the node above it.
-        tops = rows.filter(F.col("place") % (1 << BAND) == 0).select(
-            F.col("parent").alias("node"), "tree", F.floor(F.col("place") / (1 << BAND)).alias("place"), F.col("top").alias("digest")
+        tops = rows.filter(F.col("place") % (1 << levels) == 0).select(
+            F.col("parent").alias("node"), "tree", F.floor(F.col("place") / (1 << levels)).alias("place"), F.col("top").alias("digest")
         )
         subroot = F.lit(None).cast("string")
         if tops.filter("place > 0").isEmpty():
@@ -96,7 +100,7 @@ def manifest(docs: DataFrame, fields: list[str] = FIELDS, key: str = "doc_id", g
             # Every group has come to its subroot: these are the leaves of the last tree.
             named = tops.select("node", F.lit("*").alias("tree"), F.col("tree").alias("name"), "digest")
             tops, subroot, joined = _numbered(named, [F.col("name")]).drop("name"), F.col("digest"), True
-        rows = _raised(tops.withColumn("subroot", subroot), len(bands) + 1)
+        rows = _raised(tops.withColumn("subroot", subroot), len(bands) + 1, levels)
         bands.append(rows.count())
         nodes = rows if nodes is None else nodes.unionByName(rows)
     last = tops.first()
