@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions import file_extension
+from marquee.operators.inference import narrowest_type, type_bits
 from marquee.operators.latest import latest_per_key
 from marquee.plans.profiling import field_rule_checks
 from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.files import copy_objects
 from marquee.sinks.tables import commit_table, current_version, read_versioned, replace_table
 from marquee.sources.landing import (
+    NULL_TOKENS,
     csv_exports,
     parse_csv_exports,
     parse_page_files,
     quarantined_exports,
+    read_export_fields,
     typed_export_rows,
 )
 from marquee.sources.tables import MOVIE_COLUMNS, read_table
@@ -131,6 +134,39 @@ def landing_quarantine_report(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def export_schemas(files: DataFrame) -> DataFrame:
+    """The columns of every landed CSV export, by the names in its own header, with inferred types.
+
+    One row per header column, ``known`` to the catalog or ``extra``, and one per catalog column that the
+    header lacks (``missing``). ``n_present`` counts values that are neither empty nor ``NA``."""
+    rows = read_export_fields(files)
+    cells = rows.select("source_path", "record_no", F.posexplode("fields").alias("at", "text"))
+    is_header = F.col("record_no") == 0
+    value = F.when(~is_header & ~F.col("text").isin(*NULL_TOKENS), F.col("text"))
+    columns = cells.groupBy("source_path", (F.col("at") + 1).alias("position")).agg(
+        F.max(F.when(is_header, F.col("text"))).alias("column_name"),
+        narrowest_type(F.bit_and(type_bits(value))).alias("data_type"),
+        F.count(value).alias("n_present"),
+    )
+    status = F.when(F.col("column_name").isin(*MOVIE_COLUMNS), "known").otherwise("extra")
+    found = columns.select("source_path", "position", "column_name", status.alias("status"), "data_type", "n_present")
+    lacking = F.array_except(F.array(*map(F.lit, MOVIE_COLUMNS)), "fields")
+    missing = rows.filter(is_header).select(
+        "source_path",
+        F.lit(None).cast("int").alias("position"),
+        F.explode(lacking).alias("column_name"),
+        F.lit("missing").alias("status"),
+        F.lit(None).cast("string").alias("data_type"),
+        F.lit(0).cast("bigint").alias("n_present"),
+    )
+    return found.unionByName(missing)
+
+
+def landed_export_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each landed export holds, matched with the catalog's columns, to notice drift before loading."""
+    return export_schemas(_files(spark, tables_dir, ["path", "content"]))
+
+
 def landing_json_pages_ingest(
     spark: SparkSession, tables_dir: str, warehouse: str | None = None
 ) -> DataFrame:

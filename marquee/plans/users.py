@@ -19,6 +19,7 @@ from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.files import write_text
 from marquee.sinks.tables import commit_table, current_version, read_versioned, replace_table
 from marquee.sources.api_pages import (
+    field_inventory,
     parse_pages,
     records_of,
     rejected_pages,
@@ -26,6 +27,7 @@ from marquee.sources.api_pages import (
     user_records,
     with_rejection_reason,
 )
+from marquee.sources.rest import Requests, fetch_until_final, is_final
 from marquee.sources.tables import read_table
 
 # The logical date a load is stamped with when the caller names none. A fixed default keeps a
@@ -188,25 +190,29 @@ USER_API_LOAD_ATOMIC_SQL = USER_API_LOAD_SQL
 
 
 def load_users_from_api(
-    spark: SparkSession,
-    url_template: str,
-    pages: int,
+    urls: DataFrame,
     warehouse: str,
+    request: Requests | None = None,
     run_date: str | dt.date | None = None,
+    max_attempts: int | None = 5,
+    pause: float = 1.0,
 ) -> DataFrame:
-    """Fetch ``pages`` pages of a users API in the tasks, keep the raw responses in
-    ``api_pages_raw``, then load them like :func:`user_api_load` into a versioned
-    ``api_users`` table. The responses are written before parsing, so the load and the
-    rejection report see the same fetch."""
-    from marquee.sources.rest import fetch_pages, page_urls
+    """Ask a users API for every ``url`` of ``urls`` until it answers, and replace ``api_users`` with the users.
 
+    Every response goes to ``api_responses``, failed attempts too. ``api_url_rejects`` lists the urls that
+    gave no users, with the last status and the reason: ``no_response`` or ``unavailable`` if all attempts
+    failed, ``http_error`` or ``bad_body`` if the answer can't be loaded. Neither stops the load."""
+    spark = urls.sparkSession
     day = resolve_run_date(spark, run_date)
-    raw = f"{warehouse}/api_pages_raw"
-    replace_table(fetch_pages(page_urls(spark, url_template, pages)), raw)
-    rows, rejected = _parse_once(spark.read.parquet(raw), day)
-    replace_table(rejected, f"{warehouse}/api_page_rejects")
-    commit_table(rows, f"{warehouse}/api_users")
-    return read_versioned(spark, f"{warehouse}/api_users")
+    responses = fetch_until_final(urls, f"{warehouse}/api_responses", request, max_attempts, pause)
+    last = latest_per_key(responses, ["url"], ["attempt"], ["attempt", "fetched_at", "status", "body"])
+    answered = last.filter(is_final("status")).withColumn("page_id", F.lit(None).cast("bigint"))
+    rows, rejected = _parse_once(answered, day)
+    gave_up = F.when(F.col("status").isNull(), "no_response").otherwise("unavailable")
+    failed = last.filter(~is_final("status")).select("url", "status", gave_up.alias("reason"))
+    replace_table(rejected.drop("page_id").unionByName(failed), f"{warehouse}/api_url_rejects")
+    replace_table(rows, f"{warehouse}/api_users")
+    return spark.read.parquet(f"{warehouse}/api_users")
 
 
 def latest_user_state(pages: DataFrame) -> DataFrame:
@@ -292,6 +298,57 @@ WHERE email IS NULL
 """
 
 
+def trace_loads(loads: DataFrame, pages: DataFrame) -> DataFrame:
+    """The API record behind every loaded user row, and whether the two agree.
+
+    A load's source is the latest record of its id (ties: greater page_id, then later position) fetched
+    before the end of the load day in UTC. ``status`` is ``same``, ``different`` or ``no_source``.
+
+    Only the last record of a day can be a source, so an id has at most one row per day on either side,
+    however often it is fetched, and the two are matched in one pass over its days."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("fetched_at") / 86400).cast("int"))
+    records = user_records(pages).filter("id IS NOT NULL").withColumn("day", day)
+    found = ["page_id", "fetched_at", *USER_ATTRIBUTES]
+    daily = latest_per_key(records, ["id", "day"], ["fetched_at", "page_id", "pos"], found)
+    daily = daily.select("id", "day", F.lit(0).alias("is_load"), F.struct(*found).alias("record"))
+    loaded = loads.select("id", "import_date", *USER_ATTRIBUTES).distinct()
+    loaded = loaded.select("id", F.col("import_date").alias("day"), F.lit(1).alias("is_load"), F.struct(*USER_ATTRIBUTES).alias("row"))
+    # On one day the record comes before the load, so a load sees it.
+    until_now = Window.partitionBy("id").orderBy("day", "is_load").rowsBetween(Window.unboundedPreceding, 0)
+    both = daily.unionByName(loaded, allowMissingColumns=True)
+    traced = both.withColumn("source", F.last("record", ignorenulls=True).over(until_now)).filter("is_load = 1")
+    agree = F.lit(True)
+    for name in USER_ATTRIBUTES:
+        agree = agree & F.col(f"row.{name}").eqNullSafe(F.col(f"source.{name}"))
+    status = F.when(F.col("source").isNull(), "no_source").when(agree, "same").otherwise("different")
+    return traced.select("id", F.col("day").alias("import_date"), "source.page_id", "source.fetched_at", status.alias("status"))
+
+
+def user_load_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trace every loaded user row to the API record it should come from."""
+    return trace_loads(_api_users(spark, tables_dir), _pages(spark, tables_dir))
+
+
+USER_LOAD_LINEAGE_SQL = f"""
+WITH loads AS (SELECT DISTINCT id, import_date, name, username, email, city FROM api_users),
+records AS ({USER_RECORDS_SQL}),
+sources AS (
+  SELECT l.id, l.import_date, r.* EXCLUDE (id) FROM loads l JOIN records r
+    ON l.id = r.id AND r.fetched_at < (l.import_date + 1)::TIMESTAMP AT TIME ZONE 'UTC'
+  QUALIFY row_number() OVER (PARTITION BY l.id, l.import_date ORDER BY r.fetched_at DESC, r.page_id DESC, r.pos DESC) = 1)
+SELECT l.id, l.import_date, s.page_id, s.fetched_at,
+       CASE WHEN s.page_id IS NULL THEN 'no_source'
+            WHEN (l.name, l.username, l.email, l.city) IS NOT DISTINCT FROM (s.name, s.username, s.email, s.city) THEN 'same'
+            ELSE 'different' END AS status
+FROM loads l LEFT JOIN sources s ON l.id = s.id AND l.import_date = s.import_date
+"""
+
+
+def api_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field the API delivers, with its JSON types and how often each occurs, to notice changes."""
+    return field_inventory(_pages(spark, tables_dir))
+
+
 # --- the star schema over api_users ------------------------------------------------------
 
 DIM_USERS_QUERY = "SELECT id AS user_id, name, username, email, city FROM {table}"

@@ -88,6 +88,14 @@ def parse_fields(record: str) -> list[str]:
         return []
 
 
+def decoded_records(content: bytes | None) -> list[str] | None:
+    """The raw records of a landed CSV file, header first; none if it is empty, null if it is not UTF-8."""
+    try:
+        return split_records(bytes(content or b"").decode("utf-8").removeprefix("\ufeff"))
+    except UnicodeDecodeError:
+        return None
+
+
 def parse_export(path: str, content: bytes | None) -> Iterator[dict]:
     """Parse one export file into dicts with ``PARSED_EXPORT_SCHEMA``'s fields.
 
@@ -95,16 +103,10 @@ def parse_export(path: str, content: bytes | None) -> Iterator[dict]:
     from the header's (kept with its raw text) and ``undecodable`` for a file that is not
     UTF-8 (one row for the whole file).
     """
-    if not content:
-        return
-    try:
-        text = bytes(content).decode("utf-8")
-    except UnicodeDecodeError:
+    records = decoded_records(content)
+    if records is None:
         yield {"source_path": path, "record_no": None, "status": "undecodable", "raw": None}
         return
-    if text.startswith("\ufeff"):
-        text = text[1:]
-    records = split_records(text)
     if not records:
         return
     header = parse_fields(records[0])
@@ -122,6 +124,22 @@ def parse_export(path: str, content: bytes | None) -> Iterator[dict]:
         yield row
 
 
+def read_export_fields(files: DataFrame) -> DataFrame:
+    """The fields of landed CSV exports with any header: source_path, record_no (0 for the header)
+    and ``fields``, as text. Undecodable files and ragged records are left out."""
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for path, content in zip(batch["path"], batch["content"]):
+                fields = [parse_fields(record) for record in decoded_records(content) or []]
+                kept = [(number, row) for number, row in enumerate(fields) if len(row) == len(fields[0])]
+                numbers, rows = zip(*kept) if kept else ((), ())
+                yield pd.DataFrame({"source_path": path, "record_no": pd.Series(numbers, dtype="int32"), "fields": pd.Series(rows, dtype=object)})
+
+    schema = "source_path string, record_no int, fields array<string>"
+    return csv_exports(files).select("path", "content").mapInPandas(parse, schema)
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     names = PARSED_EXPORT_SCHEMA.fieldNames()
     for batch in batches:
@@ -147,8 +165,8 @@ def _utc_timestamp(text: Column) -> Column:
     return F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy-MM-dd HH:mm:ss[.SSSSSS]X"))
 
 
-def typed_export_rows(parsed: DataFrame) -> DataFrame:
-    """The ``ok`` records with the catalog's types, plus source_path."""
+def typed_export_rows(parsed: DataFrame, place: tuple[str, ...] = ("source_path",)) -> DataFrame:
+    """The ``ok`` records with the catalog's types, after the columns that say where they stood."""
     ok = parsed.filter(F.col("status") == "ok")
     columns = []
     for field in MOVIE_SCHEMA.fields:
@@ -158,7 +176,7 @@ def typed_export_rows(parsed: DataFrame) -> DataFrame:
         elif field.dataType != StringType():
             c = c.try_cast(field.dataType)
         columns.append(c.alias(field.name))
-    return ok.select("source_path", *columns)
+    return ok.select(*place, *columns)
 
 
 def quarantined_exports(parsed: DataFrame) -> DataFrame:

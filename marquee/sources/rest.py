@@ -10,10 +10,10 @@ Persist them before parsing: every action on an unpersisted fetch calls the API
 from __future__ import annotations
 
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -86,6 +86,51 @@ def fetch_pages(
     return urls.select("page_id", "url").mapInPandas(fetch, USER_API_PAGE_SCHEMA)
 
 
+#: Sends one request for every row (url, attempt) and gives the responses: url, attempt, fetched_at,
+#: status, body. A url without a row in the result is not asked again.
+Requests = Callable[[DataFrame], DataFrame]
+
+
+def http_requests(timeout: float = 30.0) -> Requests:
+    """Requests over HTTP, sent by the tasks, each with a ``timeout`` in seconds."""
+
+    def request(pending: DataFrame) -> DataFrame:
+        asked = pending.withColumnRenamed("attempt", "page_id")
+        return fetch_pages(asked, timeout, retries=0).withColumn("attempt", F.col("page_id").cast("int")).drop("page_id")
+
+    return request
+
+
+def is_final(status: Column | str) -> Column:
+    """Whether asking again is pointless: the call was answered, and not by a rate limit or a server error."""
+    status = F.col(status) if isinstance(status, str) else status
+    return status.isNotNull() & (status != 429) & ~status.between(500, 599)
+
+
+def fetch_until_final(
+    urls: DataFrame, path: str, request: Requests | None = None, max_attempts: int | None = 5, pause: float = 1.0
+) -> DataFrame:
+    """Ask for each distinct ``url`` until its answer is final, at most ``max_attempts`` times.
+
+    Urls are asked in waves: one Spark job asks for all that have no final answer yet, and the next one
+    starts after a ``pause`` in seconds that doubles each time, so no task sleeps. Each wave is written to
+    ``path`` before the next, so every response is kept and no url is asked twice for one attempt when
+    results are read. Returns all responses."""
+    spark = urls.sparkSession
+    request = request or http_requests()
+    pending = urls.filter("url IS NOT NULL").select("url").distinct()
+    attempt = 1
+    while True:
+        wave = f"{path}/wave={attempt}"
+        request(pending.withColumn("attempt", F.lit(attempt))).write.mode("overwrite").parquet(wave)
+        pending = spark.read.parquet(wave).filter(~is_final("status")).select("url")
+        if attempt == max_attempts or pending.isEmpty():
+            break
+        time.sleep(pause * 2 ** (attempt - 1))
+        attempt += 1
+    return spark.read.parquet(*[f"{path}/wave={n}" for n in range(1, attempt + 1)])
+
+
 # The same fetch as a Spark data source, for ``spark.read.format("paged_json_api")``. Each
 # input partition is a range of page numbers: the driver plans only the ranges, and every
 # page is fetched inside a task.

@@ -27,12 +27,14 @@ def test_pages_are_fetched_in_tasks_and_loaded(spark, scratch):
     assert {r.url.rsplit("/", 1)[-1]: r.status for r in fetched} == {
         "page1.json": 200, "page2.json": 200, "page3.json": 200, "page4.json": None,
     }
-    users = load_users_from_api(spark, template, 4, os.path.join(scratch, "wh"), run_date="2025-07-01")
+    users = load_users_from_api(page_urls(spark, template, 4), os.path.join(scratch, "wh"), max_attempts=2, pause=0)
     assert [(r.id, r.name, r.city, str(r.import_date)) for r in users.collect()] == [
         (1, "Ana", "Novi Sad", "2025-07-01")
     ]
-    rejects = spark.read.parquet(os.path.join(scratch, "wh", "api_page_rejects"))
-    assert sorted((r.page_id, r.reason) for r in rejects.collect()) == [(2, "bad_body"), (3, "no_response")]
+    rejects = spark.read.parquet(os.path.join(scratch, "wh", "api_url_rejects")).collect()
+    assert sorted((r.url[-6], r.reason) for r in rejects) == [("3", "bad_body"), ("4", "no_response")]
+    responses = spark.read.parquet(os.path.join(scratch, "wh", "api_responses")).collect()
+    assert sorted((r.url[-6], r.attempt) for r in responses) == [("1", 1), ("2", 1), ("3", 1), ("4", 1), ("4", 2)]
 
 
 def test_flagship_reads_a_csv_export(spark, odd, scratch):
