@@ -1,18 +1,22 @@
-"""Jobs over the catalog as a whole: films held twice, the people behind them, and where bad values come from."""
+"""Jobs over the catalog as a whole: films held twice, the people behind them, where bad
+values come from, and a layout for filters."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions import split_list, strip_ws
+from marquee.functions import split_list, strip_ws, vote_value
 from marquee.operators.latest import latest_movie_versions, latest_per_key
 from marquee.operators.linkage import linked_groups
+from marquee.operators.ranking import number_within_groups
 from marquee.plans.profiling import field_rule_checks
 from marquee.session import ensure_checkpoint_dir, new_run_dir
 from marquee.sinks.tables import replace_table
 from marquee.sources.landing import parse_csv_exports, typed_export_rows
-from marquee.sources.tables import read_table
+from marquee.sources.tables import MOVIE_COLUMNS, read_table
 
 
 # The characters that strip_ws removes, in SQL.
@@ -143,3 +147,35 @@ def catalog_quality_by_source(spark: SparkSession, tables_dir: str) -> DataFrame
     """Where bad values come from: rule failures of every landed export and of the catalog around their merge."""
     columns = ["title_id", "updated_at", "duration", "avg_vote", "year", "date_published"]
     return quality_by_source(read_table(spark, tables_dir, "movies", columns), read_table(spark, tables_dir, "landing_files"))
+
+
+def in_filter_blocks(titles: DataFrame, columns: list[str], key: str, cuts: int = 8) -> DataFrame:
+    """``titles`` with ``block``, such that each block spans a small range of every one of ``columns``.
+
+    Rows are cut into ``cuts`` equal parts along the first column, each part along the second, and so on.
+    A value lies in at most two parts that hold other values too, so a filter on any one column needs at
+    most ``2 / cuts`` of the other rows. Parts are cut by row number, not by value, so a frequent value
+    fills several blocks instead of making a large one. ``key`` is unique."""
+    ensure_checkpoint_dir(titles.sparkSession)
+    placed = titles.select(key, *columns, F.lit(0).cast("bigint").alias("block")).checkpoint(eager=True)
+    size = placed.count()
+    for column in columns:
+        size = max(1, math.ceil(size / cuts))
+        numbered = number_within_groups(placed, ["block"], [F.col(column).asc_nulls_last(), F.col(key)], "n")
+        part = F.floor((F.col("n") - 1) / size)
+        placed = numbered.withColumn("block", F.col("block") * cuts + part).drop("n")
+    return titles.join(placed.select(key, "block"), key)
+
+
+def catalog_filter_layout(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the current catalog so that a filter on year, vote or votes reads only part of it.
+
+    Table ``catalog_by_filter`` has a folder per block, and readers skip files by the ranges in their
+    footers. It holds all columns; those that filters use are returned."""
+    warehouse = warehouse or new_run_dir(spark, "warehouse")
+    titles = _current_titles(spark, tables_dir, [c for c in MOVIE_COLUMNS if c != "title_id"])
+    titles = titles.withColumn("vote", vote_value("avg_vote"))
+    blocks = in_filter_blocks(titles, ["year", "vote", "votes"], "title_id")
+    replace_table(blocks.repartition("block"), f"{warehouse}/catalog_by_filter", partition_by=["block"])
+    stored = spark.read.parquet(f"{warehouse}/catalog_by_filter")
+    return stored.select("title_id", "year", "vote", "votes", F.col("block").cast("bigint").alias("block"))
