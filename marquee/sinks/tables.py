@@ -1,18 +1,17 @@
 """Table sinks: plain replacement, and versioned tables whose replacement is one commit.
 
-A *versioned table* is a folder holding full snapshots under ``_versions/<version>`` and one
-empty marker file per finished snapshot under ``_commits/<version>``. A snapshot becomes the
-current content only when its marker is created, which is a single atomic file-system
-operation, so readers never see a table half written or empty, and a failed job leaves the
-previous snapshot current. Version names sort by creation time. Old snapshots are kept; they
-are what makes a reader that started earlier safe.
+A *versioned table* is a folder with a full snapshot per version, named by a number. A snapshot is
+written beside them and then renamed to the next number, which fails if another writer took it, so
+readers never see a table half written or empty, and no update is lost. Old snapshots are kept; they
+are what makes a reader that started earlier safe. This needs a file system whose rename is atomic,
+such as HDFS.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from marquee.session import ensure_checkpoint_dir
@@ -40,51 +39,42 @@ def replace_table(
     writer.save(path)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark._jsc.hadoopConfiguration()), hpath
+def _snapshots(path: str) -> str:
+    return f"{path.rstrip('/')}/snapshots"
 
 
-def _commit_names(spark: SparkSession, path: str) -> list[str]:
-    fs, commits = _fs(spark, f"{path.rstrip('/')}/_commits")
-    if not fs.exists(commits):
-        return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(commits))
-
-
-def current_version(spark: SparkSession, path: str) -> str | None:
-    """Name of the committed snapshot of the versioned table at ``path``, or None."""
-    names = _commit_names(spark, path)
-    return names[-1] if names else None
+def current_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest snapshot of the versioned table at ``path``; 0 if it has none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(_snapshots(path))
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    return max((int(s.getPath().getName()) for s in fs.listStatus(folder)), default=0) if fs.exists(folder) else 0
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
-    """The committed content of the versioned table at ``path``, or None when it has none."""
+    """The current content of the versioned table at ``path``, or None when it has none."""
     version = current_version(spark, path)
-    if version is None:
-        return None
-    return spark.read.parquet(f"{path.rstrip('/')}/_versions/{version}")
-
+    return spark.read.parquet(f"{_snapshots(path)}/{version}") if version else None
 
-_ANY = object()
 
+def commit_table(df: DataFrame, path: str, base: int | None = None) -> int:
+    """Write ``df`` as the next snapshot of the versioned table at ``path`` and return its number.
 
-def commit_table(df: DataFrame, path: str, tag: str | None = None, base: str | None | object = _ANY) -> str:
-    """Write ``df`` as a new snapshot of the versioned table at ``path`` and commit it.
-
-    The snapshot is written completely first (so ``df`` may read the current snapshot), then
-    its marker is created. With ``base``, the version that ``df`` was made from (None for an empty
-    table), a commit by someone else since then raises instead of being lost. Returns the
-    version name.
-    """
+    ``base`` is the version that ``df`` was made from (by default the current one when the call starts).
+    If another writer has committed since then, this raises, and the table stays as that writer left it."""
     spark = df.sparkSession
-    version = f"{time.time_ns():020d}-{tag or uuid.uuid4().hex[:12]}"
-    root = path.rstrip("/")
-    df.write.mode("errorifexists").parquet(f"{root}/_versions/{version}")
-    if base is not _ANY and current_version(spark, path) != base:
-        raise RuntimeError(f"{root} has a newer version than {base}")
-    fs, marker = _fs(spark, f"{root}/_commits/{version}")
-    if not fs.createNewFile(marker):
-        raise RuntimeError(f"commit marker already exists: {root}/_commits/{version}")
+    version = (current_version(spark, path) if base is None else base) + 1
+    written = f"{path.rstrip('/')}/unfinished/{uuid.uuid4().hex}"
+    df.write.parquet(written)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    source, target = hadoop.Path(written), hadoop.Path(f"{_snapshots(path)}/{version}")
+    conf = spark._jsc.hadoopConfiguration()
+    source.getFileSystem(conf).mkdirs(target.getParent())
+    files = hadoop.FileContext.getFileContext(source.getFileSystem(conf).getUri(), conf)
+    no_options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        files.rename(source, target, no_options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in str(error.java_exception):
+            raise
+        raise RuntimeError(f"{path} has a newer version than {version - 1}") from error
     return version

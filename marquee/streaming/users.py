@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from marquee.streaming import ANY_AGE
-from marquee.sinks.upserts import append_winners, compact, read_current
 from marquee.sources.api_pages import rejected_pages, user_records
 from marquee.sources.tables import USER_API_PAGE_SCHEMA
+from marquee.streaming import ANY_AGE
+from marquee.streaming.latest import latest_writer, read_latest
 
-USER_STATE_COLUMNS = ["id", "name", "username", "email", "city", "fetched_at"]
+USER_STATE = "id BIGINT, name STRING, username STRING, email STRING, city STRING, fetched_at TIMESTAMP"
 
 
 ORDER = ["fetched_at", "page_id", "pos"]
@@ -24,7 +24,6 @@ def users_latest_writer(
     table_path: str,
     quarantine_dir: str,
     files_per_batch: int | None = None,
-    compact_every: int = 100,
 ) -> DataStreamWriter:
     """The latest-profile upsert as an unstarted stream writer; pick a trigger and start it
     (see :func:`run_users_latest` for what each micro-batch does)."""
@@ -33,11 +32,11 @@ def users_latest_writer(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     pages = reader.parquet(source_dir)
 
+    write = latest_writer(table_path, ["id"], ORDER, VALUES)
+
     def merge(batch: DataFrame, epoch_id: int) -> None:
         rejected_pages(batch).write.mode("overwrite").parquet(f"{quarantine_dir}/epoch={epoch_id}")
-        append_winners(user_records(batch), table_path, epoch_id, ["id"], ORDER, VALUES)
-        if (epoch_id + 1) % compact_every == 0:
-            compact(batch.sparkSession, table_path, ["id"], ORDER, VALUES)
+        write(user_records(batch), epoch_id)
 
     return pages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
 
@@ -49,27 +48,20 @@ def run_users_latest(
     table_path: str,
     quarantine_dir: str,
     files_per_batch: int | None = None,
-    compact_every: int = 100,
 ) -> DataFrame:
     """Maintain the latest profile per user in a keyed table while pages arrive.
 
     Per id the record with the greatest (fetched_at, page_id, position) wins over everything
     seen so far, so a late page with an older fetch never overwrites newer data; each
-    micro-batch appends only its own winners to the table's upsert log. Rejected pages of
-    each micro-batch go to ``quarantine_dir/epoch=<n>``, replaced on a replay. Every
-    ``compact_every`` epochs the log is folded into a new base snapshot. Processes what has
-    arrived, stops, and returns the current table.
+    micro-batch writes only its own rows. Rejected pages of each micro-batch go to
+    ``quarantine_dir/epoch=<n>``, replaced on a replay. Processes what has arrived, stops, and
+    returns the current table.
     """
     writer = users_latest_writer(
-        spark, source_dir, checkpoint_dir, table_path, quarantine_dir, files_per_batch, compact_every
+        spark, source_dir, checkpoint_dir, table_path, quarantine_dir, files_per_batch
     )
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    current = read_current(spark, table_path, ["id"], ORDER, VALUES)
-    if current is None:
-        return spark.createDataFrame(
-            [], "id BIGINT, name STRING, username STRING, email STRING, city STRING, fetched_at TIMESTAMP"
-        )
-    return current.select(*USER_STATE_COLUMNS)
+    return read_latest(spark, table_path, ["id"], ORDER, VALUES, USER_STATE)

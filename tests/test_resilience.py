@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.plans.movies import longest_movie_per_year_from_export, movie_sample_by_year
 from marquee.sinks.files import store_options
-from marquee.sinks.tables import commit_table, current_version
+from marquee.sinks.tables import commit_table, current_version, read_versioned
 from marquee.sources.api_pages import is_json_array, user_records
 from marquee.sources.landing import parse_export
 from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA
@@ -77,13 +78,24 @@ def test_a_sample_does_not_depend_on_the_layout(spark, sf001, scratch):
 
 def test_a_commit_on_a_stale_version_raises(spark, scratch):
     frame = spark.range(1)
-    base = commit_table(frame, f"{scratch}/t", base=None)
+    base = commit_table(frame, f"{scratch}/t", base=0)
     newer = commit_table(frame, f"{scratch}/t", base=base)
     with pytest.raises(RuntimeError, match="newer"):
         commit_table(frame, f"{scratch}/t", base=base)
     assert current_version(spark, f"{scratch}/t") == newer
 
 
+def test_of_two_writers_with_one_base_only_one_commits(spark, scratch):
+    wait = F.udf(lambda n: time.sleep(3) or n, "long")
+    with ThreadPoolExecutor(1) as other:
+        slow = other.submit(commit_table, spark.range(1).select(wait("id").alias("id")), f"{scratch}/t", 0)
+        time.sleep(0.5)
+        assert commit_table(spark.range(5), f"{scratch}/t", base=0) == 1
+        with pytest.raises(RuntimeError, match="newer"):
+            slow.result()
+    assert current_version(spark, f"{scratch}/t") == 1 and read_versioned(spark, f"{scratch}/t").count() == 5
+
+
 def test_copies_go_to_the_configured_store():
     settings = {"fs.s3a.endpoint": "http://store:9000", "fs.s3a.path.style.access": "true", "fs.s3a.access.key": "made-up"}
     options = store_options(settings)

@@ -34,7 +34,7 @@ def test_per_year_counts_survive_a_restart(spark, scratch):
     first = [_movie("a", 2019, 1), _movie("a", 2019, 1), _movie("b", None, 2)]
     second = [_movie("c", 2019, 3), _movie("d", 2001, 4), _movie("e", None, 5)]
     _land(spark, first, source)
-    counts = run_movies_per_year(spark, source, f"{work}/ckpt", f"{work}/out", compact_every=1)
+    counts = run_movies_per_year(spark, source, f"{work}/ckpt", f"{work}/out")
     assert sorted(map(tuple, counts.collect()), key=repr) == sorted([(2019, 2), (None, 1)], key=repr)
     _land(spark, second, source)
     counts = run_movies_per_year(spark, source, f"{work}/ckpt", f"{work}/out")
@@ -49,10 +49,10 @@ def test_catalog_upsert_ignores_late_older_rows(spark, scratch):
     _land(spark, [_movie("a", 2019, 10, "new title")], source)
     run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog")
     _land(spark, [_movie("a", 2019, 5, "late old title"), _movie("b", 2020, 1, "b")], source)
-    catalog = run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog", compact_every=2)
+    catalog = run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog")
     assert sorted((r.title_id, r.title) for r in catalog.collect()) == [("a", "new title"), ("b", "b")]
     _land(spark, [_movie("b", 2020, 30, "b again")], source)
-    catalog = run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog", compact_every=2)
+    catalog = run_catalog_upsert(spark, source, f"{work}/ckpt", f"{work}/catalog")
     assert sorted((r.title_id, r.title) for r in catalog.collect()) == [("a", "new title"), ("b", "b again")]
 
 
@@ -118,7 +118,7 @@ def test_landing_ingest_before_the_folder_exists(spark, scratch):
 
 
 def test_writer_runs_as_a_continuous_query(spark, scratch):
-    from marquee.sinks.upserts import read_current
+    from marquee.streaming.latest import read_latest
     from marquee.streaming.movies import CATALOG_COLUMNS, catalog_upsert_writer
 
     source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
@@ -132,5 +132,6 @@ def test_writer_runs_as_a_continuous_query(spark, scratch):
         query.processAllAvailable()
     finally:
         query.stop()
-    current = read_current(spark, f"{work}/catalog", ["title_id"], ["updated_at"], CATALOG_COLUMNS[1:])
+    columns = CATALOG_COLUMNS[1:]
+    current = read_latest(spark, f"{work}/catalog", ["title_id"], ["updated_at"], columns, "title_id string, title string")
     assert [(r.title_id, r.title) for r in current.collect()] == [("a", "second")]

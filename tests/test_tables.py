@@ -86,21 +86,3 @@ def test_user_api_load_atomic_keeps_old_table_on_failure(spark, sf01, scratch):
         commit_table(broken, path)
     assert current_version(spark, path) == version
     assert read_versioned(spark, path).count() == before
-
-
-def test_upsert_log_merges_on_read_and_compacts(spark, scratch):
-    from marquee.sinks.upserts import append_winners, compact, read_current
-
-    path = os.path.join(scratch, "keyed")
-    keys, order, values = ["k"], ["v"], ["v", "tag"]
-    assert read_current(spark, path, keys, order, values) is None
-    batch = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, 1, "c")], "k int, v int, tag string")
-    append_winners(batch, path, 0, keys, order, values)
-    append_winners(batch, path, 0, keys, order, values)  # a replayed epoch changes nothing
-    append_winners(spark.createDataFrame([(1, 6, "late"), (3, 2, "d")], batch.schema), path, 1, keys, order, values)
-    expected = [(1, 7, "b"), (2, 1, "c"), (3, 2, "d")]
-    assert sorted(map(tuple, read_current(spark, path, keys, order, values).collect())) == expected
-    compact(spark, path, keys, order, values)
-    append_winners(spark.createDataFrame([(2, 9, "new")], batch.schema), path, 2, keys, order, values)
-    after = sorted(map(tuple, read_current(spark, path, keys, order, values).collect()))
-    assert after == [(1, 7, "b"), (2, 9, "new"), (3, 2, "d")]
