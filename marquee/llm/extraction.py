@@ -5,17 +5,22 @@ per host; one that recurs on several pages of its host is part of the site's tem
 deleted together with elements whose tag or class marks them as menus, notices and the like.
 A site may publish an article, or quote a passage, more than once. So articles, paragraphs and
 headings are never judged by recurrence, and a subtree counts once for each different element
-around it that holds more text: parts of a copied article or page always have the same one.
+around it that holds more text: parts of a copied article or page always have the same one. Within an
+article, lists and tables stay even if they recur, such as the answers of a quiz.
+
+The time for a page grows with its length alone, however deep or broken its markup is.
 """
 
 from __future__ import annotations
 
 import html as entities
 import re
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cached_property
+from hashlib import blake2b
 
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +30,10 @@ from marquee.llm.storage import saved
 #: the host's pages is not asked for: a section of a large site has a template too.
 LEAST_PAGES = 5
 
+#: Comments, tags, tags that break off at the next one, declarations, text.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|[^<]+|<""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/><]*+)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|</?[a-zA-Z][^<>]*+>?|<[!?/][^<>]*+>?|[^<]++|<""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
@@ -38,19 +45,29 @@ PAGE_BODIES = {"html", "body", "main", "article"}
 CONTAINERS = PAGE_BODIES | set("section div header footer nav aside form table tbody ul ol dl figure details".split())
 PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr caption figcaption summary address hr option legend".split())
 BLOCKS = CONTAINERS | PROSE
+LISTS = set("ul ol dl table tbody".split())
 #: Start tags that end an open element of the same kind, as HTML leaves out such end tags.
 ENDS_OPEN = {tag: {"p"} for tag in BLOCKS - {"td", "th", "tr"}} | {
     "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
     "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"},
 }
 DROPPED_TAGS = RAW | set("head nav footer aside form button select input label menu dialog object svg canvas video audio".split())
-#: First or last part of a class, id or role that marks an element as no part of the article.
-DROPPED_NAMES = set(
+#: Classes, ids and roles that mark an element as no part of the article, alone or with each other and
+#: the words of layout below. Paragraphs, headings and the like are never judged by their names.
+COMMENT_NAMES = set("comment comments disqus replies reply respond".split())
+DROPPED_NAMES = COMMENT_NAMES | set(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr
-    notice notices alert popup modal overlay sidebar aside comment comments disqus replies reply respond share sharing social
-    related recommended newsletter subscribe subscription signup login menu nav navbar navigation breadcrumb breadcrumbs
-    footer pagination pager widget toolbar search contentinfo complementary""".split()
+    notice notices alert popup modal overlay sidebar aside share sharing social related recommended newsletter subscribe
+    subscription signup login menu nav navbar navigation breadcrumb breadcrumbs footer pagination pager widget toolbar search
+    contentinfo complementary""".split()
+)
+LAYOUT_NAMES = set(
+    """area articles bar block bottom box button buttons col column container content desktop form group inner item items left
+    links list main media mobile module outer page panel post posts primary region right row secondary section site slot small
+    stories top unit user widgets wrap wrapper zone""".split()
 )
+#: The least share of a page's text that its articles hold together; below it they are teasers.
+LEAST_ARTICLE = 0.25
 #: Outside an article only: within one, they hold its title.
 DROPPED_ABOVE = {"header", "masthead", "topbar"}
 
@@ -66,6 +83,9 @@ class Page:
         self.elements: list[list] = [["html", -1, 0, len(source), ()]]
         self.blocks: list[tuple[int, str]] = []
         self._stack = [0]
+        # Where the open elements of each tag, and the open containers, stand in the stack.
+        self._open_tags: dict[str, list[int]] = defaultdict(list)
+        self._containers = [0]
         self._text: list[str] = []
         at = 0
         while match := _TOKEN.match(source, at):
@@ -87,33 +107,39 @@ class Page:
                 if tag in RAW:
                     end = re.compile(f"</{tag}[^>]*>", re.IGNORECASE).search(source, at)
                     at = end.end() if end else len(source)
-                    self._stack.pop()
-                    self.elements[-1][3] = at
+                    self._pop(len(self._stack) - 1, at)
         self._flush()
 
     def _open(self, tag: str, match: re.Match) -> None:
         if tag in BLOCKS:
             self._flush()
-        names = [a or b or c for _, a, b, c in _ATTRIBUTE.findall(match[3])] if "=" in match[3] else ()
+        names = [(kind.lower(), a or b or c) for kind, a, b, c in _ATTRIBUTE.findall(match[3])] if "=" in match[3] else ()
+        self._open_tags[tag].append(len(self._stack))
+        if tag in CONTAINERS:
+            self._containers.append(len(self._stack))
         self._stack.append(len(self.elements))
         self.elements.append([tag, self._stack[-2], match.start(), len(self.source), names])
 
+    def _pop(self, depth: int, end: int) -> None:
+        """End all open elements from ``depth`` on."""
+        for k in self._stack[depth:]:
+            self.elements[k][3] = end
+            self._open_tags[self.elements[k][0]].pop()
+        del self._stack[depth:]
+        while self._containers[-1] >= depth:
+            self._containers.pop()
+
     def _close(self, tags: set[str], end: int, behind: int) -> None:
         """End the innermost open element of one of ``tags``, and all within it.
 
         One without an end tag of its own can't be ended across a container."""
-        for depth in range(len(self._stack) - 1, 0, -1):
-            tag = self.elements[self._stack[depth]][0]
-            if tag in tags:
-                if any(self.elements[k][0] in BLOCKS for k in self._stack[depth:]):
-                    self._flush()
-                for k in self._stack[depth:]:
-                    self.elements[k][3] = end
-                self.elements[self._stack[depth]][3] = behind
-                del self._stack[depth:]
-                return
-            if tag in CONTAINERS and not tags & CONTAINERS:
-                return
+        depth = max((self._open_tags[tag][-1] for tag in tags if self._open_tags.get(tag)), default=0)
+        if depth and (tags & CONTAINERS or depth > self._containers[-1]):
+            if any(self.elements[k][0] in BLOCKS for k in self._stack[depth:]):
+                self._flush()
+            closed = self._stack[depth]
+            self._pop(depth, end)
+            self.elements[closed][3] = behind
 
     def _flush(self) -> None:
         text = " ".join(entities.unescape("".join(self._text)).split())
@@ -121,58 +147,91 @@ class Page:
             self.blocks.append((self._stack[-1], text))
         self._text = []
 
+    @cached_property
+    def sizes(self) -> tuple[list[int], list[int]]:
+        """Characters of text in each element, and those of them that are in lists or tables."""
+        size, listed, in_list = [0] * len(self.elements), [0] * len(self.elements), []
+        for tag, parent, *_ in self.elements:
+            in_list.append(tag in LISTS or (parent >= 0 and in_list[parent]))
+        for at, text in self.blocks:
+            size[at] += len(text)
+            listed[at] += len(text) * in_list[at]
+        for k in range(len(self.elements) - 1, 0, -1):
+            size[self.elements[k][1]] += size[k]
+            listed[self.elements[k][1]] += listed[k]
+        return size, listed
+
+    @cached_property
+    def hashes(self) -> dict[int, int]:
+        """A hash of each container's source, in which inner containers stand as their hashes."""
+        inner, around = defaultdict(list), [0]
+        for k, (tag, parent, *_) in enumerate(self.elements[1:], start=1):
+            around.append(parent if self.elements[parent][0] in CONTAINERS else around[parent])
+            if tag in CONTAINERS:
+                inner[around[k]].append(k)
+        found = {}
+        for k in range(len(self.elements) - 1, -1, -1):
+            tag, _, at, end, _ = self.elements[k]
+            if tag in CONTAINERS:
+                digest = blake2b(digest_size=8)
+                for part in inner[k]:
+                    digest.update(self.source[at : self.elements[part][2]].encode("utf-8", "replace"))
+                    digest.update(found[part].to_bytes(8, "big", signed=True))
+                    at = self.elements[part][3]
+                digest.update(self.source[at:end].encode("utf-8", "replace"))
+                found[k] = int.from_bytes(digest.digest(), "big", signed=True)
+        return found
+
     def judged(self, template: frozenset[int] = frozenset()) -> tuple[list[bool], list[bool]]:
         """For each element: whether it is dropped, and whether it is inside an article."""
         dropped, inside = [], []
-        for tag, parent, start, end, names in self.elements:
+        for k, (tag, parent, _, _, names) in enumerate(self.elements):
             article = tag in ("article", "main") or (parent >= 0 and inside[parent])
             drop = parent >= 0 and dropped[parent] or tag in DROPPED_TAGS or (tag == "header" and not article)
-            if not drop and names and tag not in PAGE_BODIES:
-                drop = self._unwanted(names, article)
-            if not drop and template and tag in CONTAINERS - PAGE_BODIES:
-                drop = self._hash(start, end) in template
+            if not drop and names and tag not in PAGE_BODIES | PROSE:
+                drop = self._unwanted(tag, names, article)
+            if not drop and template and tag in CONTAINERS - PAGE_BODIES and self.hashes[k] in template:
+                drop = not article or self.sizes[0][k] > self.sizes[1][k]
             dropped.append(drop)
             inside.append(article)
         return dropped, inside
 
     @staticmethod
-    def _unwanted(names: list[str], article: bool) -> bool:
-        for name in " ".join(names).lower().split():
-            parts = re.split("[-_]+", name)
-            ends = {parts[0], parts[-1]} if parts[0] not in ("has", "with", "no") else set()
-            if ends & DROPPED_NAMES or (not article and ends & DROPPED_ABOVE):
-                return True
+    def _unwanted(tag: str, names: list[tuple[str, str]], article: bool) -> bool:
+        for kind, value in names:
+            # The id of a section in an article names its topic.
+            unwanted = COMMENT_NAMES if (kind, tag, article) == ("id", "section", True) else DROPPED_NAMES
+            unwanted = unwanted if article else unwanted | DROPPED_ABOVE
+            for name in value.split():
+                parts = {part for part in re.split("[-_]+", re.sub("([a-z])([A-Z])", r"\1-\2", name).lower()) if part.isalpha()}
+                if name.lower() in unwanted or (parts & unwanted and parts <= unwanted | LAYOUT_NAMES):
+                    return True
         return False
 
-    def _hash(self, start: int, end: int) -> int:
-        return xxhash.xxh3_64_intdigest(self.source[start:end].encode("utf-8", "replace")) - 2**63
-
     def subtrees(self) -> set[tuple[int, int]]:
         """Hashes of the containers with text that are not dropped anyway, and of what is around each."""
         dropped, _ = self.judged()
-        size = dict.fromkeys(range(len(self.elements)), 0)
-        for at, text in self.blocks:
-            while at >= 0:
-                size[at] += len(text)
-                at = self.elements[at][1]
-        found = set()
-        for k, (tag, around, start, end, _) in enumerate(self.elements):
+        size, _ = self.sizes
+        larger, found = [0], set()
+        for k, (tag, parent, *_) in enumerate(self.elements[1:], start=1):
+            # The nearest container around this element that holds more text.
+            is_larger = size[parent] > size[k] and self.elements[parent][0] in CONTAINERS
+            larger.append(parent if is_larger or parent == 0 else larger[parent])
             if size[k] and not dropped[k] and tag in CONTAINERS - PAGE_BODIES:
-                while around > 0 and size[around] == size[k]:
-                    around = self.elements[around][1]
-                found.add((self._hash(start, end), around))
-        hashes = {k: self._hash(*self.elements[k][2:4]) for k in {around for _, around in found}}
-        return {(subtree, hashes[around]) for subtree, around in found}
+                found.add((self.hashes[k], self.hashes[larger[k]]))
+        return found
 
     def main_text(self, template: frozenset[int] = frozenset()) -> str:
-        """The blocks of the article, or of the whole body where no element is marked as one.
+        """The blocks of the articles, or of the whole body if they hold little of its text.
 
         A page of which the template would leave nothing is all text."""
         dropped, inside = self.judged(template)
         kept = [(at, text) for at, text in self.blocks if not dropped[at]]
-        article = [text for at, text in kept if inside[at]]
         if template and not kept:
             return self.main_text()
+        article = [text for at, text in kept if inside[at]]
+        if sum(map(len, article)) < LEAST_ARTICLE * sum(len(text) for _, text in kept):
+            article = []
         return "\n".join(article or [text for _, text in kept])
 
 
