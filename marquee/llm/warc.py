@@ -4,31 +4,30 @@ Headers are shuffled by payload digest, never the payloads. Each digest's record
 smallest id stays a response; the others become revisit records that name it. Spark's text
 writer lays the records down, one after another, with fresh headers, so the archives can go to
 any file system that Spark writes to.
+
+Every record starts with the id of its archive, a random one that no payload can hold. So Spark's
+text reader can split archives of any size at their records, and no task reads a whole one.
 """
 
 from __future__ import annotations
 
-import hashlib
-import re
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
 
 #: Payloads below this size are always stored: a revisit record would take as much room.
 LEAST_BYTES = 100
-#: Keeps each archive small enough to be read by one task.
-RECORDS_PER_FILE = 4000
 
 _CRLF = "\r\n"
+_START = f"WARC/1.1{_CRLF}WARC-Warcinfo-ID: "
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = LEAST_BYTES) -> DataFrame:
-    """``page_id`` and ``refers_to`` of the records that revisit an earlier response.
+    """``page_id``, ``payload_digest`` and ``refers_to`` of the records that revisit an earlier response.
 
     ``headers`` has ``page_id``, ``payload_digest`` and ``payload_bytes``. Of equal payloads the
     one with the smallest id is the response, so records that share that id all stay responses.
@@ -40,7 +39,7 @@ def resolve_revisits(headers: DataFrame, least_bytes: int = LEAST_BYTES) -> Data
         .filter("last > refers_to")
         .drop("last")
     )
-    return large.join(originals, "payload_digest").filter("page_id > refers_to").select("page_id", "refers_to").distinct()
+    return large.join(originals, "payload_digest").filter("page_id > refers_to").select("page_id", "payload_digest", "refers_to").distinct()
 
 
 def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES, date: str = "2025-07-01T00:00:00Z") -> None:
@@ -67,7 +66,7 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES,
         url = F.replace(url, F.lit(blank), F.lit(code))
     block = F.concat(http, F.when(is_revisit, "").otherwise(F.col("html")))
     record = F.concat(
-        F.lit(f"WARC/1.1{_CRLF}"),
+        F.lit(f"{_START}<urn:uuid:{uuid.uuid4()}>{_CRLF}"),
         line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
         line("WARC-Record-ID", page("page_id")),
         line("WARC-Date", F.lit(date)),
@@ -79,52 +78,41 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = LEAST_BYTES,
         F.lit(_CRLF),
         block,
     )
-    (
-        pages.join(revisits, "page_id", "left")
-        .select("*", digest, size)
-        .select(record.alias("value"))
-        .write.option("lineSep", _CRLF * 2)
-        .option("maxRecordsPerFile", RECORDS_PER_FILE)
-        .text(path)
-    )
-
-
-_HEADER = re.compile(rb"([^:\r\n]+):[ \t]*([^\r\n]*)\r\n")
-_RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
-
-
-def _fields(head: bytes) -> dict[str, str]:
-    return {name.decode().lower(): value.decode() for name, value in _HEADER.findall(head)}
-
-
-def records(archive: bytes) -> Iterator[tuple]:
-    """The records of one archive, in order; ``payload`` is null where a revisit leaves it out.
-
-    The digest of a stored payload is taken from the payload itself, never from the header."""
-    at = 0
-    while at < len(archive):
-        head = archive.index(b"\r\n\r\n", at) + 4
-        warc = _fields(archive[at:head])
-        end = head + int(warc["content-length"])
-        body = archive.index(b"\r\n\r\n", head, end) + 4
-        number = lambda name, warc=warc: int(warc[name][10:-1]) if warc.get(name, "<urn:page:>") != "<urn:page:>" else None
-        if warc["warc-type"] == "revisit":
-            size, digest, payload = int(_fields(archive[head:body])["content-length"]), warc["warc-payload-digest"][8:], None
-        else:
-            payload = archive[body:end]
-            size, digest = len(payload), hashlib.sha256(payload).hexdigest()
-        yield number("warc-record-id"), warc["warc-target-uri"], warc["warc-type"], number("warc-refers-to"), size, digest, payload
-        at = end + 4
+    # Of rows that share an id, only those with the same payload are revisits.
+    resolved = pages.select("*", digest, size).join(revisits, ["page_id", "payload_digest"], "left")
+    resolved.select(record.alias("value")).write.option("lineSep", _CRLF * 2).text(path)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """All records of the archives in ``path``, with their payloads."""
-
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for content in batch["content"]:
-                frame = pd.DataFrame(records(content), columns=[c.split()[0] for c in _RECORDS.split(", ")])
-                yield frame.astype({"page_id": "Int64", "refers_to": "Int64"})
-
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("content").mapInPandas(parse, _RECORDS)
+    """All records of the archives that one call of :func:`write_archives` put into ``path``.
+
+    ``payload`` is null where a revisit leaves it out. The digest of a stored payload is taken from the
+    payload itself, never from the header."""
+    schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+    first = spark.read.text(path).filter(F.col("value").startswith("WARC-Warcinfo-ID: ")).first()
+    if first is None:
+        return spark.createDataFrame([], schema)
+    start = f"WARC/1.1{_CRLF}{first.value}{_CRLF}"
+    rows = spark.read.option("lineSep", _CRLF * 2 + start).text(path)
+    rows = rows.withColumn("http_at", F.locate(_CRLF * 2, F.col("value")) + 4)
+    rows = rows.withColumn("head", F.substring("value", F.lit(1), F.col("http_at")))
+    rows = rows.withColumn("http", F.substring("value", F.col("http_at"), F.lit(2**31 - 1)))
+    rows = rows.withColumn("http_head", F.substring_index("http", _CRLF * 2, 1))
+
+    def header(name: str, within: str = "head", value: str = "(.*?)") -> Column:
+        return F.regexp_extract(within, f"(?:^|\\n){name}: {value}\\r?(?:\\n|$)", 1)
+
+    number = lambda name: header(name, value="<urn:page:(.*)>").try_cast("long")
+    size = header("Content-Length", "http_head").cast("long")
+    # The last record of a file is followed by an empty line, which isn't part of the payload.
+    stored = F.substring(F.substring("http", F.length("http_head") + 5, F.lit(2**31 - 1)).cast("binary"), F.lit(1), size.cast("int"))
+    payload = F.when(header("WARC-Type") == "response", stored)
+    return rows.select(
+        number("WARC-Record-ID").alias("page_id"),
+        header("WARC-Target-URI").alias("url"),
+        header("WARC-Type").alias("record_type"),
+        number("WARC-Refers-To").alias("refers_to"),
+        F.coalesce(F.octet_length(payload).cast("long"), size).alias("payload_bytes"),
+        F.coalesce(F.sha2(payload, 256), header("WARC-Payload-Digest", value="sha-256:(.*?)")).alias("payload_digest"),
+        payload.alias("payload"),
+    )
