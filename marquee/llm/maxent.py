@@ -1,57 +1,72 @@
 """A maximum-entropy language model over hashed context features, trained and applied by Spark.
 
-The frequent words get a class and a slot each; all others share one slot. A word's probability
-is that of its class after the context, times that of its slot within the class, times, for the
-others, its share among them. Features are the word before, the one before that (a skip) and
-both together, hashed into tables of fixed size.
-
-All training texts are first summed up as counts of word triples, spread over the cluster. In
-every round, tasks improve the weights on their share of the triples, and Spark averages them.
-Exact counts of rare words never meet in one place: a shuffle by word adds them up and sends
-each document its part of the sum.
+Every word has a place in a tree of classes, given by its hash: sixteen classes, sixteen parts of each,
+and so on, deeper the more distinct words there are. A word's probability is that of each step
+on its way, times its share in the last class. A step follows from how often each of the sixteen parts
+was taken at all, after the word before, after the one before that (a skip), and after both; the
+logarithms of these counts are the features. Words are hashed as they are, so any word counts as a
+context, and no list of words limits the model.
+
+Spark adds up the counts of all training texts. The features' weights are trained by gradient steps in
+every task over its texts, and averaged. They depend on how often a context was seen; a text's own words
+are left out of the counts while it trains them. A word that no training text has stands outside the
+tree: it is as likely as a word seen never among all single words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import saved
 from marquee.llm.words import Words, find_words, mix, slices
 
-CLASSES, SLOTS = 16, 32
-WORDS = CLASSES * SLOTS
-#: Ids of all words without a slot of their own, and of the end of a text.
-OTHER, END = 0, 1
-END_HASH = np.uint64(0x5851F42D4C957F2D)
-#: Words with at least this share of some stretch of text are counted in every task; the others
-#: by a shuffle. At most ``FREQUENT`` are.
-LEAST_SHARE = 2e-5
+PARTS, BITS = 16, 4
+#: Distinct words for each of the last classes, and the most levels of the tree (a million last classes).
+SHARING, DEEPEST = 16, 5
+#: Rows of counts for each kind of context: four per distinct word, within the memory of a task. Contexts
+#: beyond that share rows by their hash.
+LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 17
+CONTEXTS = 3
+SMOOTHING = 1.0
+#: Weights by how often a context was seen, in powers of two.
+SEEN = 24
+RATE, START = 0.3, 0.5
+#: Tokens of one gradient step; their features fit the processor's cache.
+TOKENS_AT_ONCE = 1 << 12
+#: The most frequent words, whose counts every task has; the others' are joined.
 FREQUENT = 1 << 16
-CLASS_ROWS, SLOT_ROWS = 1 << 13, 1 << 14
-ROUNDS, STEPS, RATE = 2, 8, 0.3
-TRIPLES_AT_ONCE = 400_000
+END_HASH = np.uint64(0x5851F42D4C957F2D)
 
 
 @dataclass
 class Model:
-    """Frequent words (sorted hashes, ids, counts in the training texts) and the weights."""
+    """``hashes`` and ``counts`` of the frequent words, ``last`` (tokens and distinct words of each last
+    class), ``usual`` (log share of each part by level), ``after`` (log counts by context),
+    ``seen`` (how often each context was) and ``weights``."""
 
     hashes: np.ndarray
-    ids: np.ndarray
-    counts: np.ndarray | None = None
-    classes: np.ndarray = field(default_factory=lambda: np.zeros((CLASS_ROWS, CLASSES), np.float32))
-    slots: np.ndarray = field(default_factory=lambda: np.zeros((SLOT_ROWS, SLOTS), np.float32))
+    counts: np.ndarray
+    n_tokens: int
+    n_words: int
+    last: np.ndarray
+    usual: list[np.ndarray]
+    after: np.ndarray | None = None
+    seen: np.ndarray | None = None
+    weights: np.ndarray | None = None
+
+    @property
+    def depth(self) -> int:
+        return len(self.usual)
 
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Position among the frequent words, and whether the word is one."""
-        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return at, self.hashes[at] == hashes
+    @property
+    def rows(self) -> int:
+        return int(np.clip(4 << int(self.n_words).bit_length(), LEAST_ROWS, MOST_ROWS))
 
 
 def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -64,201 +79,180 @@ def tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return hashes, text
 
 
-def triples(ids: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """Each token with the two before it as one number; before a text stand ends."""
-    before = np.append(END, ids[:-1])
-    first = np.append(True, text[1:] != text[:-1])
-    skipped = np.append([END, END], ids[:-2])[: len(ids)]
-    skipped[first] = END
-    return (skipped * WORDS + before) * WORDS + ids
+def contexts(hashes: np.ndarray, text: np.ndarray) -> np.ndarray:
+    """A hash of the word before each token, of the one before that, and of both; before a text stand ends."""
+    before = np.append(END_HASH, hashes[:-1])
+    skipped = np.append([END_HASH, END_HASH], hashes[:-2])[: len(hashes)]
+    skipped[np.append(True, text[1:] != text[:-1])] = END_HASH
+    return np.stack([mix(before + np.uint64(1)), mix(skipped + np.uint64(2)), mix(before * np.uint64(3) + skipped)])
 
 
-def _rows(context: np.ndarray, kind: np.ndarray | int, size: int) -> list[np.ndarray]:
-    """Rows of a weight table for the features of each context; the last is the bias."""
-    skipped, before = context // WORDS, context % WORDS
-    features = [before + 1, (skipped + 1) << 10, (context + 1) << 20]
-    hashed = [mix(f.astype(np.uint64) * np.uint64(64) + np.uint64(1) * np.asarray(kind, dtype=np.uint64)) for f in features]
-    return [(CLASSES + h % np.uint64(size - CLASSES)).astype(np.int64) for h in hashed] + [np.zeros(len(context), np.int64) + kind]
+def steps(hashes: np.ndarray, known: np.ndarray, depth: int, rows: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each level: the node where every token stands, the part it takes, and the rows of its contexts."""
+    for level in range(depth):
+        node = (hashes >> np.uint64(64 - BITS * level)).astype(np.int64) if level else np.zeros(len(hashes), dtype=np.int64)
+        part = (hashes >> np.uint64(64 - BITS * (level + 1))).astype(np.int64) % PARTS
+        salt = np.uint64((2 * level + 1) * 0x9E3779B97F4A7C15 % 2**64)
+        found = ((known ^ ((node.astype(np.uint64) + np.uint64(1)) * salt)) * np.uint64(0xC4CEB9FE1A85EC53)) >> np.uint64(40)
+        yield level, node, part, (found % np.uint64(rows)).astype(np.int64) + rows * np.arange(CONTEXTS)[:, None]
 
 
-def _log_softmax(weights: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    out = sum(weights[r] for r in rows)
-    out -= out.max(axis=1, keepdims=True)
-    return out - np.log(np.exp(out).sum(axis=1, keepdims=True))
+def word_counts(texts: DataFrame) -> DataFrame:
+    """Every distinct token of the training texts (``word``, a hash) and its number ``n``."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            hashes, n = np.unique(tokens(find_words(batch.column("text")))[0], return_counts=True)
+            yield pa.record_batch([pa.array(hashes.view(np.int64)), pa.array(n)], names=["word", "n"])
 
-class Batch:
-    """Distinct triples, arranged for the two softmaxes."""
-
-    def __init__(self, keys: np.ndarray) -> None:
-        word = keys % WORDS
-        self.kind, self.slot = word % CLASSES, word // CLASSES
-        contexts, self.context = np.unique(keys // WORDS, return_inverse=True)
-        pairs, self.pair = np.unique(self.context * CLASSES + self.kind, return_inverse=True)
-        self.class_rows = _rows(contexts, 0, CLASS_ROWS)
-        self.slot_rows = _rows(contexts[pairs // CLASSES], pairs % CLASSES, SLOT_ROWS)
+    return saved(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
 
-    def log_probabilities(self, model: Model) -> np.ndarray:
-        of_class = _log_softmax(model.classes, self.class_rows)[self.context, self.kind]
-        return of_class + _log_softmax(model.slots, self.slot_rows)[self.pair, self.slot]
 
-    def learn(self, model: Model, counts: np.ndarray, squares: tuple[np.ndarray, np.ndarray]) -> None:
-        """One step along the gradient, each weight at a pace of its own (Adagrad)."""
-        parts = (
-            (model.classes, squares[0], self.class_rows, self.context, self.kind),
-            (model.slots, squares[1], self.slot_rows, self.pair, self.slot),
-        )
-        for weights, square, rows, group, choice in parts:
-            seen = np.zeros((len(rows[0]), weights.shape[1]), dtype=np.float32)
-            np.add.at(seen.ravel(), group * weights.shape[1] + choice, counts.astype(np.float32))
-            slope = (seen - seen.sum(axis=1, keepdims=True) * np.exp(_log_softmax(weights, rows))) / np.float32(counts.sum())
-            for column in range(weights.shape[1]):
-                total = sum(np.bincount(r, slope[:, column], len(weights)) for r in rows)
-                square[:, column] += total**2
-                weights[:, column] += RATE * total / (np.sqrt(square[:, column]) + 1e-8)
+def tree(counted: DataFrame) -> Model:
+    """The model without contexts: the classes' shares of all tokens."""
+    n_words, n_tokens = counted.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
+    top = counted.orderBy(F.desc("n"), "word").limit(FREQUENT).toArrow()
+    hashes, counts = top.column("word").to_numpy().view(np.uint64), top.column("n").to_numpy()
+    order = np.argsort(hashes)
+    depth = 2
+    while PARTS**depth * SHARING < n_words and depth < DEEPEST:
+        depth += 1
+    node = F.shiftrightunsigned("word", 64 - BITS * depth).alias("node")
+    sums = counted.groupBy(node).agg((F.sum("n") + F.count("*")).alias("n")).toArrow()
+    last = np.full(PARTS**depth, 1e-3)
+    last[sums.column("node").to_numpy()] += sums.column("n").to_numpy()
+    levels = [last.reshape(PARTS**level, PARTS, -1).sum(axis=2) for level in range(depth)]
+    usual = [np.log(n / n.sum(axis=1, keepdims=True)).astype(np.float32) for n in levels]
+    return Model(hashes[order], counts[order], n_tokens, n_words, last, usual)
+
+
+def with_contexts(texts: DataFrame, model: Model) -> Model:
+    """Count for every context how often each part was taken after it."""
+    depth, rows, width = model.depth, model.rows, 1 << 16
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(CONTEXTS * rows * PARTS, dtype=np.int64)
+        for batch in slices(batches, "text"):
+            hashes, text = tokens(find_words(batch.column("text")))
+            for _, _, part, found in steps(hashes, contexts(hashes, text), depth, rows):
+                total += np.bincount((found * PARTS + part).ravel(), minlength=len(total))
+        if total.any():
+            pieces = [piece.astype(np.int32).tobytes() for piece in total.reshape(-1, width)]
+            yield pa.record_batch([pa.array(np.arange(len(pieces))), pa.array(pieces, pa.binary())], names=["piece", "counts"])
 
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts").to_pylist()):
+                sums.setdefault(piece, np.zeros(width))[:] += np.frombuffer(counts, np.int32)
+        for piece, counts in sums.items():
+            logs = np.log(counts + SMOOTHING).astype(np.float32).tobytes()
+            yield pa.record_batch([pa.array([piece]), pa.array([logs], pa.binary())], names=["piece", "counts"])
 
-def frequent_words(texts: DataFrame) -> Model:
-    """The words that may be frequent, found without counting the rare ones.
+    schema = "piece long, counts binary"
+    added = texts.mapInArrow(count, schema).repartition("piece").mapInArrow(add, schema).toArrow()
+    after = np.full((CONTEXTS * rows * PARTS // width, width), np.log(SMOOTHING), dtype=np.float32)
+    for piece, counts in zip(added.column("piece").to_pylist(), added.column("counts").to_pylist()):
+        after[piece] = np.frombuffer(counts, np.float32)
+    after = after.reshape(-1, PARTS)
+    seen = np.exp(after).sum(axis=1) - PARTS * SMOOTHING
+    return replace(model, after=after, seen=seen, weights=np.full((depth, CONTEXTS, SEEN), START, dtype=np.float32))
 
-    A word with some share of all tokens has at least this share in one stretch of text."""
 
-    def often(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            hashes, n = np.unique(tokens(find_words(batch.column("text")))[0], return_counts=True)
-            kept = (n >= LEAST_SHARE * n.sum()) & (n > 1)
-            yield pa.record_batch([pa.array(hashes[kept].view(np.int64)), pa.array(n[kept])], names=["word", "n"])
-
-    found = texts.mapInArrow(often, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "word").limit(FREQUENT).collect()
-    ranked = [END_HASH] + [h for h in np.array([r.word for r in top], dtype=np.int64).view(np.uint64) if h != END_HASH]
-    hashes = np.array(ranked, dtype=np.uint64)
-    ids = np.arange(1, len(hashes) + 1)
-    ids[ids >= WORDS] = OTHER
-    order = np.argsort(hashes)
-    return Model(hashes[order], ids[order])
+def _bucket(seen: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(np.maximum(seen, 0) + 1.5).astype(np.int64), SEEN - 1)
 
 
-def triple_counts(texts: DataFrame, model: Model) -> tuple[DataFrame, np.ndarray, int]:
-    """Counts of all triples, counts of the frequent words, and the number of all tokens."""
+def trained(texts: DataFrame, model: Model) -> Model:
+    """Find the weights of the contexts: each task takes gradient steps over its texts, Spark the mean."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent = np.zeros(len(model.hashes) + 1, dtype=np.int64)
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, squares, n = model.weights.copy(), np.full(model.weights.shape, 1e-8), 0
         for batch in slices(batches, "text"):
-            hashes, text = tokens(find_words(batch.column("text")))
-            at, known = model.find(hashes)
-            frequent += np.bincount(np.where(known, at, len(model.hashes)), minlength=len(frequent))
-            keys, n = np.unique(triples(np.where(known, model.ids[at], OTHER), text), return_counts=True)
-            yield pa.record_batch([pa.array(keys), pa.array(n)], names=["triple", "n"])
-        # Counts of the words themselves have keys below zero.
-        yield pa.record_batch([pa.array(-1 - np.arange(len(frequent))), pa.array(frequent)], names=["triple", "n"])
-
-    counted = texts.mapInArrow(count, "triple long, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    # All words seen after a context belong in one task: the weights compare them.
-    counted = saved(counted.repartition(F.floor(F.col("triple") / WORDS)), "triples")
-    counts = np.zeros(len(model.hashes) + 1, dtype=np.int64)
-    for row in counted.filter("triple < 0").collect():
-        counts[-1 - row.triple] = row.n
-    return counted.filter("triple >= 0"), counts[:-1], int(counts.sum())
-
-
-def train(counted: DataFrame, model: Model, n_tokens: int) -> Model:
-    """Rounds of gradient steps in every task, each followed by a mean over the tasks."""
-    mass = np.ones(WORDS)
-    np.add.at(mass, model.ids, model.counts)
-    mass[OTHER] += n_tokens - model.counts.sum()
-    mass = mass.reshape(SLOTS, CLASSES)
-    model.classes[0] = np.log(mass.sum(axis=0) / mass.sum())
-    model.slots[:CLASSES] = np.log(mass / mass.sum(axis=0)).T
-    for _ in range(ROUNDS):
-        model = _round(counted, model)
-    return model
-
-
-def _round(counted: DataFrame, model: Model) -> Model:
-    flat = lambda m: np.concatenate([m.classes.ravel(), m.slots.ravel()])
-    start, width = flat(model), 1 << 14
-
-    def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = replace(model, classes=model.classes.copy(), slots=model.slots.copy())
-        squares = np.zeros_like(own.classes), np.zeros_like(own.slots)
-        seen, waiting = 0, []
-        for batch in [*batches, None]:
-            if batch is not None:
-                waiting.append(batch)
-            if waiting and (batch is None or sum(b.num_rows for b in waiting) >= TRIPLES_AT_ONCE):
-                table = pa.Table.from_batches(waiting)
-                keys, counts = table.column("triple").to_numpy(), table.column("n").to_numpy()
-                waiting, step = [], Batch(keys)
-                if len(keys):
-                    seen += int(counts.sum())
-                    for _ in range(STEPS):
-                        step.learn(own, counts, squares)
-        if seen:
-            moved = (flat(own) - start).reshape(-1, width) * np.float32(seen)
-            yield pa.record_batch(
-                [pa.array(np.arange(len(moved))), pa.array(np.full(len(moved), seen)), pa.array([m.tobytes() for m in moved], pa.binary())],
-                names=["part", "seen", "moved"],
-            )
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, list] = {}
-        for batch in batches:
-            for part, seen, moved in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total = sums.setdefault(part, [0, np.zeros(width)])
-                total[0] += seen
-                total[1] += np.frombuffer(moved, np.float32)
-        rows = [{"part": part, "seen": seen, "moved": (moved / seen).astype(np.float32).tobytes()} for part, (seen, moved) in sums.items()]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-    schema = "part long, seen long, moved binary"
-    means = counted.mapInArrow(improve, schema).repartition("part").mapInArrow(add, schema).collect()
-    for row in means:
-        start[row.part * width : (row.part + 1) * width] += np.frombuffer(row.moved, np.float32)
-    cut = model.classes.size
-    return replace(model, classes=start[:cut].reshape(model.classes.shape), slots=start[cut:].reshape(model.slots.shape))
+            all_hashes, text = tokens(find_words(batch.column("text")))
+            all_known = contexts(all_hashes, text)
+            for low in range(0, len(all_hashes), TOKENS_AT_ONCE):
+                hashes, known = all_hashes[low : low + TOKENS_AT_ONCE], all_known[:, low : low + TOKENS_AT_ONCE]
+                every = np.arange(len(hashes))
+                slope = np.zeros(weights.shape)
+                for level, node, part, found in steps(hashes, known, model.depth, model.rows):
+                    scores, features = model.usual[level][node], []
+                    for kind, rows in enumerate(found):
+                        logs, bucket = model.after[rows], _bucket(model.seen[rows] - 1)
+                        # Without the token itself, which is one of those counted.
+                        logs[every, part] = np.log(np.maximum(np.exp(logs[every, part]) - 1, SMOOTHING))
+                        scores += weights[level, kind][bucket][:, None] * logs
+                        features.append((logs, bucket))
+                    shares = np.exp(scores - scores.max(axis=1, keepdims=True))
+                    shares /= shares.sum(axis=1, keepdims=True)
+                    for kind, (logs, bucket) in enumerate(features):
+                        error = logs[every, part] - np.einsum("np,np->n", shares, logs)
+                        slope[level, kind] = np.bincount(bucket, error, SEEN) / len(hashes)
+                squares += slope**2
+                weights += (RATE * slope / np.sqrt(squares)).astype(np.float32)
+                n += len(hashes)
+        if n:
+            columns = [pa.array(np.arange(weights.size)), pa.array(weights.ravel().astype(np.float64) * n), pa.array(np.full(weights.size, n))]
+            yield pa.record_batch(columns, names=["weight", "total", "n"])
+
+    found = texts.mapInArrow(learn, "weight long, total double, n long")
+    means = found.groupBy("weight").agg((F.sum("total") / F.sum("n")).alias("mean")).toArrow()
+    weights = model.weights.copy().ravel()
+    weights[means.column("weight").to_numpy()] = means.column("mean").to_numpy()
+    return replace(model, weights=weights.reshape(model.weights.shape))
+
+
+def log_steps(hashes: np.ndarray, known: np.ndarray, model: Model) -> np.ndarray:
+    """The log probability of every token's last class after its contexts."""
+    out, bucket = np.zeros(len(hashes)), _bucket(model.seen)
+    for low in range(0, len(hashes), TOKENS_AT_ONCE):
+        chosen = slice(low, low + TOKENS_AT_ONCE)
+        every = np.arange(len(hashes[chosen]))
+        for level, node, part, found in steps(hashes[chosen], known[:, chosen], model.depth, model.rows):
+            scores = model.usual[level][node]
+            for kind, rows in enumerate(found):
+                logs = model.after[rows]
+                logs *= model.weights[level, kind][bucket[rows]][:, None]
+                scores += logs
+            scores -= scores.max(axis=1, keepdims=True)
+            out[chosen] += scores[every, part]
+            out[chosen] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+    return out
 
 
 _SCORED = (
-    "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, n_other long, frequent double, other double, "
-    "model double, words array<long>, times array<long>"
+    "row long, doc_id long, held_out boolean, n_tokens long, n_frequent long, frequent double, model double, "
+    "words array<long>, times array<long>, steps array<double>"
 )
 
 
 def _scored(docs: DataFrame, model: Model) -> DataFrame:
     """What each text's score takes from the model, and its rare words with how often they stand."""
+    log_last = np.log10(model.last)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             n = batch.num_rows
             hashes, text = tokens(find_words(batch.column("text")))
-            at, known = model.find(hashes)
-            ids = np.where(known, model.ids[at], OTHER)
-            keys, inverse = np.unique(triples(ids, text), return_inverse=True)
-            parts = [Batch(keys[k : k + TRIPLES_AT_ONCE]).log_probabilities(model) for k in range(0, len(keys), TRIPLES_AT_ONCE)]
-            chance = np.concatenate(parts)[inverse] / np.log(10)
-            weight = np.where(known, np.log10(model.counts[at] + 1.0), 0)
-            total = lambda values, text=text, n=n: pa.array(np.bincount(text, values, n))
-            number = lambda chosen, text=text, n=n: pa.array(np.bincount(text[chosen], minlength=n))
-            rare = np.flatnonzero(~known)
+            chance = log_steps(hashes, contexts(hashes, text), model) / np.log(10)
+            chance -= log_last[(hashes >> np.uint64(64 - BITS * model.depth)).astype(np.int64)]
+            at = np.minimum(np.searchsorted(model.hashes, hashes), max(len(model.hashes) - 1, 0))
+            frequent = model.hashes[at] == hashes if len(model.hashes) else np.zeros(len(hashes), dtype=bool)
+            weight = np.where(frequent, np.log10(model.counts[at] + 1.0), 0) if len(model.hashes) else np.zeros(len(hashes))
+            rare = np.flatnonzero(~frequent)
             order = rare[np.lexsort((hashes[rare], text[rare]))]
             fresh = np.append(True, (hashes[order][1:] != hashes[order][:-1]) | (text[order][1:] != text[order][:-1]))[: len(order)]
             first = np.flatnonzero(fresh)
             cuts = pa.array(np.searchsorted(text[order[first]], np.arange(n + 1)).astype(np.int32))
-            words = pa.array(hashes[order[first]].view(np.int64))
-            times = pa.array(np.diff(np.append(first, len(order))))
             columns = [
                 *(batch.column(c) for c in ("row", "doc_id", "held_out")),
                 pa.array(np.bincount(text, minlength=n)),
-                number(known & (model.counts[at] > 0)),
-                number(ids == OTHER),
-                total(weight),
-                total(np.where(ids == OTHER, weight, 0)),
-                total(chance),
-                pa.ListArray.from_arrays(cuts, words),
-                pa.ListArray.from_arrays(cuts, times),
+                pa.array(np.bincount(text[frequent], minlength=n)),
+                pa.array(np.bincount(text, weight, n)),
+                pa.array(np.bincount(text, np.where(frequent, chance, 0), n)),
+                pa.ListArray.from_arrays(cuts, pa.array(hashes[order[first]].view(np.int64))),
+                pa.ListArray.from_arrays(cuts, pa.array(np.diff(np.append(first, len(order))))),
+                pa.ListArray.from_arrays(cuts, pa.array(np.add.reduceat(chance[order], first) if len(first) else np.zeros(0))),
             ]
             yield pa.record_batch(columns, names=[c.split()[0] for c in _SCORED.split(", ")])
 
@@ -277,40 +271,25 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), F.col("text").cast("string"), held_out.alias("held_out")
     )
     texts = docs.filter("not held_out").select("text")
-    model = frequent_words(texts)
-    counted, model.counts, n_tokens = triple_counts(texts, model)
-    model = train(counted, model, n_tokens)
+    counted = word_counts(texts)
+    model = trained(texts, with_contexts(texts, tree(counted)))
     scored = saved(_scored(docs, model), "scored")
 
-    rare = scored.select("row", "held_out", F.explode(F.arrays_zip("words", "times")).alias("w")).select("row", "held_out", "w.*")
-    word = Window.partitionBy("words").orderBy("row")
-    everywhere = word.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counts = rare.select(
-        "row",
-        "times",
-        F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("times"))).over(everywhere).alias("count"),
-        (F.row_number().over(word) == 1).alias("first"),
-    )
-    sums = saved(
-        counts.groupBy("row").agg(
-            F.sum(F.col("times") * F.log10(F.col("count") + 1)).alias("rare"),
-            F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("n_rare"),
-            F.count_if(F.col("first") & (F.col("count") > 0)).alias("firsts"),
-        ),
-        "rare-words",
+    # Frequent words are counted already, so no word meets in one task with very many rows.
+    rare = scored.select("row", F.explode(F.arrays_zip("words", "times", "steps")).alias("w"))
+    rare = rare.select("row", F.col("w.words").alias("word"), "w.times", "w.steps")
+    sums = rare.join(counted, "word").groupBy("row").agg(
+        F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare"), F.sum("times").alias("n_rare"), F.sum("steps").alias("rare_steps")
     )
-    distinct_rare = sums.agg(F.coalesce(F.sum("firsts"), F.lit(0))).first()[0]
-    distinct = int((model.counts > 0).sum()) + distinct_rare
-    others = model.ids == OTHER
-    n_others = n_tokens - int(model.counts[~others].sum())
-    distinct_others = int((model.counts[others] > 0).sum()) + distinct_rare
-    rest = F.coalesce("rare", F.lit(0.0))
+    n_known = F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))
+    known = F.col("frequent") + F.coalesce("rare", F.lit(0.0))
+    unseen = float(np.log10(model.n_tokens + model.n_words + 1))
     return scored.join(sums, "row", "left").select(
         "doc_id",
         "held_out",
         "n_tokens",
-        (F.col("n_frequent") + F.coalesce("n_rare", F.lit(0))).alias("n_known"),
-        F.lit(n_tokens).cast("long").alias("train_tokens"),
-        (F.col("frequent") + rest - F.col("n_tokens") * float(np.log10(n_tokens + distinct + 1))).alias("base_score"),
-        (F.col("model") + F.col("other") + rest - F.col("n_other") * float(np.log10(n_others + distinct_others + 1))).alias("score"),
+        n_known.alias("n_known"),
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        (known - F.col("n_tokens") * unseen).alias("base_score"),
+        (known + F.col("model") + F.coalesce("rare_steps", F.lit(0.0)) - (F.col("n_tokens") - n_known) * unseen).alias("score"),
     )
