@@ -27,6 +27,7 @@ from marquee.llm.storage import saved
 from marquee.llm.words import Words, find_words, mix, slices
 
 PARTS, BITS = 16, 4
+ALL_PARTS = np.ones(PARTS, dtype=np.float32)
 #: Distinct words for each of the last classes, and the most levels of the tree (a million last classes).
 SHARING, DEEPEST = 16, 5
 #: Rows of counts for each kind of context: four per distinct word, within the memory of a task. Contexts
@@ -38,7 +39,7 @@ SMOOTHING = 1.0
 SEEN = 24
 RATE, START = 0.3, 0.5
 #: Tokens of one gradient step; their features fit the processor's cache.
-TOKENS_AT_ONCE = 1 << 12
+TOKENS_AT_ONCE = 1 << 13
 #: The most frequent words, whose counts every task has; the others' are joined.
 FREQUENT = 1 << 16
 END_HASH = np.uint64(0x5851F42D4C957F2D)
@@ -47,8 +48,10 @@ END_HASH = np.uint64(0x5851F42D4C957F2D)
 @dataclass
 class Model:
     """``hashes`` and ``counts`` of the frequent words, ``last`` (tokens and distinct words of each last
-    class), ``usual`` (log share of each part by level), ``after`` (log counts by context),
-    ``seen`` (how often each context was) and ``weights``."""
+    class), ``usual`` (log share of each part by level), ``after`` (log counts by context,
+    less that of the context's most frequent part, ``most``, so that no sum of them is large),
+    ``seen`` (how often each context was, in powers of two, with and without one of these times) and
+    ``weights``."""
 
     hashes: np.ndarray
     counts: np.ndarray
@@ -57,6 +60,7 @@ class Model:
     last: np.ndarray
     usual: list[np.ndarray]
     after: np.ndarray | None = None
+    most: np.ndarray | None = None
     seen: np.ndarray | None = None
     weights: np.ndarray | None = None
 
@@ -94,7 +98,8 @@ def steps(hashes: np.ndarray, known: np.ndarray, depth: int, rows: int) -> Itera
         part = (hashes >> np.uint64(64 - BITS * (level + 1))).astype(np.int64) % PARTS
         salt = np.uint64((2 * level + 1) * 0x9E3779B97F4A7C15 % 2**64)
         found = ((known ^ ((node.astype(np.uint64) + np.uint64(1)) * salt)) * np.uint64(0xC4CEB9FE1A85EC53)) >> np.uint64(40)
-        yield level, node, part, (found % np.uint64(rows)).astype(np.int64) + rows * np.arange(CONTEXTS)[:, None]
+        # The number of rows is a power of two.
+        yield level, node, part, (found & np.uint64(rows - 1)).astype(np.int64) + rows * np.arange(CONTEXTS)[:, None]
 
 
 def word_counts(texts: DataFrame) -> DataFrame:
@@ -134,8 +139,8 @@ def with_contexts(texts: DataFrame, model: Model) -> Model:
         total = np.zeros(CONTEXTS * rows * PARTS, dtype=np.int64)
         for batch in slices(batches, "text"):
             hashes, text = tokens(find_words(batch.column("text")))
-            for _, _, part, found in steps(hashes, contexts(hashes, text), depth, rows):
-                total += np.bincount((found * PARTS + part).ravel(), minlength=len(total))
+            taken = [(found * PARTS + part).ravel() for _, _, part, found in steps(hashes, contexts(hashes, text), depth, rows)]
+            total += np.bincount(np.concatenate(taken), minlength=len(total))
         if total.any():
             pieces = [piece.astype(np.int32).tobytes() for piece in total.reshape(-1, width)]
             yield pa.record_batch([pa.array(np.arange(len(pieces))), pa.array(pieces, pa.binary())], names=["piece", "counts"])
@@ -155,12 +160,10 @@ def with_contexts(texts: DataFrame, model: Model) -> Model:
     for piece, counts in zip(added.column("piece").to_pylist(), added.column("counts").to_pylist()):
         after[piece] = np.frombuffer(counts, np.float32)
     after = after.reshape(-1, PARTS)
-    seen = np.exp(after).sum(axis=1) - PARTS * SMOOTHING
-    return replace(model, after=after, seen=seen, weights=np.full((depth, CONTEXTS, SEEN), START, dtype=np.float32))
-
-
-def _bucket(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(np.maximum(seen, 0) + 1.5).astype(np.int64), SEEN - 1)
+    most = after.max(axis=1)
+    times = np.exp(after).sum(axis=1) - PARTS * SMOOTHING
+    seen = np.stack([np.minimum(np.log2(np.maximum(times - own, 0) + 1.5), SEEN - 1).astype(np.uint8) for own in (0, 1)])
+    return replace(model, after=after - most[:, None], most=most, seen=seen, weights=np.full((depth, CONTEXTS, SEEN), START, dtype=np.float32))
 
 
 def trained(texts: DataFrame, model: Model) -> Model:
@@ -176,15 +179,16 @@ def trained(texts: DataFrame, model: Model) -> Model:
                 every = np.arange(len(hashes))
                 slope = np.zeros(weights.shape)
                 for level, node, part, found in steps(hashes, known, model.depth, model.rows):
-                    scores, features = model.usual[level][node], []
+                    scores, features = model.usual[level].take(node, axis=0), []
                     for kind, rows in enumerate(found):
-                        logs, bucket = model.after[rows], _bucket(model.seen[rows] - 1)
+                        logs, bucket = model.after.take(rows, axis=0), model.seen[1].take(rows)
                         # Without the token itself, which is one of those counted.
-                        logs[every, part] = np.log(np.maximum(np.exp(logs[every, part]) - 1, SMOOTHING))
-                        scores += weights[level, kind][bucket][:, None] * logs
+                        most = model.most.take(rows)
+                        logs[every, part] = np.log(np.maximum(np.exp(logs[every, part] + most) - 1, SMOOTHING)) - most
+                        scores += weights[level, kind].take(bucket)[:, None] * logs
                         features.append((logs, bucket))
-                    shares = np.exp(scores - scores.max(axis=1, keepdims=True))
-                    shares /= shares.sum(axis=1, keepdims=True)
+                    shares = np.exp(scores, out=scores)
+                    shares /= (shares @ ALL_PARTS)[:, None]
                     for kind, (logs, bucket) in enumerate(features):
                         error = logs[every, part] - np.einsum("np,np->n", shares, logs)
                         slope[level, kind] = np.bincount(bucket, error, SEEN) / len(hashes)
@@ -204,19 +208,18 @@ def trained(texts: DataFrame, model: Model) -> Model:
 
 def log_steps(hashes: np.ndarray, known: np.ndarray, model: Model) -> np.ndarray:
     """The log probability of every token's last class after its contexts."""
-    out, bucket = np.zeros(len(hashes)), _bucket(model.seen)
+    out = np.zeros(len(hashes))
     for low in range(0, len(hashes), TOKENS_AT_ONCE):
         chosen = slice(low, low + TOKENS_AT_ONCE)
         every = np.arange(len(hashes[chosen]))
         for level, node, part, found in steps(hashes[chosen], known[:, chosen], model.depth, model.rows):
-            scores = model.usual[level][node]
+            scores = model.usual[level].take(node, axis=0)
             for kind, rows in enumerate(found):
-                logs = model.after[rows]
-                logs *= model.weights[level, kind][bucket[rows]][:, None]
+                logs = model.after.take(rows, axis=0)
+                logs *= model.weights[level, kind].take(model.seen[0].take(rows))[:, None]
                 scores += logs
-            scores -= scores.max(axis=1, keepdims=True)
             out[chosen] += scores[every, part]
-            out[chosen] -= np.log(np.exp(scores, out=scores).sum(axis=1))
+            out[chosen] -= np.log(np.exp(scores, out=scores) @ ALL_PARTS)
     return out
 
 
