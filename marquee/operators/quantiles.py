@@ -13,8 +13,8 @@ holding them all. Here instead:
 4. for each probability the values at the two ranks around ``p * (n - 1)`` are picked and
    interpolated linearly, as pandas' ``describe`` does.
 
-:func:`exact_quantiles` does this for whole columns (the group is the column name) and
-:func:`group_quantiles` for one value column within groups.
+:func:`rank_values` does the first three steps within groups, :func:`ranked_value_counts` for whole
+columns (the group is the column name), and :func:`quantiles_from_ranked` the last one.
 """
 
 from __future__ import annotations
@@ -137,30 +137,3 @@ def ranked_value_counts(df: DataFrame, columns: list[str], num_partitions: int |
         ]
     )
     return rank_values(df.select(F.inline(pairs)), ["column_name"], "v", num_partitions)
-
-
-def exact_quantiles(
-    df: DataFrame, columns: list[str], probabilities: list[float], num_partitions: int | None = None
-) -> DataFrame:
-    """column_name, p, value: exact linearly interpolated quantiles of each column, null and
-    NaN skipped; value is null for a column without values."""
-    ranked = ranked_value_counts(df, columns, num_partitions)
-    answered = quantiles_from_ranked(ranked, ["column_name"], probabilities)
-    wanted = F.array(
-        *[F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("p")) for c in columns for p in probabilities]
-    )
-    grid = df.sparkSession.range(1).select(F.inline(wanted))
-    return grid.join(answered, ["column_name", "p"], "left")
-
-
-def group_quantiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value_col: str,
-    probabilities: list[float],
-    num_partitions: int | None = None,
-) -> DataFrame:
-    """group_cols, p, value: exact quantiles of ``value_col`` (nulls skipped) within each
-    group that has a value; null group keys form groups of their own."""
-    ranked = rank_values(df, group_cols, value_col, num_partitions)
-    return quantiles_from_ranked(ranked, group_cols, probabilities)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.observation import Observation
 
@@ -366,14 +366,13 @@ def movie_sample_by_year(
     year is sampled independently at the same rate. The same seed and rows give the same
     sample, however they are stored: a hash of the row and of its number among equal rows
     decides."""
-    movies = _movies(spark, tables_dir, ["title_id", "year", "updated_at"])
-    equal = Window.partitionBy("title_id", "updated_at").orderBy("year")
-    drawn = F.xxhash64(F.lit(seed), "title_id", "updated_at", F.row_number().over(equal))
-    return (
-        movies.withColumn("drawn", drawn.bitwiseAND(F.lit(2**53 - 1)) / float(2**53))
-        .filter(F.col("drawn") < fraction)
-        .drop("drawn")
-    )
+    row = ["title_id", "year", "updated_at"]
+    counted = _movies(spark, tables_dir, row).groupBy(*row).agg(F.count("*").cast("int").alias("n"))
+
+    def is_drawn(copy: Column) -> Column:
+        return F.xxhash64(F.lit(seed), *row, copy).bitwiseAND(F.lit(2**53 - 1)) / float(2**53) < fraction
+
+    return counted.withColumn("copy", F.explode(F.filter(F.sequence(F.lit(1), "n"), is_drawn))).select(*row)
 
 
 def hourly_export_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

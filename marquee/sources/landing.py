@@ -184,17 +184,6 @@ def quarantined_exports(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("status") != "ok").select("source_path", "record_no", "status", "raw")
 
 
-def landed_page_users(files: DataFrame) -> DataFrame:
-    """One row per user object in the saved API pages: source_path, id, name, username,
-    email, city. Files that are not a JSON array give no rows (see :func:`rejected_page_files`)."""
-    text = F.col("content").cast("string")
-    pages = json_page_files(files).select(F.col("path").alias("source_path"), text.alias("body"))
-    users = pages.filter(F.col("body").isNotNull() & is_json_array(F.col("body"))).select(
-        "source_path", F.explode(parse_user_array(F.col("body"))).alias("u")
-    )
-    return users.select("source_path", *user_fields(F.col("u")))
-
-
 def parse_page_files(files: DataFrame) -> DataFrame:
     """One pass over the saved page files: a row per user object of each file that is a JSON
     array, and a row with ``accepted`` false (and null ``pos``) per file that is not.
@@ -209,13 +198,3 @@ def parse_page_files(files: DataFrame) -> DataFrame:
         F.posexplode_outer(F.when(accepted, parse_user_array(text))).alias("pos", "u"),
     )
     return exploded.select("source_path", "accepted", "pos", *user_fields(F.col("u")))
-
-
-def rejected_page_files(files: DataFrame) -> DataFrame:
-    """Saved page files that are not one JSON array: source_path, reason."""
-    text = F.col("content").cast("string")
-    return (
-        json_page_files(files)
-        .filter(~F.coalesce(is_json_array(text), F.lit(False)))
-        .select(F.col("path").alias("source_path"), F.lit("not_a_json_array").alias("reason"))
-    )

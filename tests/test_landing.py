@@ -9,11 +9,10 @@ import pytest
 
 
 from marquee.sources.landing import (
-    landed_page_users,
     parse_csv_exports,
     parse_export,
+    parse_page_files,
     quarantined_exports,
-    rejected_page_files,
     split_records,
     typed_export_rows,
 )
@@ -103,12 +102,10 @@ def test_landed_pages(spark):
         ("landing/p/.users_page_4.json", now, bytearray(page)),
     ]
     files = _files(spark, entries)
-    users = sorted(map(tuple, landed_page_users(files).collect()), key=repr)
-    assert users == sorted(
-        [("landing/p/users_page_1.json", 12, "A", None, None, " Oslo "),
-         ("landing/p/users_page_1.json", 7, None, None, None, None)], key=repr
-    )
-    assert [r["source_path"] for r in rejected_page_files(files).collect()] == ["landing/p/users_page_2.json"]
+    rows = parse_page_files(files).collect()
+    users = [(r.source_path, r.id, r.name, r.city) for r in rows if r.accepted and r.pos is not None]
+    assert sorted(users) == [("landing/p/users_page_1.json", 7, None, None), ("landing/p/users_page_1.json", 12, "A", " Oslo ")]
+    assert [r.source_path for r in rows if not r.accepted] == ["landing/p/users_page_2.json"]
 
 
 def test_copy_objects_writes_exact_bytes(spark, scratch):

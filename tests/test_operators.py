@@ -215,14 +215,15 @@ def test_chain_tops_with_hot_managers(spark):
 def test_exact_quantiles_match_numpy_with_many_partitions(spark):
     import numpy as np
 
-    from marquee.operators.quantiles import exact_quantiles
+    from marquee.operators.quantiles import quantiles_from_ranked, ranked_value_counts
 
     rng = random.Random(21)
     a = [rng.choice([None, float("nan"), rng.gauss(50, 20)]) for _ in range(2000)] + [7.0] * 700
     b = [rng.randint(0, 30) for _ in range(2700)]
     df = spark.createDataFrame(list(zip(a, b)), "a double, b int")
     probabilities = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    got = {(r.column_name, r.p): r.value for r in exact_quantiles(df, ["a", "b"], probabilities, 9).collect()}
+    found = quantiles_from_ranked(ranked_value_counts(df, ["a", "b"], 9), ["column_name"], probabilities)
+    got = {(r.column_name, r.p): r.value for r in found.collect()}
     for name, data in (("a", a), ("b", b)):
         clean = np.array([x for x in data if x is not None and x == x], dtype=float)
         for p in probabilities:
@@ -232,14 +233,15 @@ def test_exact_quantiles_match_numpy_with_many_partitions(spark):
 def test_group_quantiles_match_numpy_with_null_groups(spark):
     import numpy as np
 
-    from marquee.operators.quantiles import group_quantiles
+    from marquee.operators.quantiles import quantiles_from_ranked, rank_values
 
     rng = random.Random(4)
     rows = [(rng.choice([None, "a", "b"]), rng.choice([None, 1, 2]), rng.choice([None, rng.randint(0, 500)]))
             for _ in range(3000)]
     rows += [("a", 1, 42)] * 900  # one group holds many copies of one value
     df = spark.createDataFrame(rows, "c string, y int, v long")
-    got = {(r.c, r.y, r.p): r.value for r in group_quantiles(df, ["c", "y"], "v", [0.5, 0.9], 6).collect()}
+    found = quantiles_from_ranked(rank_values(df, ["c", "y"], "v", 6), ["c", "y"], [0.5, 0.9])
+    got = {(r.c, r.y, r.p): r.value for r in found.collect()}
     groups: dict = {}
     for c, y, v in rows:
         if v is not None:
