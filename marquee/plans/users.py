@@ -8,6 +8,7 @@ users accumulate in ``api_users``, one row per user and load day.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -199,12 +200,13 @@ def load_users_from_api(
 ) -> DataFrame:
     """Ask a users API for every ``url`` of ``urls`` until it answers, and replace ``api_users`` with the users.
 
-    Every response goes to ``api_responses``, failed attempts too. ``api_url_rejects`` lists the urls that
-    gave no users, with the last status and the reason: ``no_response`` or ``unavailable`` if all attempts
-    failed, ``http_error`` or ``bad_body`` if the answer can't be loaded. Neither stops the load."""
+    Every response goes to ``api_responses``, failed attempts too, beside those of earlier loads.
+    ``api_url_rejects`` lists the urls that gave no users, with the last status and the reason:
+    ``no_response`` or ``unavailable`` if all attempts failed, ``http_error`` or ``bad_body`` if the answer
+    can't be loaded. Neither stops the load."""
     spark = urls.sparkSession
     day = resolve_run_date(spark, run_date)
-    responses = fetch_until_final(urls, f"{warehouse}/api_responses", request, max_attempts, pause)
+    responses = fetch_until_final(urls, f"{warehouse}/api_responses/load={uuid.uuid4().hex}", request, max_attempts, pause)
     last = latest_per_key(responses, ["url"], ["attempt"], ["attempt", "fetched_at", "status", "body"])
     answered = last.filter(is_final("status")).withColumn("page_id", F.lit(None).cast("bigint"))
     rows, rejected = _parse_once(answered, day)

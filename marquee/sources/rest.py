@@ -114,15 +114,15 @@ def fetch_until_final(
 
     Urls are asked in waves: one Spark job asks for all that have no final answer yet, and the next one
     starts after a ``pause`` in seconds that doubles each time, so no task sleeps. Each wave is written to
-    ``path`` before the next, so every response is kept and no url is asked twice for one attempt when
-    results are read. Returns all responses."""
+    ``path``, a new folder, before the next one, so every response is kept, and reading the result asks
+    nothing again. Returns all responses."""
     spark = urls.sparkSession
     request = request or http_requests()
     pending = urls.filter("url IS NOT NULL").select("url").distinct()
     attempt = 1
     while True:
         wave = f"{path}/wave={attempt}"
-        request(pending.withColumn("attempt", F.lit(attempt))).write.mode("overwrite").parquet(wave)
+        request(pending.withColumn("attempt", F.lit(attempt))).write.parquet(wave)
         pending = spark.read.parquet(wave).filter(~is_final("status")).select("url")
         if attempt == max_attempts or pending.isEmpty():
             break
