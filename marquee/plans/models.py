@@ -32,6 +32,11 @@ from marquee.sources.tables import read_table
 
 HOLDOUT_BUCKETS = 5
 
+#: Boosting keeps each title's binned features (about a kilobyte) in memory and reads them again
+#: for every tree level. Adaptive execution sizes partitions by the shuffled rows, which are an
+#: order of magnitude smaller, so the feature table is divided by its number of titles instead.
+TITLES_PER_PARTITION = 100_000
+
 
 def _split(title_id: str = "title_id") -> F.Column:
     """'holdout' for a fixed fifth of titles (by hash), else 'train'."""
@@ -58,6 +63,17 @@ def vote_features(movies: DataFrame) -> DataFrame:
     )
 
 
+def _divided_by_titles(features: DataFrame, movies: DataFrame) -> DataFrame:
+    """``features`` in partitions of about ``TITLES_PER_PARTITION`` titles at most.
+
+    A larger catalog is divided evenly, into no fewer partitions than the cluster runs at once."""
+    titles = movies.agg(F.approx_count_distinct("title_id")).first()[0]
+    if titles <= TITLES_PER_PARTITION:
+        return features
+    at_once = movies.sparkSession.sparkContext.defaultParallelism
+    return features.repartition(max(at_once, titles // TITLES_PER_PARTITION + 1), "title_id")
+
+
 def vote_prediction(
     spark: SparkSession, tables_dir: str, max_iter: int = 20, model_path: str | None = None
 ) -> DataFrame:
@@ -69,7 +85,7 @@ def vote_prediction(
     """
     ensure_checkpoint_dir(spark)
     movies = read_table(spark, tables_dir, "movies")
-    features = vote_features(movies).checkpoint(eager=True)
+    features = _divided_by_titles(vote_features(movies), movies).checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             Imputer(inputCols=["year", "duration"], outputCols=["year_f", "duration_f"], strategy="median"),

@@ -10,6 +10,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.plans import models
 from marquee.plans.models import genre_from_description, score_votes, tag_genres, vote_prediction
 from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA
 
@@ -62,6 +63,14 @@ def test_vote_prediction_beats_the_mean_on_held_out_titles(spark, catalog, scrat
     assert scored.filter(F.col("split") == "unlabeled").count() > 0
 
 
+def test_vote_model_partitions_hold_a_bounded_number_of_titles(spark, catalog, monkeypatch):
+    monkeypatch.setattr(models, "TITLES_PER_PARTITION", 100)
+    scored = vote_prediction(spark, catalog, max_iter=1)
+    sizes = [r["count"] for r in scored.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 900
+    assert max(sizes) < 200
+
+
 def test_genre_classifier_tags_held_out_titles(spark, catalog, scratch):
     from pyspark.ml.classification import NaiveBayesModel
 
