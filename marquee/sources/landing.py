@@ -25,6 +25,9 @@ from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA
 # Text values that mean "no value" in a landed export.
 NULL_TOKENS = ("", "NA")
 
+# Parsed records that a task gathers from small files before it hands them on.
+ROWS_PER_FRAME = 10_000
+
 PARSED_EXPORT_SCHEMA = StructType(
     [
         StructField("source_path", StringType()),
@@ -140,16 +143,23 @@ def read_export_fields(files: DataFrame) -> DataFrame:
     return csv_exports(files).select("path", "content").mapInPandas(parse, schema)
 
 
+def _parsed_frame(rows: list[dict]) -> pd.DataFrame:
+    # Columns are built one by one so a column with no value stays text, not float.
+    columns = {name: pd.Series([r.get(name) for r in rows], dtype=object) for name in PARSED_EXPORT_SCHEMA.fieldNames()}
+    columns["record_no"] = pd.Series([r.get("record_no") for r in rows], dtype="Int32")
+    return pd.DataFrame(columns)
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    names = PARSED_EXPORT_SCHEMA.fieldNames()
     for batch in batches:
         rows: list[dict] = []
         for path, content in zip(batch["path"], batch["content"]):
             rows.extend(parse_export(path, content))
-        # Columns are built one by one so a column with no value stays text, not float.
-        columns = {name: pd.Series([r.get(name) for r in rows], dtype=object) for name in names}
-        columns["record_no"] = pd.Series([r.get("record_no") for r in rows], dtype="Int32")
-        yield pd.DataFrame(columns)
+            # Handed on now and then, so a task with many files holds the records of few.
+            if len(rows) >= ROWS_PER_FRAME:
+                yield _parsed_frame(rows)
+                rows = []
+        yield _parsed_frame(rows)
 
 
 def parse_csv_exports(files: DataFrame) -> DataFrame:

@@ -20,6 +20,10 @@ from marquee.sources.landing import parse_csv_exports, quarantined_exports, type
 from marquee.session import path_exists
 from marquee.sources.tables import MOVIE_COLUMNS, MOVIE_SCHEMA
 
+#: The size of a micro-batch unless the caller sets a number of files. Each batch costs planning and
+#: commits of its own, so a backlog of many small exports must not become as many batches.
+BYTES_PER_BATCH = 1 << 30
+
 # The fixed schema of Spark's binaryFile source.
 BINARY_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
@@ -44,7 +48,9 @@ def landing_ingest_writer(
     files_per_batch: int | None = None,
 ) -> DataStreamWriter:
     """The landing ingest as an unstarted stream writer over an existing ``landing_root``;
-    pick a trigger and start it (see :func:`run_landing_ingest`)."""
+    pick a trigger and start it (see :func:`run_landing_ingest`).
+
+    A micro-batch takes ``files_per_batch`` files, or by default about ``BYTES_PER_BATCH`` bytes."""
     reader = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -54,6 +60,8 @@ def landing_ingest_writer(
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
     files = reader.load(landing_root).select(
         _relative_path("path", landing_root).alias("path"), "modificationTime", "content"
     )

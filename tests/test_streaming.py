@@ -99,6 +99,32 @@ def test_landing_ingest_with_no_exports_yet(spark, scratch):
     assert rows.columns[0] == "source_path"
 
 
+def test_landing_ingest_batches_are_sized_by_bytes(spark, scratch, monkeypatch):
+    from marquee.sources import landing as parsing
+    from marquee.streaming import landing
+
+    root, work = os.path.join(scratch, "landing"), os.path.join(scratch, "work")
+    os.makedirs(root)
+
+    def land(numbers):
+        for i in numbers:
+            with open(os.path.join(root, f"{i:02d}.csv"), "w") as f:
+                f.write(f"title_id,title\na{i:02d},First\nb{i:02d},Second\n")  # 36 bytes
+
+    def ingest():
+        rows = landing.run_landing_ingest(spark, root, f"{work}/ckpt", f"{work}/wh")
+        return sorted(r.title_id for r in rows.collect()), len(os.listdir(f"{work}/wh/bronze_movies"))
+
+    monkeypatch.setattr(parsing, "ROWS_PER_FRAME", 3)
+    land(range(20))
+    first = sorted(f"{c}{i:02d}" for c in "ab" for i in range(20))
+    assert ingest() == (first, 1)
+    monkeypatch.setattr(landing, "BYTES_PER_BATCH", 80)
+    land(range(20, 26))
+    both = sorted(f"{c}{i:02d}" for c in "ab" for i in range(26))
+    assert ingest() == (both, 1 + 3)
+
+
 def test_streams_with_no_rows_yet_return_empty_tables(spark, scratch):
     source, work = os.path.join(scratch, "in"), os.path.join(scratch, "work")
     spark.createDataFrame([], MOVIE_SCHEMA).write.parquet(source)
